@@ -99,7 +99,7 @@ def lcg_jump(state: Column, steps: Column, max_bits: int = 48) -> Column:
     """
     table = F.array(
         *[
-            F.struct(F.lit(b).alias("b"), F.lit(a).cast("bigint").alias("a"), F.lit(c).cast("bigint").alias("c"))
+            F.struct(F.lit(1 << b).cast("bigint").alias("m"), F.lit(a).cast("bigint").alias("a"), F.lit(c).cast("bigint").alias("c"))
             for b, (a, c) in enumerate(_JUMPS[:max_bits])
         ]
     )
@@ -107,7 +107,7 @@ def lcg_jump(state: Column, steps: Column, max_bits: int = 48) -> Column:
 
     def step(acc: Column, e: Column) -> Column:
         applied = (_mulmod48(e["a"], acc) + e["c"]).bitwiseAND(F.lit(MASK48))
-        return F.when(F.shiftright(steps, e["b"]).bitwiseAND(F.lit(1)) == 1, applied).otherwise(acc)
+        return F.when(steps.bitwiseAND(e["m"]) != 0, applied).otherwise(acc)
 
     return F.aggregate(table, state.cast("bigint"), step)
 
