@@ -30,6 +30,7 @@ from tessera.sources.generate import random_matrix_rows, seeded_requests
 from tessera.sources.matrices import matrix_cells as cells_of
 from tessera.sources.matrices import matrix_from_table as split_usable
 from tessera.sources.matrices import product_requests, valid_right_matrices
+from tessera.sources.indexed import indexed_line_errors, parse_indexed, read_indexed_table
 from tessera.sources.text import read_lines
 
 
@@ -346,3 +347,56 @@ def file_jobs_with_width(spark: SparkSession, data_dir: str) -> DataFrame:
     k = right.groupBy("matrix_id").agg(F.countDistinct("row_idx").alias("k"))
     jobs = requests(spark, data_dir, "file").select("job_id", "left_id", "right_id")
     return jobs.join(k.withColumnRenamed("matrix_id", "right_id"), "right_id")
+
+
+def matrix_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "matrix_lines").select("file_id", "line_no", "line")
+
+
+def read_indexed_matrix(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Parse each file request's lines with its right matrix's row count as width.
+
+    Returns (job_id, file_id, line_no, row_idx, vals) for every good line.
+    """
+    return read_indexed_table(matrix_lines(spark, data_dir), file_jobs_with_width(spark, data_dir), strict)
+
+
+def indexed_line_errors_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of lines that cannot be parsed: (job_id, file_id, line_no, reason, line)."""
+    return indexed_line_errors(matrix_lines(spark, data_dir), file_jobs_with_width(spark, data_dir))
+
+
+def file_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """File requests with a valid right matrix (job_id, left_id, right_id, k, c), and the operands."""
+    operands = valid_right_matrices(read_table(spark, data_dir, "right_matrices")).withColumnRenamed(
+        "matrix_id", "right_id"
+    )
+    shape = operands.select("right_id", "k", "c").dropDuplicates(["right_id"])
+    jobs = requests(spark, data_dir, "file").select("job_id", "left_id", "right_id").join(shape, "right_id")
+    return jobs, operands
+
+
+def file_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch form of the file product job: (job_id, file_id, line_no, row_idx, line)."""
+    jobs, operands = file_requests(spark, data_dir)
+    good = parse_indexed(matrix_lines(spark, data_dir), jobs).where(F.col("reason").isNull())
+    prods = multiply_broadcast(good.select("job_id", "right_id", "file_id", "line_no", "row_idx", "vals"), operands, "right_id")
+    return prods.select(
+        "job_id", "file_id", "line_no", "row_idx", indexed_line(F.col("row_idx"), F.col("vals")).alias("line")
+    )
+
+
+def streaming_product_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Seeded products through the streaming pipeline: (job_id, row_idx, line).
+
+    A is staged as indexed text, read back as a file stream, multiplied by B
+    and each request's n rows gathered by a count window into one text block.
+    """
+    from tessera.streaming.jobs import streaming_product_job as run_job
+
+    reqs = seeded_requests(read_table(spark, data_dir, "product_jobs"))
+    rows = random_matrix_rows(reqs)
+    a = rows.where(F.col("side") == "A").select("job_id", "row_idx", "vals")
+    b = rows.where(F.col("side") == "B").select("job_id", "row_idx", "vals")
+    b = b.withColumn("k", F.size("vals")).withColumn("c", F.size("vals"))
+    return run_job(spark, a, b, reqs.select("job_id", "n"), work_dir or new_work_dir(spark, "seeded-stream"))
