@@ -5,11 +5,12 @@ a grouping key lets one plan multiply many independent pairs (one per request).
 
 Two physical strategies:
 
-* **Broadcast** (`multiply_by_columns`): the right operand is turned into one
-  row per matrix holding its columns and joined to the left rows.  When the
-  right operands fit the broadcast limit the join is a broadcast hash join, so
-  the large left side is never shuffled; each output row is computed by
-  JVM-side higher-order functions (`zip_with` + `aggregate`).
+* **Broadcast** (`multiply_broadcast`): the right operands, whose total size is
+  measured against the broadcast limit first, are shipped once to every task
+  as a broadcast variable; each Arrow batch of left rows is multiplied with
+  NumPy, so the large left side is never shuffled.  `multiply_by_columns` is
+  the same product with JVM-side higher-order functions only (slower: they
+  are interpreted per element), kept for plans that must avoid Python.
 * **Tiled** (`multiply_tiled`): neither side is gathered.  Left rows are hashed
   into row groups of about `tile` rows and cut into k-slices; the right matrix
   is cut into tile x tile blocks.  Each left block is replicated over the
@@ -169,19 +170,23 @@ def _cdiv(x: Column, t: int) -> Column:
     return F.floor((x + F.lit(t - 1)) / F.lit(t)).cast("int")
 
 
-def multiply_tiled(a: DataFrame, b_rows: DataFrame, key: str, tile: int = DEFAULT_TILE) -> DataFrame:
+def multiply_tiled(
+    a: DataFrame, b_rows: DataFrame, key: str, tile: int = DEFAULT_TILE, carry: list[str] | None = None
+) -> DataFrame:
     """Tiled product for operands too large to gather.
 
-    `a` is (key, row_idx, vals) with any rows; `b_rows` is the valid right
-    operands as distinct rows (key, row_idx, vals, k, c).  Each usable `a` row
-    (exactly k non-null values) gives one output row (key, row_idx, vals);
-    identical repeated rows are multiplied once and repeated afterwards.
+    `a` is (key, carry..., row_idx, vals) with any rows; `b_rows` is the valid
+    right operands as distinct rows (key, row_idx, vals, k, c).  Each usable `a`
+    row (exactly k non-null values) gives one output row (key, carry...,
+    row_idx, vals); identical repeated rows are multiplied once and repeated
+    afterwards.
     """
     t = int(tile)
+    carry = list(carry or [])
     shape = b_rows.select(key, "k", "c").dropDuplicates([key])
-    a_use = a.select(key, "row_idx", "vals").join(shape, key).where(usable_row(F.col("vals"), F.col("k")))
+    a_use = a.select(key, *carry, "row_idx", "vals").join(shape, key).where(usable_row(F.col("vals"), F.col("k")))
     # Identical rows give identical products: multiply each once.
-    a_rows = a_use.groupBy(key, "row_idx", "vals", "k", "c").agg(F.count(F.lit(1)).alias("mult"))
+    a_rows = a_use.groupBy(key, *carry, "row_idx", "vals", "k", "c").agg(F.count(F.lit(1)).alias("mult"))
     a_rows = a_rows.withColumn("h1", F.xxhash64("vals")).withColumn("h2", F.hash("vals"))
 
     sizes = a_rows.groupBy(key).agg(F.count(F.lit(1)).alias("m"))
@@ -197,7 +202,7 @@ def multiply_tiled(a: DataFrame, b_rows: DataFrame, key: str, tile: int = DEFAUL
         key,
         F.pmod(F.col("h1"), F.col("nit").cast("bigint")).cast("int").alias("it"),
         "nct",
-        F.struct("row_idx", "h1", "h2", "mult").alias("rid"),
+        F.struct("row_idx", "h1", "h2", "mult", *carry).alias("rid"),
         F.posexplode(
             F.transform(
                 F.sequence(F.lit(0), F.col("nkt") - 1),
@@ -260,12 +265,13 @@ def multiply_tiled(a: DataFrame, b_rows: DataFrame, key: str, tile: int = DEFAUL
     rows = summed.groupBy(key, "rid").agg(F.sort_array(F.collect_list(F.struct("ct", "s"))).alias("_t"))
     rows = rows.select(
         key,
+        *[F.col(f"rid.{c}").alias(c) for c in carry],
         F.col("rid.row_idx").alias("row_idx"),
         F.col("rid.mult").alias("mult"),
         F.transform(F.flatten(F.transform("_t", lambda e: e["s"])), wrap32).alias("vals"),
     )
     return rows.select(
-        key, "row_idx", F.explode(F.array_repeat(F.col("vals"), F.col("mult").cast("int"))).alias("vals")
+        key, *carry, "row_idx", F.explode(F.array_repeat(F.col("vals"), F.col("mult").cast("int"))).alias("vals")
     )
 
 
@@ -275,17 +281,20 @@ def multiply(
     key: str,
     tile: int = DEFAULT_TILE,
     limit_bytes: int | None = None,
+    carry: list[str] | None = None,
 ) -> DataFrame:
-    """Multiply `a` (key, row_idx, vals, ...) by valid right operands `b_rows`.
+    """Multiply `a` (key, carry..., row_idx, vals) by valid right operands `b_rows`.
 
     Uses the broadcast product when all right operands together fit
     `limit_bytes` (default: the session's broadcast threshold), else the tiled
-    product.  Returns (key, row_idx, vals) for every usable row of `a`.
+    product.  Returns (key, carry..., row_idx, vals) for every usable row of `a`.
     """
+    carry = list(carry or [])
     limit = broadcast_limit_bytes(a.sparkSession) if limit_bytes is None else limit_bytes
+    cols = [key, *carry, "row_idx", "vals"]
     if operand_bytes(b_rows) <= limit:
-        return multiply_broadcast(a.select(key, "row_idx", "vals"), b_rows, key)
-    return multiply_tiled(a.select(key, "row_idx", "vals"), b_rows, key, tile)
+        return multiply_broadcast(a.select(*cols), b_rows, key)
+    return multiply_tiled(a.select(*cols), b_rows, key, tile, carry)
 
 
 def matrix_power(m_rows: DataFrame, exponents: DataFrame, key: str, tile: int = DEFAULT_TILE) -> DataFrame:

@@ -15,15 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.text import dense_line, indexed_line
-from tessera.operators.multiply import (
-    matrix_power as power_of,
-    multiply_broadcast,
-    multiply_tiled,
-    operand_bytes,
-)
+from tessera.operators.multiply import matrix_power as power_of
+from tessera.operators.multiply import multiply, multiply_tiled
 from tessera.operators.ordinal import add_quantile_bucket, with_ordinal
 from tessera.operators.shape import matrix_shape, valid_operands
-from tessera.session import broadcast_limit_bytes, new_work_dir, read_table
+from tessera.session import new_work_dir, read_table
 from tessera.sinks.text import write_dense
 from tessera.sinks.text import write_indexed as write_indexed_text
 from tessera.sources.generate import random_matrix_rows, seeded_requests
@@ -169,15 +165,11 @@ def product_for_jobs(a: DataFrame, operands: DataFrame, jobs: DataFrame) -> Data
     """Multiply left rows (job_id, right_id, row_idx, vals) by their job's right operand.
 
     `operands` are valid right matrices as (right_id, row_idx, vals, k, c).
-    Broadcast when all operands fit the limit, else tiled per job.
+    Broadcast when all operands fit the limit, else tiled.
     Returns (job_id, row_idx, vals).
     """
-    spark = a.sparkSession
-    if operand_bytes(operands) <= broadcast_limit_bytes(spark):
-        out = multiply_broadcast(a.select("job_id", "right_id", "row_idx", "vals"), operands, "right_id")
-        return out.select("job_id", "row_idx", "vals")
-    by_job = jobs.select("job_id", "right_id").join(operands, "right_id").drop("right_id")
-    return multiply_tiled(a.select("job_id", "row_idx", "vals"), by_job, "job_id")
+    out = multiply(a, operands, "right_id", carry=["job_id"])
+    return out.select("job_id", "row_idx", "vals")
 
 
 def table_jobs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -260,9 +252,7 @@ def seeded_product(rows: DataFrame) -> DataFrame:
     a = rows.where(F.col("side") == "A").select("job_id", "row_idx", "vals")
     b = rows.where(F.col("side") == "B").select("job_id", "row_idx", "vals")
     b = b.withColumn("k", F.size("vals")).withColumn("c", F.size("vals"))
-    if operand_bytes(b) <= broadcast_limit_bytes(rows.sparkSession):
-        return multiply_broadcast(a, b, "job_id")
-    return multiply_tiled(a, b, "job_id")
+    return multiply(a, b, "job_id")
 
 
 def generate_inputs_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -380,7 +370,7 @@ def file_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the file product job: (job_id, file_id, line_no, row_idx, line)."""
     jobs, operands = file_requests(spark, data_dir)
     good = parse_indexed(matrix_lines(spark, data_dir), jobs).where(F.col("reason").isNull())
-    prods = multiply_broadcast(good.select("job_id", "right_id", "file_id", "line_no", "row_idx", "vals"), operands, "right_id")
+    prods = multiply(good, operands, "right_id", carry=["job_id", "file_id", "line_no"])
     return prods.select(
         "job_id", "file_id", "line_no", "row_idx", indexed_line(F.col("row_idx"), F.col("vals")).alias("line")
     )

@@ -314,20 +314,25 @@ SELECT job_id, file_id, line_no, row_idx, row_idx::VARCHAR || ',' || array_to_st
 FROM p GROUP BY job_id, file_id, line_no, row_idx
 """
 
-EMBEDDING_PRODUCT_CELLS = """
-WITH e AS (SELECT vec_id AS i, generate_subscripts(embedding, 1) - 1 AS j, unnest(embedding) AS x FROM embeddings),
-     m AS (SELECT i, j, floor(x::DOUBLE * 1073741824)::BIGINT AS v FROM e)
-SELECT a.i AS row_idx, b.j::INTEGER AS col_idx,
-       ((sum((a.v * b.v) & 4294967295) + 2147483648) % 4294967296 - 2147483648)::INTEGER AS val
-FROM m a JOIN m b ON a.j = b.i GROUP BY a.i, b.j
-"""
-
-EMBEDDING_ASSEMBLY = """
-WITH a AS (SELECT vec_id, list_transform(embedding, lambda x: floor(x::DOUBLE * 1073741824)::BIGINT) AS q FROM embeddings
-           WHERE embedding IS NOT NULL AND len(embedding) = 64
-             AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0),
+# Usable quantised embeddings: 64 finite values, each within signed 32 bits after scaling by 2^30.
+_EMBEDDING_ROWS = """
+a AS (SELECT vec_id, list_transform(embedding, lambda x: floor(x::DOUBLE * 1073741824)::BIGINT) AS q FROM embeddings
+      WHERE embedding IS NOT NULL AND len(embedding) = 64
+        AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0),
 v AS (SELECT vec_id, list_transform(q, lambda x: x::INTEGER) AS vals FROM a
-      WHERE len(list_filter(q, lambda x: x < -2147483648 OR x > 2147483647)) = 0),
+      WHERE len(list_filter(q, lambda x: x < -2147483648 OR x > 2147483647)) = 0)"""
+
+EMBEDDING_PRODUCT_CELLS = f"""
+WITH {_EMBEDDING_ROWS},
+b_ok AS (SELECT count(*) = 64 AS ok FROM v WHERE vec_id BETWEEN 0 AND 63),
+e AS (SELECT vec_id AS i, generate_subscripts(vals, 1) - 1 AS j, unnest(vals) AS x FROM v)
+SELECT a.i AS row_idx, b.j::INTEGER AS col_idx, {_WRAP.format(x='sum((a.x::BIGINT * b.x) & 4294967295)')} AS val
+FROM e a JOIN e b ON a.j = b.i AND b.i BETWEEN 0 AND 63
+WHERE (SELECT ok FROM b_ok) GROUP BY a.i, b.j
+"""
+
+EMBEDDING_ASSEMBLY = f"""
+WITH {_EMBEDDING_ROWS},
 r AS (SELECT *, row_number() OVER (ORDER BY vec_id) - 1 AS rk, count(*) OVER () AS tot FROM v),
 w AS (SELECT rk // 64 AS window_id, ((vec_id % 64) + 64) % 64 AS idx, vec_id, vals FROM r WHERE rk < (tot // 64) * 64),
 latest AS (SELECT window_id, idx, arg_max(vals, vec_id) AS vals FROM w GROUP BY ALL),

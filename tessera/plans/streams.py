@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import dense_line
-from tessera.operators.multiply import multiply_broadcast, usable_row
+from tessera.operators.multiply import multiply, usable_row
 from tessera.operators.windows import (
     assemble_windows,
     count_windows,
@@ -98,9 +98,7 @@ def windowed_products(windowed: DataFrame, operands: DataFrame) -> DataFrame:
     Each kept row is multiplied by its request's right matrix before assembly;
     an index with no row prints c 'null's.
     """
-    prods = multiply_broadcast(
-        windowed.select("job_id", "right_id", "window_id", "seq", "row_idx", "vals", "n", "c"), operands, "right_id"
-    )
+    prods = multiply(windowed, operands, "right_id", carry=["job_id", "window_id", "seq", "n", "c"])
     mats = assemble_windows(prods, F.col("n"), F.col("c"), ["job_id"], "seq")
     return mats.select("job_id", "window_id", F.posexplode("matrix").alias("row_idx", "row")).select(
         "job_id", "window_id", F.col("row_idx").cast("bigint"), dense_line(F.col("row")).alias("line")

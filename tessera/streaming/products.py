@@ -151,19 +151,25 @@ def file_product_job(
     _require_broadcastable(operands)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_indexed(batch, jobs, strict)
-        bad = parsed.where(F.col("reason").isNotNull()).select("job_id", "file_id", "line_no", "reason", "line")
-        write_batch_parquet(bad, f"{out}/quarantine", batch_id)
-        good = parsed.where(F.col("reason").isNull()).select("job_id", "right_id", "file_id", "line_no", "row_idx", "vals")
-        prods = multiply_broadcast(good, operands, "right_id")
-        rows = prods.select(
-            "job_id", "file_id", "line_no", "row_idx", indexed_line(F.col("row_idx"), F.col("vals")).alias("line")
-        )
-        write_batch_parquet(rows, f"{out}/rows", batch_id)
-        text = rows.select(F.col("line").alias("value"))
-        if writers:
-            text = text.repartition(int(writers))
-        write_batch_text(text, f"{out}/text", batch_id, max_records_per_file)
+        parsed = parse_indexed(batch, jobs, strict).persist()
+        try:
+            bad = parsed.where(F.col("reason").isNotNull()).select("job_id", "file_id", "line_no", "reason", "line")
+            write_batch_parquet(bad, f"{out}/quarantine", batch_id)
+            good = parsed.where(F.col("reason").isNull()).select(
+                "job_id", "right_id", "file_id", "line_no", "row_idx", "vals"
+            )
+            prods = multiply_broadcast(good, operands, "right_id")
+            rows = prods.select(
+                "job_id", "file_id", "line_no", "row_idx", indexed_line(F.col("row_idx"), F.col("vals")).alias("line")
+            ).persist()
+            write_batch_parquet(rows, f"{out}/rows", batch_id)
+            text = rows.select(F.col("line").alias("value"))
+            if writers:
+                text = text.repartition(int(writers))
+            write_batch_text(text, f"{out}/text", batch_id, max_records_per_file)
+            rows.unpersist()
+        finally:
+            parsed.unpersist()
 
     return foreach_batch(lines, handle, checkpoint, trigger)
 
