@@ -55,13 +55,13 @@ def line_running_count(lines: DataFrame) -> DataFrame:
 def document_running_count(docs: DataFrame) -> DataFrame:
     """Running count of every token of documents ordered by (doc_id, pos).
 
-    Levels are quantile ranges of doc_id, then the document itself.
-    Returns (doc_id, pos, word, cnt).
+    The level is a quantile range of about 2,000 documents, so a window sorts
+    at most one range's occurrences of a word.  Returns (doc_id, pos, word, cnt).
     """
     d = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
-    d = add_quantile_bucket(d, "doc_id", "_range", rows_per_bucket=20_000)
+    d = add_quantile_bucket(d, "doc_id", "_range", rows_per_bucket=2_000)
     tokens = tokenize(d, "text", ["doc_id", "_range"])
-    ranked = with_ordinal(tokens, ["word"], ["pos"], ["_range", "doc_id"])
+    ranked = with_ordinal(tokens, ["word"], ["doc_id", "pos"], ["_range"])
     return ranked.select("doc_id", "pos", "word", (F.col("_ord") + 1).alias("cnt"))
 
 
