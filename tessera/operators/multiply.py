@@ -137,6 +137,51 @@ def _product_batches(batches, operands, key):
         yield pa.RecordBatch.from_arrays(arrays, schema=batch.schema)
 
 
+class PreparedOperands:
+    """Right operands gathered once and shipped to every task as a broadcast variable.
+
+    Only build this for operands whose size has been checked against the
+    broadcast limit.  Reusing one instance across micro-batches avoids
+    gathering the operands again for every batch.
+    """
+
+    def __init__(self, b_rows: DataFrame, key: str | None) -> None:
+        spark = b_rows.sparkSession
+        self.key = key
+        self.matrices = spark.sparkContext.broadcast(_gather_operands(b_rows, key))
+        if key is None:
+            first = b_rows.select("k").first()
+            self.k = None if first is None else int(first[0])
+            self.shape = None
+        else:
+            self.k = None
+            shape_rows = [(r[key], int(r["k"])) for r in b_rows.select(key, "k").dropDuplicates([key]).collect()]
+            key_type = b_rows.schema[key].dataType.simpleString()
+            self.shape = spark.createDataFrame(shape_rows, f"{key} {key_type}, k bigint")
+
+    def multiply(self, a: DataFrame) -> DataFrame:
+        """Multiply each usable row of `a` (with column ``vals`` and the key) by its operand."""
+        key = self.key
+        if key is None:
+            if self.k is None:
+                return a.limit(0)
+            usable = a.where(usable_row(F.col("vals"), F.lit(self.k)))
+        else:
+            usable = a.join(F.broadcast(self.shape), key).where(usable_row(F.col("vals"), F.col("k"))).select(*a.columns)
+        schema = T.StructType(
+            [
+                T.StructField(f.name, T.ArrayType(T.IntegerType()) if f.name == "vals" else f.dataType, True)
+                for f in usable.schema.fields
+            ]
+        )
+        matrices = self.matrices
+
+        def run(batches):
+            return _product_batches(batches, matrices, key)
+
+        return usable.mapInArrow(run, schema)
+
+
 def multiply_broadcast(a: DataFrame, b_rows: DataFrame, key: str | None) -> DataFrame:
     """Multiply each usable row of `a` by a small right operand, without shuffling `a`.
 
@@ -147,23 +192,7 @@ def multiply_broadcast(a: DataFrame, b_rows: DataFrame, key: str | None) -> Data
     bits are exact).  Rows of `a` without exactly k non-null values are
     dropped.  Returns `a`'s columns with ``vals`` replaced by the product.
     """
-    spark = a.sparkSession
-    operands = spark.sparkContext.broadcast(_gather_operands(b_rows, key))
-    if key is None:
-        k = b_rows.select("k").first()
-        if k is None:
-            return a.limit(0)
-        usable = a.where(usable_row(F.col("vals"), F.lit(int(k[0]))))
-    else:
-        shape = b_rows.select(key, "k").dropDuplicates([key])
-        usable = a.join(F.broadcast(shape), key).where(usable_row(F.col("vals"), F.col("k"))).select(*a.columns)
-    schema = usable.schema
-    schema = T.StructType([T.StructField(f.name, T.ArrayType(T.IntegerType()) if f.name == "vals" else f.dataType, True) for f in schema.fields])
-
-    def run(batches):
-        return _product_batches(batches, operands, key)
-
-    return usable.mapInArrow(run, schema)
+    return PreparedOperands(b_rows, key).multiply(a)
 
 
 def _cdiv(x: Column, t: int) -> Column:
@@ -297,12 +326,61 @@ def multiply(
     return multiply_tiled(a.select(*cols), b_rows, key, tile, carry)
 
 
-def matrix_power(m_rows: DataFrame, exponents: DataFrame, key: str, tile: int = DEFAULT_TILE) -> DataFrame:
-    """M^n per key by binary exponentiation, cutting lineage after each product.
+def _power_group(pdf):
+    """applyInPandas body: one key's square matrix raised to its exponent, wrapping at 32 bits."""
+    import numpy as np
+    import pandas as pd
+
+    pdf = pdf.sort_values("row_idx")
+    m = np.array([list(v) for v in pdf["vals"]], dtype=np.int64)
+    e = int(pdf["n"].iloc[0])
+    result = None
+    base = m & 0xFFFFFFFF
+    while e:
+        if e & 1:
+            result = base if result is None else (result @ base) & 0xFFFFFFFF
+        e >>= 1
+        if e:
+            base = (base @ base) & 0xFFFFFFFF
+    out = result.astype(np.uint32).view(np.int32)
+    return pd.DataFrame(
+        {"key": pdf["key"].iloc[0], "row_idx": pdf["row_idx"].to_numpy(), "vals": [row.tolist() for row in out]}
+    )
+
+
+def matrix_power(
+    m_rows: DataFrame, exponents: DataFrame, key: str, tile: int = DEFAULT_TILE, limit_bytes: int | None = None
+) -> DataFrame:
+    """M^n per key with 32-bit wraparound.
 
     `m_rows` holds valid square matrices (key, row_idx, vals, k, c) with k = c;
     `exponents` is (key, n) with n >= 1.  Returns (key, row_idx, vals).
+
+    When every matrix fits the size limit, each key's matrix is raised in one
+    task with NumPy (int64 products wrap modulo 2^64, keeping the low 32 bits
+    exact).  Otherwise binary exponentiation runs as tiled products, cutting
+    lineage with a reliable checkpoint after each one.
     """
+    spark = m_rows.sparkSession
+    limit = broadcast_limit_bytes(spark) if limit_bytes is None else limit_bytes
+    biggest = m_rows.groupBy(key).agg(F.sum(F.size("vals")).alias("_cells")).agg(F.max("_cells")).first()[0]
+    if biggest is not None and 4 * int(biggest) <= limit:
+        rows = m_rows.select(F.col(key).alias("key"), "row_idx", "vals").join(
+            exponents.select(F.col(key).alias("key"), "n"), "key"
+        )
+        schema = T.StructType(
+            [
+                T.StructField("key", m_rows.schema[key].dataType),
+                T.StructField("row_idx", T.LongType()),
+                T.StructField("vals", T.ArrayType(T.IntegerType())),
+            ]
+        )
+        powered = rows.groupBy("key").applyInPandas(_power_group, schema)
+        return powered.select(F.col("key").alias(key), "row_idx", "vals")
+    return _power_by_products(m_rows, exponents, key, tile)
+
+
+def _power_by_products(m_rows: DataFrame, exponents: DataFrame, key: str, tile: int) -> DataFrame:
     spark = m_rows.sparkSession
     ensure_checkpoint_dir(spark)
     max_n = exponents.agg(F.max("n")).first()[0]

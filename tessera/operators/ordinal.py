@@ -21,6 +21,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import ensure_checkpoint_dir
+
 DEFAULT_ROWS_PER_BUCKET = 250_000
 MAX_BUCKETS = 10_000
 
@@ -78,9 +80,17 @@ def with_ordinal(
     `order` within a key; the rank is computed as described in the module
     docstring.  `order` must be a total order within (keys, levels).  When
     `total` is given, the key's row count is added under that name.
+
+    The per-group counts are aggregated map-side and materialized once with a
+    reliable checkpoint (they are far smaller than the rows), so every prefix
+    table reads them without recomputing the input.  The rows themselves are
+    shuffled once, by (keys, levels), for the local rank, and the offset table
+    joins them on that same partitioning.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     group = keys + levels
-    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    offsets = counts
     starts = []
     for i, level in enumerate(levels):
         parent = keys + levels[:i]
@@ -90,19 +100,22 @@ def with_ordinal(
             lc = counts.groupBy(*parent, level).agg(F.sum("_n").alias("_ni"))
         w = Window.partitionBy(*parent).orderBy(level).rowsBetween(Window.unboundedPreceding, -1)
         lc = lc.select(*parent, level, F.coalesce(F.sum("_ni").over(w), F.lit(0)).alias(f"_s{i}"))
-        counts = counts.join(lc, parent + [level])
+        offsets = offsets.join(lc, parent + [level])
         starts.append(F.col(f"_s{i}"))
     start = starts[0]
     for s in starts[1:]:
         start = start + s
-    offsets = counts.select(*group, start.cast("bigint").alias("_start"))
-    out = df.join(offsets, group)
-    rank_w = Window.partitionBy(*group).orderBy(*order)
-    out = out.withColumn(ordinal, F.col("_start") + F.row_number().over(rank_w) - 1).drop("_start")
+    offsets = offsets.select(*group, start.cast("bigint").alias("_start"))
+    ranked = df.withColumn("_local", F.row_number().over(Window.partitionBy(*group).orderBy(*order)) - 1)
+    # Build the hash table on the offsets: the ranked rows are already
+    # partitioned by the group and must never be broadcast, whatever the
+    # optimizer estimates from compressed input sizes.
+    out = ranked.join(offsets.hint("shuffle_hash"), group)
+    out = out.withColumn(ordinal, F.col("_start") + F.col("_local")).drop("_start", "_local")
     if total is not None:
         if keys:
             totals = counts.groupBy(*keys).agg(F.sum("_n").cast("bigint").alias(total))
-            out = out.join(totals, keys)
+            out = out.join(totals.hint("shuffle_hash"), keys)
         else:
             n = counts.agg(F.sum("_n")).first()[0] or 0
             out = out.withColumn(total, F.lit(int(n)).cast("bigint"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators.multiply import multiply_broadcast
 from tessera.functions.text import dense_line
 from tessera.operators.windows import assemble_windows, count_windows
-from tessera.session import read_table
+from tessera.session import read_table, spread
 from tessera.sources.matrices import matrix_cells, quantised_embeddings
 
 WIDTH = 64
@@ -22,7 +22,7 @@ def embedding_product(spark: SparkSession, data_dir: str) -> DataFrame:
     is multiplied in place without any shuffle.  If a row of B is missing the
     product is empty.
     """
-    a = quantised_embeddings(read_table(spark, data_dir, "embeddings"), WIDTH)
+    a = quantised_embeddings(spread(read_table(spark, data_dir, "embeddings")), WIDTH)
     b = a.where(F.col("row_idx").between(0, WIDTH - 1)).select(
         "row_idx", "vals", F.lit(WIDTH).alias("k"), F.lit(WIDTH).alias("c")
     )

@@ -19,7 +19,7 @@ from tessera.operators.multiply import matrix_power as power_of
 from tessera.operators.multiply import multiply, multiply_tiled
 from tessera.operators.ordinal import add_quantile_bucket, with_ordinal
 from tessera.operators.shape import matrix_shape, valid_operands
-from tessera.session import new_work_dir, read_table
+from tessera.session import new_work_dir, read_table, spread
 from tessera.sinks.text import write_dense
 from tessera.sinks.text import write_indexed as write_indexed_text
 from tessera.sources.generate import random_matrix_rows, seeded_requests
@@ -155,7 +155,7 @@ def write_dense_query(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def _left_for_jobs(spark: SparkSession, data_dir: str, jobs: DataFrame) -> DataFrame:
-    left = read_table(spark, data_dir, "left_rows").select("matrix_id", "row_idx", "vals")
+    left = spread(read_table(spark, data_dir, "left_rows").select("matrix_id", "row_idx", "vals"))
     return left.join(jobs.select("job_id", F.col("left_id").alias("matrix_id"), "right_id"), "matrix_id").where(
         F.col("row_idx").isNotNull()
     )
@@ -340,7 +340,7 @@ def file_jobs_with_width(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "matrix_lines").select("file_id", "line_no", "line")
+    return spread(read_table(spark, data_dir, "matrix_lines").select("file_id", "line_no", "line"))
 
 
 def read_indexed_matrix(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

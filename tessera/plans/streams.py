@@ -24,7 +24,7 @@ from tessera.operators.windows import (
     window_gaps,
 )
 from tessera.operators.ordinal import add_quantile_bucket, with_ordinal
-from tessera.session import read_table
+from tessera.session import read_table, spread
 from tessera.sources.matrices import product_requests, valid_right_matrices
 
 EVENT_WINDOW = 64
@@ -58,7 +58,7 @@ def counting_rows(arrivals: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def kept_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     jobs, operands = stream_requests(spark, data_dir)
-    return counting_rows(read_table(spark, data_dir, "row_arrivals"), jobs), operands
+    return counting_rows(spread(read_table(spark, data_dir, "row_arrivals")), jobs), operands
 
 
 def _windows(spark: SparkSession, data_dir: str) -> DataFrame:

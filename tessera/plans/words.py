@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import sketches, words
-from tessera.session import new_work_dir, read_table
+from tessera.session import new_work_dir, read_table, spread
 from tessera.sinks.text import print_records, write_table
 
 # Frequent-word report: every word with at least 0.1% of all tokens is
@@ -16,7 +16,7 @@ FREQUENT_REPORT_FRACTION = 0.0009
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines").select("file_id", "line_no", "line", "landed_at")
+    return spread(read_table(spark, data_dir, "text_lines").select("file_id", "line_no", "line", "landed_at"))
 
 
 def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = read_table(spark, data_dir, "documents").where(F.col("text").isNotNull())
+    docs = spread(read_table(spark, data_dir, "documents").where(F.col("text").isNotNull()))
     return words.tokenize(docs, "text", ["doc_id"])
 
 
@@ -73,7 +73,7 @@ def running_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of every occurrence in the documents, in (doc_id, pos) order."""
-    return words.document_running_count(read_table(spark, data_dir, "documents"))
+    return words.document_running_count(spread(read_table(spark, data_dir, "documents").select("doc_id", "text")))
 
 
 def approx_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,130 +1,107 @@
 """Streaming word counts: per-occurrence running counts and an upserted totals table.
 
-Running counts keep one counter per word in Spark's state store
-(``applyInPandasWithState``).  Before the state shuffle, a stateless Arrow map
-counts each word inside its partition, so a frequent word crosses the network
-once per partition rather than once per occurrence.  The state function
-returns runs (word, first count, length), bounded in length, which Spark
-expands into one row per occurrence: every count 1..T of a word with T
-occurrences is emitted whatever the micro-batch boundaries.
+Each micro-batch counts its words with partial (map-side) aggregation, so a
+frequent word crosses the network once per task rather than once per
+occurrence.  Running counts then read the word totals written by the previous
+micro-batch and emit, for a word seen m times in the batch, the counts
+prior+1 .. prior+m: every count 1..T of a word with T occurrences is emitted
+once, whatever the micro-batch boundaries.  Everything runs in the JVM.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions.text import count_record, word_tokens
 from tessera.sinks.text import print_records
-from tessera.streaming.runner import foreach_batch, with_trigger, write_batch_parquet
-from tessera.streaming.upsert import MergeOnReadTable
+from tessera.streaming.runner import batch_path, foreach_batch, write_batch_parquet
+from tessera.streaming.upsert import MergeOnReadTable, VersionedTable
 
 RUN_LENGTH = 100_000
-PARTIAL_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("m", T.LongType())])
-RUN_SCHEMA = T.StructType(
-    [T.StructField("word", T.StringType()), T.StructField("first", T.LongType()), T.StructField("len", T.LongType())]
-)
-COUNTER_SCHEMA = T.StructType([T.StructField("total", T.LongType())])
-
-
-def _count_in_partition(batches):
-    """mapInArrow body: (word, occurrences) for the words of one partition."""
-    import pyarrow as pa
-    import pyarrow.compute as pc
-
-    counts: dict[str, int] = {}
-    for batch in batches:
-        vc = pc.value_counts(batch.column(0).drop_null())
-        for w, c in zip(vc.field("values").to_pylist(), vc.field("counts").to_pylist()):
-            counts[w] = counts.get(w, 0) + c
-        if len(counts) > 1_000_000:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(counts), type=pa.string()), pa.array(list(counts.values()), type=pa.int64())],
-                names=["word", "m"],
-            )
-            counts = {}
-    if counts:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(counts), type=pa.string()), pa.array(list(counts.values()), type=pa.int64())],
-            names=["word", "m"],
-        )
 
 
-def partial_word_counts(lines: DataFrame, text: str = "value") -> DataFrame:
-    """Stateless per-partition word counts (word, m) of a (streaming) DataFrame of lines."""
-    words = lines.select(F.explode(word_tokens(F.col(text))).alias("word"))
-    return words.mapInArrow(_count_in_partition, PARTIAL_SCHEMA)
-
-
-def _advance_counter(key, pdfs, state):
-    """State function: add this batch's occurrences to the word's counter and emit count runs."""
-    import pandas as pd
-
-    (word,) = key
-    old = state.get[0] if state.exists else 0
-    m = 0
-    for pdf in pdfs:
-        m += int(pdf["m"].sum())
-    state.update((old + m,))
-    firsts, lens = [], []
-    start = old + 1
-    while m > 0:
-        step = min(m, RUN_LENGTH)
-        firsts.append(start)
-        lens.append(step)
-        start += step
-        m -= step
-    yield pd.DataFrame({"word": [word] * len(firsts), "first": firsts, "len": lens})
-
-
-def running_counts(lines: DataFrame, text: str = "value") -> DataFrame:
-    """Streaming (word, cnt): one row per occurrence with the word's count so far."""
-    runs = partial_word_counts(lines, text).groupBy("word").applyInPandasWithState(
-        _advance_counter, RUN_SCHEMA, COUNTER_SCHEMA, "append", GroupStateTimeout.NoTimeout
+def occurrence_counts(prior: DataFrame | None, batch_counts: DataFrame, run_length: int = RUN_LENGTH) -> DataFrame:
+    """Rows (word, cnt) for counts prior+1 .. prior+m of every word in `batch_counts` (word, m).
+
+    Long runs are cut into chunks of at most `run_length` and spread over
+    tasks before they are expanded, so a frequent word does not expand in one task.
+    """
+    if prior is None:
+        j = batch_counts.withColumn("p", F.lit(0).cast("bigint"))
+    else:
+        j = batch_counts.join(prior.select("word", F.col("cnt").alias("p")), "word", "left").withColumn(
+            "p", F.coalesce(F.col("p"), F.lit(0).cast("bigint"))
+        )
+    r = int(run_length)
+    chunks = j.select(
+        "word", "p", "m", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("m") - 1) / r))).alias("chunk")
     )
-    return runs.select(
-        "word", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("len") - 1)).alias("cnt")
+    chunks = chunks.repartition("word", "chunk").select(
+        "word",
+        (F.col("p") + 1 + F.col("chunk") * r).alias("first"),
+        F.least(F.lit(r).cast("bigint"), F.col("m") - F.col("chunk") * r).alias("len"),
     )
+    return chunks.select("word", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("len") - 1)).alias("cnt"))
 
 
-def running_count_stream(lines: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Write per-occurrence running counts to a Parquet file sink (exactly once, checkpointed)."""
-    writer = (
-        running_counts(lines).writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+def merged_totals(prior: DataFrame | None, batch_counts: DataFrame) -> DataFrame:
+    """(word, cnt) totals after adding a batch's counts (word, m)."""
+    if prior is None:
+        return batch_counts.select("word", F.col("m").alias("cnt"))
+    j = prior.join(batch_counts, "word", "full_outer")
+    return j.select("word", (F.coalesce(F.col("cnt"), F.lit(0)) + F.coalesce(F.col("m"), F.lit(0))).alias("cnt"))
+
+
+def batch_word_counts(batch: DataFrame, text: str = "value") -> DataFrame:
+    """(word, m) for one micro-batch of lines, partially aggregated before the shuffle."""
+    return batch.select(F.explode(word_tokens(F.col(text))).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("m")
     )
-    return with_trigger(writer, trigger).start()
 
 
-def word_count_job(
-    lines: DataFrame, out: str, checkpoint: str, trigger: str | None = None, console: bool = True
+def running_count_stream(
+    lines: DataFrame,
+    out: str,
+    checkpoint: str,
+    state: str,
+    trigger: str | None = None,
+    records: bool = False,
+    console: bool = False,
 ) -> StreamingQuery:
-    """Running counts as '(word,count)' records: printed by the executors and kept under `out`.
-
-    Records are written per micro-batch under out/batch=<id>, replacing a
-    replayed batch, so a restart neither loses nor repeats a count in `out`.
+    """Per-occurrence running counts of a stream of lines, written per micro-batch under `out`.
+
+    Word totals are kept as a versioned table under `state`: each micro-batch
+    reads the newest totals written before it, emits counts prior+1 .. prior+m
+    for its words, and writes new totals.  Outputs and totals are keyed by the
+    batch id, so a replayed batch rewrites exactly what it wrote before.  With
+    `records`, a '(word,count)' column is added; with `console`, executors print
+    the records.
     """
-    records = running_counts(lines).withColumn("record", count_record(F.col("word"), F.col("cnt")))
+    totals = VersionedTable(lines.sparkSession, state)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_parquet(batch, out, batch_id)
-        if console:
-            print_records(batch, "record")
-
-    return foreach_batch(records, handle, checkpoint, trigger)
+        counts = batch_word_counts(batch).persist()
+        try:
+            prior = totals.latest_before(batch_id)
+            rows = occurrence_counts(prior, counts)
+            if records:
+                rows = rows.withColumn("record", count_record(F.col("word"), F.col("cnt")))
+            write_batch_parquet(rows, out, batch_id)
+            if console and records:
+                print_records(batch.sparkSession.read.parquet(batch_path(out, batch_id)), "record")
+            totals.write(merged_totals(prior, counts), batch_id)
+        finally:
+            counts.unpersist()
+
+    return foreach_batch(lines, handle, checkpoint, trigger)
 
 
 def word_totals_upsert(lines: DataFrame, table: MergeOnReadTable, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Merge each micro-batch's word counts into a totals table keyed by word."""
-    partial = partial_word_counts(lines)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.groupBy("word").agg(F.sum("m").alias("cnt"))
-        table.merge(changes, batch_id)
+        table.merge(batch_word_counts(batch).select("word", F.col("m").alias("cnt")), batch_id)
 
-    return foreach_batch(partial, handle, checkpoint, trigger)
+    return foreach_batch(lines, handle, checkpoint, trigger)

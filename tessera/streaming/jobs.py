@@ -116,8 +116,8 @@ def running_count_stream(
     """Per-occurrence running counts (word, cnt) of a text file stream."""
     lines = stream_lines(spark, source_dir, max_files_per_trigger)
     out = f"{work_dir}/counts"
-    run(counts.running_count_stream(lines, out, f"{work_dir}/checkpoint", trigger))
-    return spark.read.parquet(out)
+    run(counts.running_count_stream(lines, out, f"{work_dir}/checkpoint", f"{work_dir}/totals", trigger))
+    return _read_batches(spark, out, "word string, cnt bigint")
 
 
 def word_count_job(
@@ -131,7 +131,11 @@ def word_count_job(
     """'(word,count)' records for every occurrence, printed and kept: (word, cnt, record)."""
     lines = stream_lines(spark, source_dir, max_files_per_trigger)
     out = f"{work_dir}/records"
-    run(counts.word_count_job(lines, out, f"{work_dir}/checkpoint", trigger, console))
+    run(
+        counts.running_count_stream(
+            lines, out, f"{work_dir}/checkpoint", f"{work_dir}/totals", trigger, records=True, console=console
+        )
+    )
     return _read_batches(spark, out, "word string, cnt bigint, record string")
 
 

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.functions.parse import parsed_columns
 from tessera.sources.indexed import parse_indexed
 from tessera.functions.text import dense_block, dense_line, indexed_line
-from tessera.operators.multiply import multiply_broadcast, operand_bytes, usable_row
+from tessera.operators.multiply import PreparedOperands, multiply_broadcast, operand_bytes, usable_row
 from tessera.session import broadcast_limit_bytes
 from tessera.streaming.runner import foreach_batch, with_trigger, write_batch_parquet, write_batch_text
 from tessera.streaming.windows import assemble_stream
@@ -149,6 +149,7 @@ def file_product_job(
     out/rows (job_id, file_id, line_no, row_idx, line) and out/quarantine.
     """
     _require_broadcastable(operands)
+    prepared = PreparedOperands(operands, "right_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_indexed(batch, jobs, strict).persist()
@@ -158,7 +159,7 @@ def file_product_job(
             good = parsed.where(F.col("reason").isNull()).select(
                 "job_id", "right_id", "file_id", "line_no", "row_idx", "vals"
             )
-            prods = multiply_broadcast(good, operands, "right_id")
+            prods = prepared.multiply(good)
             rows = prods.select(
                 "job_id", "file_id", "line_no", "row_idx", indexed_line(F.col("row_idx"), F.col("vals")).alias("line")
             ).persist()

@@ -63,3 +63,43 @@ class MergeOnReadTable:
         """The current table: every change set reduced per key."""
         changes = self.spark.read.option("basePath", self.changes_path).parquet(f"{self.changes_path}/batch=*")
         return self.reduce(changes.drop("batch"))
+
+
+class VersionedTable:
+    """A table written whole once per micro-batch, as folder batch=<id>.
+
+    A batch reads the newest complete version written by an earlier batch and
+    writes its own; replaying a batch after a restart rewrites the same
+    version from the same inputs, so nothing is applied twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _versions(self) -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(conf)
+        if not fs.exists(root):
+            return []
+        out = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[len("batch="):]))
+        return sorted(out)
+
+    def latest_before(self, batch_id: int) -> DataFrame | None:
+        earlier = [v for v in self._versions() if v < batch_id]
+        if not earlier:
+            return None
+        return self.spark.read.parquet(batch_path(self.path, earlier[-1]))
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(batch_path(self.path, batch_id))
+
+    def latest(self) -> DataFrame | None:
+        versions = self._versions()
+        return self.spark.read.parquet(batch_path(self.path, versions[-1])) if versions else None

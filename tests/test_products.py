@@ -115,12 +115,13 @@ def test_matrix_power_per_key(spark):
     exps = {1: 5, 2: 6}
     m = operand(spark, mats)
     e = spark.createDataFrame(list(exps.items()), "key bigint, n bigint")
-    out = matrix_power(m, e, "key", tile=2).collect()
-    for key, mat in mats.items():
-        want = mat
-        for _ in range(exps[key] - 1):
-            want = matmul(want, mat)
-        assert as_matrix(out, key) == want
+    for limit in (None, 0):
+        out = matrix_power(m, e, "key", tile=2, limit_bytes=limit).collect()
+        for key, mat in mats.items():
+            want = mat
+            for _ in range(exps[key] - 1):
+                want = matmul(want, mat)
+            assert as_matrix(out, key) == want
 
 
 def test_shape_reasons(spark):

@@ -153,3 +153,12 @@ def test_file_product_job_quarantine(spark, work):
     assert sorted((r["line_no"], r["line"]) for r in out.collect()) == [(0, "0,1 2"), (2, "2,3 4")]
     bad = spark.read.parquet(os.path.join(work, "job", "out", "quarantine")).collect()
     assert [(r["line_no"], r["reason"]) for r in bad] == [(1, "bad_value")]
+
+
+def test_occurrence_runs_are_chunked(spark):
+    from tessera.streaming.counts import occurrence_counts
+
+    counts = spark.createDataFrame([("a", 10), ("b", 1)], "word string, m bigint")
+    prior = spark.createDataFrame([("a", 5)], "word string, cnt bigint")
+    got = sorted(tuple(r) for r in occurrence_counts(prior, counts, run_length=3).collect())
+    assert got == [("a", c) for c in range(6, 16)] + [("b", 1)]
