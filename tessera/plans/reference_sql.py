@@ -202,7 +202,7 @@ WITH {_JOBS},
 {_RIGHT_VALID},
 sj AS (SELECT j.job_id, j.left_id, j.right_id, j.n, v.k, v.c FROM jobs j JOIN rm_valid v ON v.matrix_id = j.right_id
        WHERE j.kind = 'stream' AND j.n >= 1),
-kept AS (SELECT sj.job_id, sj.right_id, sj.n, sj.k, sj.c, a.seq, a.row_idx, a.vals
+kept AS (SELECT sj.job_id, sj.right_id, sj.n, sj.k, sj.c, a.seq, a.row_idx, a.vals, a.sent_at, a.arrived_at
          FROM row_arrivals a JOIN sj ON a.stream_id = sj.left_id
          WHERE a.row_idx >= 0 AND a.row_idx < sj.n AND a.vals IS NOT NULL AND len(a.vals) = sj.k
            AND {_NO_NULL.format(v='a.vals')}),
@@ -392,3 +392,9 @@ FROM (SELECT DISTINCT file_id, line_no, line FROM text_lines)
 """
 
 WRITE_TEXT_STREAM = "SELECT line AS value FROM text_lines"
+
+STREAM_WINDOW_LATENCY = _STREAM_ROWS + """
+SELECT job_id, window_id, count(*) AS rows, min(sent_at) AS first_sent_at, max(arrived_at) AS completed_at,
+       floor((epoch_us(max(arrived_at)) - epoch_us(min(sent_at))) / 1000)::BIGINT AS latency_ms
+FROM win GROUP BY job_id, window_id
+"""

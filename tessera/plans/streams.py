@@ -43,9 +43,13 @@ def stream_requests(spark: SparkSession, data_dir: str, need_size: bool = True)
     return jobs, operands
 
 
-def counting_rows(arrivals: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Arrivals that count towards their request's windows: (job_id, seq, row_idx, vals, n, k, c, right_id)."""
-    rows = arrivals.select(F.col("stream_id").alias("left_id"), "seq", "row_idx", "vals")
+def counting_rows(arrivals: DataFrame, jobs: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Arrivals that count towards their request's windows.
+
+    Returns (job_id, seq, row_idx, vals, n, k, c, right_id, extra...).
+    """
+    extra = list(extra or [])
+    rows = arrivals.select(F.col("stream_id").alias("left_id"), "seq", "row_idx", "vals", *extra)
     joined = rows.join(F.broadcast(jobs), "left_id")
     keep = (
         F.col("row_idx").isNotNull()
@@ -53,7 +57,7 @@ def counting_rows(arrivals: DataFrame, jobs: DataFrame) -> DataFrame:
         & (F.col("row_idx") < F.col("n"))
         & usable_row(F.col("vals"), F.col("k"))
     )
-    return joined.where(keep).select("job_id", "seq", "row_idx", "vals", "n", "k", "c", "right_id")
+    return joined.where(keep).select("job_id", "seq", "row_idx", "vals", "n", "k", "c", "right_id", *extra)
 
 
 def kept_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -121,3 +125,26 @@ def event_count_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.where(F.col("_ord") < whole).select(
         "event_id", F.floor(F.col("_ord") / EVENT_WINDOW).cast("bigint").alias("window_id")
     )
+
+
+def stream_window_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each complete count window took to gather.
+
+    Per request and complete window: rows (n), first_sent_at (earliest
+    producer time among its rows; null when no row has one), completed_at
+    (arrival of its last row) and latency_ms between the two.  Returns
+    (job_id, window_id, rows, first_sent_at, completed_at, latency_ms).
+    """
+    jobs, _ = stream_requests(spark, data_dir)
+    arrivals = spread(read_table(spark, data_dir, "row_arrivals"))
+    rows = counting_rows(arrivals, jobs, extra=["sent_at", "arrived_at"])
+    win = count_windows(rows, F.col("n"), ["job_id"], "seq")
+    per = win.groupBy("job_id", "window_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("sent_at").alias("first_sent_at"),
+        F.max("arrived_at").alias("completed_at"),
+    )
+    latency = (F.unix_micros("completed_at") - F.unix_micros("first_sent_at")) / 1000
+    return per.select(
+        "job_id", "window_id", "rows", "first_sent_at", "completed_at", F.floor(latency).cast("bigint").alias("latency_ms")
+    )

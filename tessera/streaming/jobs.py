@@ -231,7 +231,8 @@ def stream_product_job(
     """Windowed products written as text blocks; returns (job_id, window_id, row_idx, line)."""
     rows = arrival_stream(spark, source_dir, max_files_per_trigger)
     out = f"{work_dir}/out"
-    for q in products.stream_product_job(rows, jobs, operands, out, f"{work_dir}/checkpoint", trigger):
+    queries = products.stream_product_job(rows, jobs, operands, out, f"{work_dir}/checkpoint", trigger)
+    for q in queries:
         run(q)
     return _read_batches(spark, f"{out}/lines", "job_id bigint, window_id bigint, row_idx bigint, line string")
 

@@ -113,12 +113,16 @@ def stream_product_job(
     windows = assemble_stream(prods, "job_id", "seq")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        blocks = batch.select("job_id", "window_id", dense_block(F.col("matrix")).alias("value"))
-        write_batch_text(blocks.select("value"), f"{out}/blocks", batch_id, max_records_per_file)
-        lines = batch.select("job_id", "window_id", F.posexplode("matrix").alias("row_idx", "row")).select(
-            "job_id", "window_id", F.col("row_idx").cast("bigint"), dense_line(F.col("row")).alias("line")
-        )
-        write_batch_parquet(lines, f"{out}/lines", batch_id)
+        batch = batch.persist()
+        try:
+            blocks = batch.select("job_id", "window_id", dense_block(F.col("matrix")).alias("value"))
+            write_batch_text(blocks.select("value"), f"{out}/blocks", batch_id, max_records_per_file)
+            lines = batch.select("job_id", "window_id", F.posexplode("matrix").alias("row_idx", "row")).select(
+                "job_id", "window_id", F.col("row_idx").cast("bigint"), dense_line(F.col("row")).alias("line")
+            )
+            write_batch_parquet(lines, f"{out}/lines", batch_id)
+        finally:
+            batch.unpersist()
 
     main = foreach_batch(windows, handle, f"{checkpoint}/windows", trigger)
     quarantine = (
@@ -222,11 +226,15 @@ def streaming_product_job_stream(
     windows = seeded_product_stream(stream, jobs, b_rows)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        blocks = batch.select(dense_block(F.col("matrix")).alias("value")).coalesce(1)
-        write_batch_text(blocks, f"{out}/blocks", batch_id, max_records_per_file)
-        lines = batch.select("job_id", F.posexplode("matrix").alias("row_idx", "row")).select(
-            "job_id", F.col("row_idx").cast("bigint"), dense_line(F.col("row")).alias("line")
-        )
-        write_batch_parquet(lines, f"{out}/lines", batch_id)
+        batch = batch.persist()
+        try:
+            blocks = batch.select(dense_block(F.col("matrix")).alias("value")).coalesce(1)
+            write_batch_text(blocks, f"{out}/blocks", batch_id, max_records_per_file)
+            lines = batch.select("job_id", F.posexplode("matrix").alias("row_idx", "row")).select(
+                "job_id", F.col("row_idx").cast("bigint"), dense_line(F.col("row")).alias("line")
+            )
+            write_batch_parquet(lines, f"{out}/lines", batch_id)
+        finally:
+            batch.unpersist()
 
     return foreach_batch(windows, handle, checkpoint, trigger)

@@ -43,6 +43,7 @@ QUERIES = {
     "word_totals": words.word_totals,
     "running_count": words.running_count,
     "word_count_by_file": words.word_count_by_file,
+    "stream_window_latency": streams.stream_window_latency,
 }
 
 
