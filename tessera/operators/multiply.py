@@ -16,8 +16,9 @@ Two physical strategies:
   is cut into tile x tile blocks.  Each left block is replicated over the
   column tiles and each right block over the row groups, so the join key
   (key, row group, k tile, column tile) is evenly spread and every task sees
-  only tile-sized pieces.  Partial products are summed per output row and
-  column tile, then concatenated.
+  only tile-sized pieces.  Each block pair is multiplied with NumPy inside an
+  Arrow map; partial products are summed per output row and column tile, then
+  concatenated.
 
 `multiply` picks between them after measuring the right operands' size.
 """
@@ -29,13 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.intmath import (
-    MASK32,
-    add_masked_arrays,
-    dot_masked,
-    row_times_columns,
-    wrap32,
-)
+from tessera.functions.intmath import add_masked_arrays, row_times_columns, wrap32
 from tessera.session import broadcast_limit_bytes, ensure_checkpoint_dir
 
 DEFAULT_TILE = 64
@@ -195,6 +190,62 @@ def multiply_broadcast(a: DataFrame, b_rows: DataFrame, key: str | None) -> Data
     return PreparedOperands(b_rows, key).multiply(a)
 
 
+def _block_products(batches):
+    """mapInArrow body over joined block pairs (key, ct, arows, bcols).
+
+    For each pair, the left block (its rows' k-slices) times the right block
+    (its columns) with NumPy; emits one row per left row: (key, ct, rid, p),
+    p holding the partial sums modulo 2^32 as BIGINT.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    for batch in batches:
+        keys, cts, arows, bcols = (batch.column(i) for i in range(4))
+        roffs = arows.offsets.to_numpy()
+        roffs = roffs - roffs[0]
+        rows = arows.flatten()
+        rids = rows.field("rid")
+        slices = rows.field("a_slice")
+        soffs = slices.offsets.to_numpy()
+        soffs = soffs - soffs[0]
+        svals = slices.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        boffs = bcols.offsets.to_numpy()
+        boffs = boffs - boffs[0]
+        cols = bcols.flatten()
+        coffs = cols.offsets.to_numpy()
+        coffs = coffs - coffs[0]
+        cvals = cols.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        pair_of_row, row_ids, parts, widths = [], [], [], []
+        for r in range(batch.num_rows):
+            r0, r1 = int(roffs[r]), int(roffs[r + 1])
+            c0, c1 = int(boffs[r]), int(boffs[r + 1])
+            if r1 == r0 or c1 == c0:
+                continue
+            kl = int(soffs[r0 + 1] - soffs[r0])
+            a = svals[soffs[r0] : soffs[r1]].reshape(r1 - r0, kl)
+            b = cvals[coffs[c0] : coffs[c1]].reshape(c1 - c0, kl).T
+            prod = (a @ b) & 0xFFFFFFFF
+            parts.append(prod.reshape(-1))
+            pair_of_row.extend([r] * (r1 - r0))
+            row_ids.extend(range(r0, r1))
+            widths.extend([c1 - c0] * (r1 - r0))
+        offsets = np.zeros(len(widths) + 1, dtype=np.int32)
+        if widths:
+            offsets[1:] = np.cumsum(widths)
+        values = np.concatenate(parts) if parts else np.empty(0, dtype=np.int64)
+        take_pair = pa.array(pair_of_row, type=pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [
+                keys.take(take_pair),
+                cts.take(take_pair),
+                rids.take(pa.array(row_ids, type=pa.int64())),
+                pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=pa.int64())),
+            ],
+            names=["key", "ct", "rid", "p"],
+        )
+
+
 def _cdiv(x: Column, t: int) -> Column:
     return F.floor((x + F.lit(t - 1)) / F.lit(t)).cast("int")
 
@@ -213,7 +264,9 @@ def multiply_tiled(
     t = int(tile)
     carry = list(carry or [])
     shape = b_rows.select(key, "k", "c").dropDuplicates([key])
-    a_use = a.select(key, *carry, "row_idx", "vals").join(shape, key).where(usable_row(F.col("vals"), F.col("k")))
+    a_use = a.select(key, *carry, "row_idx", "vals").join(F.broadcast(shape), key).where(
+        usable_row(F.col("vals"), F.col("k"))
+    )
     # Identical rows give identical products: multiply each once.
     a_rows = a_use.groupBy(key, *carry, "row_idx", "vals", "k", "c").agg(F.count(F.lit(1)).alias("mult"))
     a_rows = a_rows.withColumn("h1", F.xxhash64("vals")).withColumn("h2", F.hash("vals"))
@@ -227,7 +280,7 @@ def multiply_tiled(
     )
 
     # Left blocks: rows hashed into row groups, cut into k-slices, replicated over column tiles.
-    a_sl = a_rows.join(grid, key).select(
+    a_sl = a_rows.join(F.broadcast(grid), key).select(
         key,
         F.pmod(F.col("h1"), F.col("nit").cast("bigint")).cast("int").alias("it"),
         "nct",
@@ -247,7 +300,7 @@ def multiply_tiled(
     )
 
     # Right blocks: tile x tile pieces stored as columns, replicated over row groups.
-    b_seg = b_rows.join(grid, key).select(
+    b_seg = b_rows.join(F.broadcast(grid), key).select(
         key,
         (F.col("row_idx") / t).cast("int").alias("kt"),
         "row_idx",
@@ -273,15 +326,16 @@ def multiply_tiled(
         F.transform("_cols", lambda e: e["col"]).alias("bcols"),
     )
 
-    pairs = a_blocks.join(b_blocks, [key, "it", "kt", "ct"])
-    partial = pairs.select(key, "ct", "bcols", F.explode("arows").alias("ar")).select(
-        key,
-        "ct",
-        F.col("ar.rid").alias("rid"),
-        F.transform(
-            "bcols", lambda col: dot_masked(F.col("ar.a_slice"), col).bitwiseAND(F.lit(MASK32))
-        ).alias("p"),
+    pairs = a_blocks.hint("merge").join(b_blocks, [key, "it", "kt", "ct"]).select(key, "ct", "arows", "bcols")
+    partial_schema = T.StructType(
+        [
+            T.StructField("key", pairs.schema[key].dataType),
+            T.StructField("ct", T.IntegerType()),
+            T.StructField("rid", pairs.schema["arows"].dataType.elementType["rid"].dataType),
+            T.StructField("p", T.ArrayType(T.LongType())),
+        ]
     )
+    partial = pairs.mapInArrow(_block_products, partial_schema).withColumnRenamed("key", key)
     summed = partial.groupBy(key, "rid", "ct").agg(F.collect_list("p").alias("ps"))
     summed = summed.select(
         key,

@@ -78,4 +78,5 @@ def valid_operands(rows: DataFrame, key: str = "matrix_id", square: bool = False
         shape = shape.where(F.col("width") == F.col("k"))
     shape = shape.select(key, "k", F.col("width").alias("c"))
     distinct_rows = rows.select(key, "row_idx", "vals").dropDuplicates([key, "row_idx", "vals"])
-    return distinct_rows.join(shape, key)
+    # One row per matrix.
+    return distinct_rows.join(F.broadcast(shape), key)

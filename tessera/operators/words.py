@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import count_record, word_tokens
 from tessera.operators.ordinal import add_quantile_bucket, with_ordinal
 
-LINE_BLOCK = 1 << 16
+LINE_BLOCK = 1 << 13
 
 
 def tokenize(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
@@ -40,7 +40,7 @@ def line_running_count(lines: DataFrame) -> DataFrame:
     """Running count of every token of text lines ordered by (landed_at, file_id, line_no, pos).
 
     `lines` has (file_id, line_no, line, landed_at).  Levels for the ordinal are
-    the file (landed_at, file_id) and blocks of 65,536 line numbers inside it, so
+    the file (landed_at, file_id) and blocks of 8,192 line numbers inside it, so
     no window ever holds more than one block's occurrences of a word.
     Returns (file_id, line_no, pos, word, cnt).
     """

@@ -146,7 +146,7 @@ def write_dense_query(spark: SparkSession, data_dir: str, out: str | None = None
     )
     ranked = add_quantile_bucket(rows.select("matrix_id", "row_idx", "_line"), "row_idx", "_b")
     ranked = with_ordinal(ranked, ["matrix_id"], ["row_idx", "_line"], ["_b"], ordinal="pos")
-    return back.join(ranked.select("matrix_id", "pos", "row_idx"), ["matrix_id", "pos"]).select(
+    return back.hint("merge").join(ranked.select("matrix_id", "pos", "row_idx"), ["matrix_id", "pos"]).select(
         "matrix_id", "pos", "row_idx", "line"
     )
 
@@ -156,7 +156,8 @@ def write_dense_query(spark: SparkSession, data_dir: str, out: str | None = None
 
 def _left_for_jobs(spark: SparkSession, data_dir: str, jobs: DataFrame) -> DataFrame:
     left = spread(read_table(spark, data_dir, "left_rows").select("matrix_id", "row_idx", "vals"))
-    return left.join(jobs.select("job_id", F.col("left_id").alias("matrix_id"), "right_id"), "matrix_id").where(
+    # Requests are few next to matrix rows.
+    return left.join(F.broadcast(jobs.select("job_id", F.col("left_id").alias("matrix_id"), "right_id")), "matrix_id").where(
         F.col("row_idx").isNotNull()
     )
 

@@ -80,4 +80,4 @@ def valid_right_matrices(right: DataFrame) -> DataFrame:
     rows = right.select("matrix_id", "row_idx", F.col("vals").cast("array<int>")).dropDuplicates(
         ["matrix_id", "row_idx", "vals"]
     )
-    return rows.join(shape, "matrix_id")
+    return rows.join(F.broadcast(shape), "matrix_id")

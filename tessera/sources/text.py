@@ -22,7 +22,8 @@ def with_line_positions(lines: DataFrame) -> DataFrame:
     blocks = blocks.select(
         "file", "block_start", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before")
     )
-    out = lines.join(blocks, ["file", "block_start"])
+    # One row per file split: bounded by the number of splits, safe to broadcast.
+    out = lines.join(F.broadcast(blocks), ["file", "block_start"])
     return out.withColumn("pos", (F.col("_before") + F.col("_row") - F.col("_first")).cast("bigint")).drop(
         "_before", "_first", "_row", "block_start"
     )
