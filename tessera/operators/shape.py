@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import ensure_checkpoint_dir
+
 DUPLICATE_INDEX = "duplicate_index"
 MISSING_INDEX = "missing_index"
 RAGGED = "ragged"
@@ -78,5 +80,6 @@ def valid_operands(rows: DataFrame, key: str = "matrix_id", square: bool = False
         shape = shape.where(F.col("width") == F.col("k"))
     shape = shape.select(key, "k", F.col("width").alias("c"))
     distinct_rows = rows.select(key, "row_idx", "vals").dropDuplicates([key, "row_idx", "vals"])
-    # One row per matrix.
-    return distinct_rows.join(F.broadcast(shape), key)
+    # One row per matrix.  Operands are read several times: materialize once.
+    ensure_checkpoint_dir(rows.sparkSession)
+    return distinct_rows.join(F.broadcast(shape), key).checkpoint()

@@ -24,7 +24,7 @@ from tessera.operators.windows import (
     window_gaps,
 )
 from tessera.operators.ordinal import add_quantile_bucket, with_ordinal
-from tessera.session import read_table, spread
+from tessera.session import read_table
 from tessera.sources.matrices import product_requests, valid_right_matrices
 
 EVENT_WINDOW = 64
@@ -62,7 +62,7 @@ def counting_rows(arrivals: DataFrame, jobs: DataFrame, extra: list[str] | None
 
 def kept_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     jobs, operands = stream_requests(spark, data_dir)
-    return counting_rows(spread(read_table(spark, data_dir, "row_arrivals")), jobs), operands
+    return counting_rows(read_table(spark, data_dir, "row_arrivals"), jobs), operands
 
 
 def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ def stream_window_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     (job_id, window_id, rows, first_sent_at, completed_at, latency_ms).
     """
     jobs, _ = stream_requests(spark, data_dir)
-    arrivals = spread(read_table(spark, data_dir, "row_arrivals"))
+    arrivals = read_table(spark, data_dir, "row_arrivals")
     rows = counting_rows(arrivals, jobs, extra=["sent_at", "arrived_at"])
     win = count_windows(rows, F.col("n"), ["job_id"], "seq")
     per = win.groupBy("job_id", "window_id").agg(

@@ -16,7 +16,9 @@ FREQUENT_REPORT_FRACTION = 0.0009
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "text_lines").select("file_id", "line_no", "line", "landed_at"))
+    return spread(
+        read_table(spark, data_dir, "text_lines").select("file_id", "line_no", "line", "landed_at"), "file_id", "line_no"
+    )
 
 
 def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +27,7 @@ def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = spread(read_table(spark, data_dir, "documents").where(F.col("text").isNotNull()))
+    docs = spread(read_table(spark, data_dir, "documents").where(F.col("text").isNotNull()), "doc_id")
     return words.tokenize(docs, "text", ["doc_id"])
 
 
@@ -73,7 +75,8 @@ def running_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of every occurrence in the documents, in (doc_id, pos) order."""
-    return words.document_running_count(spread(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return words.document_running_count(spread(docs, "doc_id"))
 
 
 def approx_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:

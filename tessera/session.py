@@ -57,14 +57,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread rows over the cluster when a scan yields fewer partitions than cores.
 
-    Work per byte is high for tokenizing and multiplying, so a small table read
-    as one split would run on one core.  Large inputs already have many splits
-    and are returned unchanged (no shuffle).
+    Work per byte is high for tokenizing text, so a small table read as one
+    split would run on one core.  Rows are hashed on `keys` (deterministic, no
+    local sort needed).  Large inputs already have many splits and are
+    returned unchanged (no shuffle).
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+        return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)
     return df

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.shape import matrix_shape
+from tessera.session import ensure_checkpoint_dir
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
@@ -73,11 +74,16 @@ def product_requests(jobs: DataFrame, kind: str | None = None) -> DataFrame:
 
 
 def valid_right_matrices(right: DataFrame) -> DataFrame:
-    """Right operands that pass the shape check, as distinct rows (matrix_id, row_idx, vals, k, c)."""
+    """Right operands that pass the shape check, as distinct rows (matrix_id, row_idx, vals, k, c).
+
+    The result is read several times (size check, gathering, shapes), so it is
+    materialized once with a reliable checkpoint.
+    """
+    ensure_checkpoint_dir(right.sparkSession)
     shape = matrix_shape(right, "matrix_id").where("valid").select(
         "matrix_id", "k", F.col("width").alias("c")
     )
     rows = right.select("matrix_id", "row_idx", F.col("vals").cast("array<int>")).dropDuplicates(
         ["matrix_id", "row_idx", "vals"]
     )
-    return rows.join(F.broadcast(shape), "matrix_id")
+    return rows.join(F.broadcast(shape), "matrix_id").checkpoint()
