@@ -34,6 +34,7 @@ from tessera.functions.intmath import add_masked_arrays, row_times_columns, wrap
 from tessera.session import broadcast_limit_bytes, ensure_checkpoint_dir
 
 DEFAULT_TILE = 64
+COPY_CHUNK = 10_000
 
 
 def usable_row(vals: Column, k: Column) -> Column:
@@ -353,9 +354,14 @@ def multiply_tiled(
         F.col("rid.mult").alias("mult"),
         F.transform(F.flatten(F.transform("_t", lambda e: e["s"])), wrap32).alias("vals"),
     )
-    return rows.select(
-        key, *carry, "row_idx", F.explode(F.array_repeat(F.col("vals"), F.col("mult").cast("int"))).alias("vals")
-    )
+    # Copies are re-expanded in chunks of at most COPY_CHUNK, spread over tasks,
+    # so a row repeated a huge number of times never becomes one huge array.
+    chunks = rows.select(
+        key, *carry, "row_idx", "vals", "mult",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("mult") - 1) / COPY_CHUNK))).alias("_chunk"),
+    ).repartition(key, "row_idx", "_chunk")
+    size = F.least(F.lit(COPY_CHUNK).cast("bigint"), F.col("mult") - F.col("_chunk") * COPY_CHUNK)
+    return chunks.select(key, *carry, "row_idx", F.explode(F.array_repeat(F.col("vals"), size.cast("int"))).alias("vals"))
 
 
 def multiply(

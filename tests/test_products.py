@@ -153,3 +153,13 @@ def test_dispatch_falls_back_to_tiles_and_carries_columns(spark):
     for out in (small, tiled):
         assert out.columns == ["key", "job", "row_idx", "vals"]
         assert sorted((r["job"], r["row_idx"], list(r["vals"])) for r in out.collect()) == want
+
+
+def test_many_copies_expand_in_chunks(spark, monkeypatch):
+    from tessera.operators import multiply as mod
+
+    monkeypatch.setattr(mod, "COPY_CHUNK", 3)
+    b = [[1, 0], [0, 2]]
+    a = left(spark, [(1, 4, [5, 6])] * 8 + [(1, 5, [1, 1])])
+    out = sorted((r["row_idx"], list(r["vals"])) for r in mod.multiply_tiled(a, operand(spark, {1: b}), "key", tile=1).collect())
+    assert out == [(4, [5, 12])] * 8 + [(5, [1, 2])]
