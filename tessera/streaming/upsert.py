@@ -5,7 +5,9 @@ change set named by the batch id (overwrite, so a replayed batch replaces its
 own change set).  Reading reduces all change sets per key: totals add up, and
 "latest" keeps the row with the greatest version column.  Both reductions are
 associative and commutative, so the result does not depend on batch
-boundaries, and writes never rewrite the whole table.
+boundaries, and writes never rewrite the whole table.  Every `compact_every`
+batches the change sets so far are folded into a snapshot, and reads start
+from the newest snapshot, so reads do not grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ class MergeOnReadTable:
         mode: str,
         value_cols: list[str],
         version_col: str | None = None,
+        compact_every: int = 20,
     ) -> None:
         if mode not in ("sum", "latest"):
             raise ValueError("mode must be 'sum' or 'latest'")
@@ -42,6 +45,7 @@ class MergeOnReadTable:
         self.mode = mode
         self.value_cols = value_cols
         self.version_col = version_col
+        self.compact_every = int(compact_every)
 
     @property
     def changes_path(self) -> str:
@@ -55,14 +59,43 @@ class MergeOnReadTable:
         best = df.groupBy(*self.keys).agg(F.max_by(row, F.col(self.version_col)).alias("_best"))
         return best.select(*self.keys, "_best.*")
 
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.path}/snapshots"
+
     def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Record one micro-batch's changes (reduced per key first)."""
+        """Record one micro-batch's changes (reduced per key first); compact now and then."""
         self.reduce(changes).write.mode("overwrite").parquet(batch_path(self.changes_path, batch_id))
+        if self.compact_every > 0 and (batch_id + 1) % self.compact_every == 0:
+            # Built from snapshots strictly before this batch, so a replay never
+            # reads the snapshot it is rewriting.
+            snapshot = self._table_as_of(batch_id, snapshot_before=batch_id)
+            snapshot.write.mode("overwrite").parquet(batch_path(self.snapshots_path, batch_id))
+
+    def _table_as_of(self, batch_id: int | None, snapshot_before: int | None = None) -> DataFrame:
+        """Newest usable snapshot plus the change sets after it up to `batch_id`, reduced."""
+        snaps = [
+            v
+            for v in _complete_versions(self.spark, self.snapshots_path)
+            if (batch_id is None or v <= batch_id) and (snapshot_before is None or v < snapshot_before)
+        ]
+        base = snaps[-1] if snaps else -1
+        parts = []
+        if snaps:
+            parts.append(self.spark.read.parquet(batch_path(self.snapshots_path, base)))
+        for v in _complete_versions(self.spark, self.changes_path):
+            if v > base and (batch_id is None or v <= batch_id):
+                parts.append(self.spark.read.parquet(batch_path(self.changes_path, v)))
+        if not parts:
+            raise FileNotFoundError(self.path)
+        df = parts[0]
+        for p in parts[1:]:
+            df = df.unionByName(p)
+        return self.reduce(df)
 
     def read(self) -> DataFrame:
-        """The current table: every change set reduced per key."""
-        changes = self.spark.read.option("basePath", self.changes_path).parquet(f"{self.changes_path}/batch=*")
-        return self.reduce(changes.drop("batch"))
+        """The current table."""
+        return self._table_as_of(None)
 
 
 class VersionedTable:
@@ -78,18 +111,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(conf)
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[len("batch="):]))
-        return sorted(out)
+        return _complete_versions(self.spark, self.path)
 
     def latest_before(self, batch_id: int) -> DataFrame | None:
         earlier = [v for v in self._versions() if v < batch_id]
@@ -103,3 +125,19 @@ class VersionedTable:
     def latest(self) -> DataFrame | None:
         versions = self._versions()
         return self.spark.read.parquet(batch_path(self.path, versions[-1])) if versions else None
+
+
+def _complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the complete batch=<id> folders under `path` (written with a _SUCCESS marker)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name[len("batch="):]))
+    return sorted(out)

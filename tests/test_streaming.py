@@ -162,3 +162,15 @@ def test_occurrence_runs_are_chunked(spark):
     prior = spark.createDataFrame([("a", 5)], "word string, cnt bigint")
     got = sorted(tuple(r) for r in occurrence_counts(prior, counts, run_length=3).collect())
     assert got == [("a", c) for c in range(6, 16)] + [("b", 1)]
+
+
+def test_merge_on_read_compaction(spark, work):
+    from tessera.streaming.upsert import MergeOnReadTable
+
+    table = MergeOnReadTable(spark, os.path.join(work, "t"), ["word"], "sum", ["cnt"], compact_every=2)
+    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 1), ("a", 1)], [("b", 5)], [("d", 1)]]
+    for i, rows in enumerate(batches):
+        table.merge(spark.createDataFrame(rows, "word string, cnt bigint"), i)
+    table.merge(spark.createDataFrame(batches[3], "word string, cnt bigint"), 3)
+    assert dict(tuple(r) for r in table.read().collect()) == {"a": 5, "b": 7, "c": 1, "d": 1}
+    assert sorted(os.listdir(os.path.join(work, "t", "snapshots"))) == ["batch=1", "batch=3"]
