@@ -51,7 +51,9 @@ def count_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def print_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word totals formatted as '(word,count)' and printed by the executors; returns the records."""
-    records = count_records(spark, data_dir)
+    # Totals are one row per word; keep them so printing and the returned
+    # records do not count the text twice.
+    records = count_records(spark, data_dir).persist()
     print_records(records, "record")
     return records
 
