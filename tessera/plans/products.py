@@ -391,3 +391,24 @@ def streaming_product_job(spark: SparkSession, data_dir: str, work_dir: str | No
     b = rows.where(F.col("side") == "B").select("job_id", "row_idx", "vals")
     b = b.withColumn("k", F.size("vals")).withColumn("c", F.size("vals"))
     return run_job(spark, a, b, reqs.select("job_id", "n"), work_dir or new_work_dir(spark, "seeded-stream"))
+
+
+def table_product_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An order-independent fingerprint of each table request's product.
+
+    Per request: rows, cell_sum (exact sum of all product cells) and two sums of
+    the 32-bit halves of xxhash64(row_idx, line) over the rows.  Every part is
+    a distributed sum, so outputs written by parallel writers in any order can
+    be compared without sorting them or hashing them in one task.
+    Returns (job_id, rows, cell_sum, hash_lo, hash_hi).
+    """
+    jobs, operands = table_jobs(spark, data_dir)
+    prod = product_for_jobs(_left_for_jobs(spark, data_dir, jobs), operands, jobs)
+    h = F.xxhash64(F.col("row_idx"), dense_line(F.col("vals")))
+    row_sum = F.aggregate("vals", F.lit(0).cast("bigint"), lambda acc, v: acc + v.cast("bigint"))
+    return prod.groupBy("job_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(row_sum).cast("bigint").alias("cell_sum"),
+        F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF))).cast("bigint").alias("hash_lo"),
+        F.sum(F.shiftrightunsigned(h, 32)).cast("bigint").alias("hash_hi"),
+    )

@@ -163,3 +163,28 @@ def test_many_copies_expand_in_chunks(spark, monkeypatch):
     a = left(spark, [(1, 4, [5, 6])] * 8 + [(1, 5, [1, 1])])
     out = sorted((r["row_idx"], list(r["vals"])) for r in mod.multiply_tiled(a, operand(spark, {1: b}), "key", tile=1).collect())
     assert out == [(4, [5, 12])] * 8 + [(5, [1, 2])]
+
+
+def test_fingerprint_ignores_order_and_partitioning(spark, data_root):
+    import os
+
+    from tessera.functions.text import dense_line
+    from tessera.plans.products import table_product_fingerprint
+
+    path = os.path.join(data_root, "sf0.001")
+    fp = {r["job_id"]: tuple(r)[1:] for r in table_product_fingerprint(spark, path).collect()}
+    from tessera.plans.products import multiply_broadcast_query
+
+    prod = multiply_broadcast_query(spark, path).withColumn("line", dense_line(F.col("vals")))
+    h = F.xxhash64(F.col("row_idx"), F.col("line"))
+    for parts in (1, 7):
+        shuffled = prod.repartition(parts).orderBy(F.rand(seed=parts))
+        again = shuffled.groupBy("job_id").agg(
+            F.count(F.lit(1)), F.sum(F.aggregate("vals", F.lit(0).cast("bigint"), lambda a, v: a + v.cast("bigint"))),
+            F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF))), F.sum(F.shiftrightunsigned(h, 32)),
+        )
+        assert {r[0]: tuple(r)[1:] for r in again.collect()} == fp
+    rows = prod.collect()
+    for job, (n, cell_sum, _, _) in fp.items():
+        mine = [r for r in rows if r["job_id"] == job]
+        assert n == len(mine) and cell_sum == sum(sum(r["vals"]) for r in mine)
