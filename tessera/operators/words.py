@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import count_record, word_tokens
-from tessera.operators.ordinal import add_quantile_bucket, with_ordinal
+from tessera.operators.ordinal import add_quantile_bucket, with_bucket, with_ordinal
 
 LINE_BLOCK = 1 << 13
 
@@ -52,14 +52,22 @@ def line_running_count(lines: DataFrame) -> DataFrame:
     return ranked.select("file_id", "line_no", "pos", "word", (F.col("_ord") + 1).alias("cnt"))
 
 
-def document_running_count(docs: DataFrame) -> DataFrame:
+DOCS_PER_RANGE = 2_000
+
+
+def document_running_count(docs: DataFrame, boundaries: list[float] | None = None) -> DataFrame:
     """Running count of every token of documents ordered by (doc_id, pos).
 
     The level is a quantile range of about 2,000 documents, so a window sorts
-    at most one range's occurrences of a word.  Returns (doc_id, pos, word, cnt).
+    at most one range's occurrences of a word.  `boundaries` are the ranges'
+    cut points on doc_id (computed from `docs` when not given).
+    Returns (doc_id, pos, word, cnt).
     """
     d = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
-    d = add_quantile_bucket(d, "doc_id", "_range", rows_per_bucket=2_000)
+    if boundaries is None:
+        d = add_quantile_bucket(d, "doc_id", "_range", rows_per_bucket=DOCS_PER_RANGE)
+    else:
+        d = with_bucket(d, "doc_id", "_range", boundaries)
     tokens = tokenize(d, "text", ["doc_id", "_range"])
     ranked = with_ordinal(tokens, ["word"], ["doc_id", "pos"], ["_range"])
     return ranked.select("doc_id", "pos", "word", (F.col("_ord") + 1).alias("cnt"))

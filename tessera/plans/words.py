@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import sketches, words
+from tessera.operators.ordinal import quantile_boundaries
 from tessera.session import new_work_dir, read_table, spread
 from tessera.sinks.text import print_records, write_table
 
@@ -76,7 +77,10 @@ def running_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of every occurrence in the documents, in (doc_id, pos) order."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return words.document_running_count(spread(docs, "doc_id"))
+    # Cut points come from the doc_id column alone, before the text is spread.
+    ids = docs.where(F.col("text").isNotNull()).select("doc_id")
+    bounds = quantile_boundaries(ids, "doc_id", words.DOCS_PER_RANGE)
+    return words.document_running_count(spread(docs, "doc_id"), bounds)
 
 
 def approx_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
