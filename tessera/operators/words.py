@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import count_record, word_tokens
-from tessera.operators.ordinal import add_quantile_bucket, with_bucket, with_ordinal
+from tessera.operators.ordinal import add_quantile_bucket, quantile_boundaries, with_bucket, with_ordinal
 
 LINE_BLOCK = 1 << 13
 
@@ -36,19 +36,26 @@ def with_records(counts: DataFrame) -> DataFrame:
     return counts.withColumn("record", count_record(F.col("word"), F.col("cnt")))
 
 
+LINES_PER_TIME_RANGE = 250_000
+
+
 def line_running_count(lines: DataFrame) -> DataFrame:
     """Running count of every token of text lines ordered by (landed_at, file_id, line_no, pos).
 
     `lines` has (file_id, line_no, line, landed_at).  Levels for the ordinal are
-    the file (landed_at, file_id) and blocks of 8,192 line numbers inside it, so
-    no window ever holds more than one block's occurrences of a word.
-    Returns (file_id, line_no, pos, word, cnt).
+    quantile ranges of landed_at, the file (landed_at, file_id) inside a range,
+    and blocks of 8,192 line numbers inside a file, so every prefix window
+    holds a bounded number of groups and no rank window holds more than one
+    block's occurrences of a word.  Returns (file_id, line_no, pos, word, cnt).
     """
-    tokens = tokenize(lines, "line", ["file_id", "line_no", "landed_at"])
+    micros = lines.select(F.unix_micros("landed_at").alias("_t"))
+    bounds = quantile_boundaries(micros, "_t", LINES_PER_TIME_RANGE)
+    timed = with_bucket(lines.withColumn("_t", F.unix_micros("landed_at")), "_t", "_range", bounds).drop("_t")
+    tokens = tokenize(timed, "line", ["file_id", "line_no", "landed_at", "_range"])
     tokens = tokens.withColumn("_file", F.struct("landed_at", "file_id")).withColumn(
         "_block", F.floor(F.col("line_no") / F.lit(LINE_BLOCK))
     )
-    ranked = with_ordinal(tokens, ["word"], ["line_no", "pos"], ["_file", "_block"])
+    ranked = with_ordinal(tokens, ["word"], ["line_no", "pos"], ["_range", "_file", "_block"])
     return ranked.select("file_id", "line_no", "pos", "word", (F.col("_ord") + 1).alias("cnt"))
 
 

@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from reference import tokens
@@ -32,10 +34,13 @@ def corpus(seed=1, lines=400):
     return out
 
 
-def test_totals_and_running_counts(spark):
+@pytest.mark.parametrize("lines_per_range", [250_000, 40])
+def test_totals_and_running_counts(spark, monkeypatch, lines_per_range):
+    monkeypatch.setattr(words, "LINES_PER_TIME_RANGE", lines_per_range)
+    monkeypatch.setattr(words, "LINE_BLOCK", 16)
     text = corpus()
     df = spark.createDataFrame(
-        [(i % 7, i, line, i % 3) for i, line in enumerate(text)],
+        [(i % 7, i, line, (i % 7) * 10 + i % 3) for i, line in enumerate(text)],
         "file_id bigint, line_no bigint, line string, landed_at bigint",
     ).withColumn("landed_at", F.timestamp_seconds("landed_at"))
     want = Counter(t for line in text for t in tokens(line))
@@ -47,7 +52,7 @@ def test_totals_and_running_counts(spark):
         by_word.setdefault(r["word"], []).append(r["cnt"])
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in by_word.values())
     order = sorted(
-        ((i % 3, i % 7, i, p, t) for i, line in enumerate(text) for p, t in enumerate(tokens(line)))
+        (((i % 7) * 10 + i % 3, i % 7, i, p, t) for i, line in enumerate(text) for p, t in enumerate(tokens(line)))
     )
     seen = Counter()
     expect = {}
