@@ -188,3 +188,13 @@ def test_fingerprint_ignores_order_and_partitioning(spark, data_root):
     for job, (n, cell_sum, _, _) in fp.items():
         mine = [r for r in rows if r["job_id"] == job]
         assert n == len(mine) and cell_sum == sum(sum(r["vals"]) for r in mine)
+
+
+def test_expression_product_equals_brute_force(spark):
+    from tessera.operators.multiply import columns_of, multiply_by_columns
+
+    rng = random.Random(23)
+    b = [[rng.randint(-(2**31), 2**31 - 1) for _ in range(3)] for _ in range(5)]
+    rows = [(1, i, [rng.randint(-(2**31), 2**31 - 1) for _ in range(5)]) for i in range(6)] + [(1, 9, [1, 2])]
+    out = multiply_by_columns(left(spark, rows), columns_of(operand(spark, {1: b}), "key"), "key").collect()
+    assert sorted((r["row_idx"], list(r["vals"])) for r in out) == [(i, matmul([v], b)[0]) for _, i, v in rows[:6]]
