@@ -174,3 +174,37 @@ def test_merge_on_read_compaction(spark, work):
     table.merge(spark.createDataFrame(batches[3], "word string, cnt bigint"), 3)
     assert dict(tuple(r) for r in table.read().collect()) == {"a": 5, "b": 7, "c": 1, "d": 1}
     assert sorted(os.listdir(os.path.join(work, "t", "snapshots"))) == ["batch=1", "batch=3"]
+
+
+def test_file_product_job_strict_mode_fails(spark, work):
+    src = os.path.join(work, "in")
+    os.makedirs(src)
+    lines = pa.table({
+        "file_id": pa.array([9, 9], pa.int64()),
+        "line_no": pa.array([0, 1], pa.int64()),
+        "line": pa.array(["0,1 2", "1,1"], pa.string()),
+    })
+    pq.write_table(lines, os.path.join(src, "l.parquet"))
+    operands = spark.createDataFrame([(5, 0, [1, 0], 2, 2), (5, 1, [0, 1], 2, 2)], "right_id bigint, row_idx bigint, vals array<int>, k bigint, c int")
+    req = spark.createDataFrame([(3, 9, 5, 2, 2)], "job_id bigint, left_id bigint, right_id bigint, k bigint, c int")
+    import pytest
+
+    with pytest.raises(Exception, match="too_few_values"):
+        jobs.file_product_job(spark, src, req, operands, os.path.join(work, "job"), strict=True)
+
+
+def test_seeded_streaming_job_equals_brute_force(spark, work):
+    a_n, seed = 5, 42
+    from reference import seeded_pair
+    from tessera.sources.generate import random_matrix_rows
+
+    req = spark.createDataFrame([(1, a_n, seed)], "job_id bigint, n bigint, seed bigint")
+    rows = random_matrix_rows(req, 2)
+    a = rows.where(F.col("side") == "A").select("job_id", "row_idx", "vals")
+    b = rows.where(F.col("side") == "B").select("job_id", "row_idx", "vals").withColumn("k", F.size("vals")).withColumn("c", F.size("vals"))
+    out = jobs.streaming_product_job(spark, a, b, req.select("job_id", "n"), os.path.join(work, "job"))
+    ma, mb = seeded_pair(a_n, seed)
+    want = [(i, " ".join(map(str, row))) for i, row in enumerate(matmul(ma, mb))]
+    assert sorted((r["row_idx"], r["line"]) for r in out.collect()) == want
+    blocks = spark.read.text(os.path.join(work, "job", "out", "blocks")).collect()
+    assert [r["value"] for r in blocks] == [line for _, line in want] + [""]
