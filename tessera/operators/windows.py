@@ -12,17 +12,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import dense_block
-from tessera.operators.ordinal import add_quantile_bucket, with_ordinal
+from tessera.operators.ordinal import add_quantile_bucket, with_bucket, with_ordinal
 
 
-def window_positions(rows: DataFrame, n: Column, keys: list[str], order: str) -> DataFrame:
+def window_positions(
+    rows: DataFrame, n: Column, keys: list[str], order: str, boundaries: list[float] | None = None
+) -> DataFrame:
     """Rows with ``_ord`` (rank within key by `order`), ``window_id`` and ``complete``.
 
     `n` is the window size, constant within a key.  A row is in a complete
     window when its rank is below n times the number of whole windows.
+    `boundaries` are quantile cut points of `order`; pass cut points taken from
+    the raw order column to avoid extra passes over `rows`.
     """
     r = rows.withColumn("_n_win", n.cast("bigint"))
-    r = add_quantile_bucket(r, order, "_bucket")
+    if boundaries is None:
+        r = add_quantile_bucket(r, order, "_bucket")
+    else:
+        r = with_bucket(r, order, "_bucket", boundaries)
     r = with_ordinal(r, keys, [order], ["_bucket"], ordinal="_ord", total="_total")
     whole = F.floor(F.col("_total") / F.col("_n_win")) * F.col("_n_win")
     return (
@@ -32,15 +39,19 @@ def window_positions(rows: DataFrame, n: Column, keys: list[str], order: str) ->
     )
 
 
-def count_windows(rows: DataFrame, n: Column, keys: list[str], order: str) -> DataFrame:
+def count_windows(
+    rows: DataFrame, n: Column, keys: list[str], order: str, boundaries: list[float] | None = None
+) -> DataFrame:
     """Rows of complete windows with their ``window_id`` (0, 1, … per key)."""
-    pos = window_positions(rows, n, keys, order)
+    pos = window_positions(rows, n, keys, order, boundaries)
     return pos.where("complete").drop("complete", "_ord", "_total", "_n_win")
 
 
-def open_window_rows(rows: DataFrame, n: Column, keys: list[str], order: str) -> DataFrame:
+def open_window_rows(
+    rows: DataFrame, n: Column, keys: list[str], order: str, boundaries: list[float] | None = None
+) -> DataFrame:
     """Rows after a key's last complete window: fewer than n per key."""
-    pos = window_positions(rows, n, keys, order)
+    pos = window_positions(rows, n, keys, order, boundaries)
     return pos.where(~F.col("complete")).drop("complete", "_ord", "_total", "_n_win", "window_id")
 
 

@@ -23,7 +23,7 @@ from tessera.operators.windows import (
     render_windows,
     window_gaps,
 )
-from tessera.operators.ordinal import add_quantile_bucket, with_ordinal
+from tessera.operators.ordinal import add_quantile_bucket, quantile_boundaries, with_ordinal
 from tessera.session import read_table
 from tessera.sources.matrices import product_requests, valid_right_matrices
 
@@ -65,9 +65,14 @@ def kept_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return counting_rows(read_table(spark, data_dir, "row_arrivals"), jobs), operands
 
 
+def arrival_boundaries(spark: SparkSession, data_dir: str) -> list[float]:
+    """Quantile cut points of seq over all arrivals, read from the seq column alone."""
+    return quantile_boundaries(read_table(spark, data_dir, "row_arrivals").select("seq"), "seq")
+
+
 def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, _ = kept_rows(spark, data_dir)
-    return count_windows(rows, F.col("n"), ["job_id"], "seq")
+    return count_windows(rows, F.col("n"), ["job_id"], "seq", arrival_boundaries(spark, data_dir))
 
 
 def count_windows_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +93,8 @@ def render_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_window_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept rows after each request's last complete window: (job_id, seq, row_idx)."""
     rows, _ = kept_rows(spark, data_dir)
-    return open_window_rows(rows, F.col("n"), ["job_id"], "seq").select("job_id", "seq", "row_idx")
+    bounds = arrival_boundaries(spark, data_dir)
+    return open_window_rows(rows, F.col("n"), ["job_id"], "seq", bounds).select("job_id", "seq", "row_idx")
 
 
 def window_gaps_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +118,7 @@ def windowed_products(windowed: DataFrame, operands: DataFrame) -> DataFrame:
 def stream_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the stream product job: (job_id, window_id, row_idx, line)."""
     rows, operands = kept_rows(spark, data_dir)
-    windowed = count_windows(rows, F.col("n"), ["job_id"], "seq")
+    windowed = count_windows(rows, F.col("n"), ["job_id"], "seq", arrival_boundaries(spark, data_dir))
     return windowed_products(windowed, operands)
 
 
@@ -138,7 +144,7 @@ def stream_window_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs, _ = stream_requests(spark, data_dir)
     arrivals = read_table(spark, data_dir, "row_arrivals")
     rows = counting_rows(arrivals, jobs, extra=["sent_at", "arrived_at"])
-    win = count_windows(rows, F.col("n"), ["job_id"], "seq")
+    win = count_windows(rows, F.col("n"), ["job_id"], "seq", arrival_boundaries(spark, data_dir))
     per = win.groupBy("job_id", "window_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("sent_at").alias("first_sent_at"),
