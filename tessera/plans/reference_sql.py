@@ -398,3 +398,13 @@ SELECT job_id, window_id, count(*) AS rows, min(sent_at) AS first_sent_at, max(a
        floor((epoch_us(max(arrived_at)) - epoch_us(min(sent_at))) / 1000)::BIGINT AS latency_ms
 FROM win GROUP BY job_id, window_id
 """
+
+LATE_ROWS = _STREAM_ROWS + """,
+prior AS (SELECT job_id, seq, row_idx, sent_at, arrived_at,
+                 max(sent_at) OVER (PARTITION BY job_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                   AS newer_sent_at
+          FROM kept WHERE sent_at IS NOT NULL)
+SELECT job_id, seq, row_idx, sent_at, arrived_at, newer_sent_at,
+       floor((epoch_us(newer_sent_at) - epoch_us(sent_at)) / 1000)::BIGINT AS lateness_ms
+FROM prior WHERE sent_at < newer_sent_at
+"""

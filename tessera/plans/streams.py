@@ -11,7 +11,7 @@ arrivals are read as a stream in order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import dense_line
@@ -23,7 +23,7 @@ from tessera.operators.windows import (
     render_windows,
     window_gaps,
 )
-from tessera.operators.ordinal import add_quantile_bucket, quantile_boundaries, with_ordinal
+from tessera.operators.ordinal import add_quantile_bucket, quantile_boundaries, with_bucket, with_ordinal
 from tessera.session import read_table
 from tessera.sources.matrices import product_requests, valid_right_matrices
 
@@ -154,3 +154,29 @@ def stream_window_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.select(
         "job_id", "window_id", "rows", "first_sent_at", "completed_at", F.floor(latency).cast("bigint").alias("latency_ms")
     )
+
+
+def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of stream requests sent before a row that arrived ahead of them.
+
+    A counting row with a producer time is late when an earlier arrival (smaller
+    seq) of the same request was sent after it: it belongs to an older matrix
+    but arrived after newer ones had started.  The newest earlier producer time
+    is a running maximum by seq, computed per quantile range of seq and carried
+    across ranges by a prefix over one row per range, so no request is gathered
+    into one task.  Returns (job_id, seq, row_idx, sent_at, arrived_at,
+    newer_sent_at, lateness_ms).
+    """
+    jobs, _ = stream_requests(spark, data_dir)
+    arrivals = read_table(spark, data_dir, "row_arrivals")
+    rows = counting_rows(arrivals, jobs, extra=["sent_at", "arrived_at"]).where(F.col("sent_at").isNotNull())
+    r = with_bucket(rows, "seq", "_bucket", arrival_boundaries(spark, data_dir))
+    per = r.groupBy("job_id", "_bucket").agg(F.max("sent_at").alias("_bmax"))
+    before = Window.partitionBy("job_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per.select("job_id", "_bucket", F.max("_bmax").over(before).alias("_before"))
+    within = Window.partitionBy("job_id", "_bucket").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    r = r.withColumn("_in", F.max("sent_at").over(within)).join(prefix.hint("shuffle_hash"), ["job_id", "_bucket"])
+    newest = F.greatest(F.col("_before"), F.col("_in"))
+    late = r.withColumn("newer_sent_at", newest).where(F.col("sent_at") < F.col("newer_sent_at"))
+    lateness = F.floor((F.unix_micros("newer_sent_at") - F.unix_micros("sent_at")) / 1000).cast("bigint")
+    return late.select("job_id", "seq", "row_idx", "sent_at", "arrived_at", "newer_sent_at", lateness.alias("lateness_ms"))

@@ -44,6 +44,7 @@ QUERIES = {
     "running_count": words.running_count,
     "word_count_by_file": words.word_count_by_file,
     "stream_window_latency": streams.stream_window_latency,
+    "late_rows": streams.late_rows,
 }
 
 
