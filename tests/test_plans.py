@@ -29,3 +29,21 @@ def test_parquet_scans_are_pruned(spark, data_root):
     df = words.word_totals(spark, os.path.join(data_root, "sf0.001"))
     plan = plan_of(df)
     assert "ReadSchema: struct<line:string>" in plan
+
+
+def test_ranked_rows_are_never_broadcast(spark, data_root):
+    df = words.running_count(spark, os.path.join(data_root, "sf0.001"))
+    lines = plan_of(df).splitlines()
+    assert any("ShuffledHashJoin" in line for line in lines)
+    assert any("row_number" in line for line in lines)
+
+    def indent(line):
+        return len(line) - len(line.lstrip(" :|+-"))
+
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            depth = indent(line)
+            for below in lines[i + 1 :]:
+                if indent(below) <= depth:
+                    break
+                assert "row_number" not in below
