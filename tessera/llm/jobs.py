@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import warc
+from tessera.llm import bpe, html_text, order_minhash, quality, warc
 from tessera.llm.exact_copies import exact_copies
 from tessera.llm.mixing import mix
+from tessera.llm.repeats import without_repeats
 from tessera.llm.sharding import place
 from tessera.llm.simhash import near_duplicates
 from tessera.session import new_work_dir, read_table
@@ -15,6 +18,11 @@ from tessera.session import new_work_dir, read_table
 SHARDS = [f"shard-{n:03}" for n in range(256)]
 
 
+def default_ranks() -> str:
+    """The rank file for many languages in the folder that TOKENIZER_DIR names."""
+    return f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/byte_bpe_multi_50k.tiktoken"
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document, for writing a corpus in even parts that stay put when shards change."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "source", "n_chars")
@@ -59,3 +67,64 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select(
         F.col("key").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def encode_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    ranks = bpe.read_ranks(spark, ranks_path or default_ranks())
+    docs = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    return docs.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, with those marked on which the model can be judged."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    # Without an id a document can't be labelled, so the model hasn't seen it.
+    model = quality.learn(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), quality.scores(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = html_text.extract(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _half_replaced(text: Column, following: Column) -> Column:
+    """`text` with its last half replaced by as many of the first characters of `following`."""
+    half = F.floor(F.length(text) / 2).cast("int")
+    return F.concat(F.substr(text, F.lit(1), F.length(text) - half), F.substr(following, F.lit(1), half))
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edit of it, to see how far likeness follows edits."""
+    compared = order_minhash.compare_with_next(read_table(spark, data_dir, "documents"), _half_replaced)
+    return compared.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        order_minhash.as_text(F.col("print")).alias("fingerprint"),
+        order_minhash.as_text(F.col("edited_print")).alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the long passages that earlier text already has."""
+    left = without_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return left.select(
+        F.col("key").alias("doc_id"),
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
