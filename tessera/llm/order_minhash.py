@@ -83,7 +83,8 @@ def compare_with_next(docs: DataFrame, edit) -> DataFrame:
     """
     rows = docs.select("doc_id", text_or_empty("text").alias("text"))
     cuts = quantile_boundaries(docs.select("doc_id").where("doc_id is not null"), "doc_id", RANGE_ROWS, MOST_RANGES)
-    rows = with_bucket(rows, "doc_id", "range", cuts).withColumn("place", F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text")))
+    last = F.coalesce("range", F.lit(len(cuts) + 1))
+    rows = with_bucket(rows, "doc_id", "range", cuts).withColumn("range", last).withColumn("place", F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text")))
     firsts = rows.groupBy("range").agg(F.min("place").alias("first"))
     all_ranges = Window.orderBy("range")
     before = F.coalesce(F.lag("range").over(all_ranges), F.max("range").over(Window.partitionBy()))
