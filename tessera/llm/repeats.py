@@ -23,7 +23,7 @@ from tessera.llm.tables import stored, text_or_empty
 
 LENGTH, GRAM = 100, 32
 #: Bits of the filter that tells q-grams which occur once.  When it fills up, more windows are looked at, none fewer.
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 24
 #: Windows of one text that are hashed together, and bytes that are sorted together.
 _BLOCK, _SORTED = 1 << 20, 1 << 22
 _rng = np.random.default_rng(5)
