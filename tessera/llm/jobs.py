@@ -105,11 +105,14 @@ def _half_replaced(text: Column, following: Column) -> Column:
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edit of it, to see how far likeness follows edits."""
-    compared = order_minhash.compare_with_next(read_table(spark, data_dir, "documents"), _half_replaced)
+    def about(text: Column, edited: Column) -> list[Column]:
+        return [F.length(text).cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256")]
+
+    compared = order_minhash.compare_with_next(read_table(spark, data_dir, "documents"), _half_replaced, about)
     return compared.select(
         "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
+        "n_chars",
+        "edited_sha256",
         order_minhash.as_text(F.col("print")).alias("fingerprint"),
         order_minhash.as_text(F.col("edited_print")).alias("edited_fingerprint"),
         "near_edited",

@@ -22,7 +22,7 @@ TUPLES, LENGTH = 32, 2
 #: Characters of a word at most; what is longer, as in scripts without spaces, counts as several.
 TOKEN = r"[^\x20\x09-\x0D]{1,16}"
 #: Documents that are ordered together, and the most such ranges; their first documents are broadcast.
-RANGE_ROWS, MOST_RANGES = 2_000, 10_000
+RANGE_ROWS, MOST_RANGES = 1_000, 10_000
 #: The low bits of a k-mer's number hold its place: no string that Spark can hold has more words.
 _PLACE = (1 << 30) - 1
 
@@ -68,15 +68,15 @@ def as_text(print_: Column) -> Column:
     return F.array_join(F.transform(print_, lambda n: F.lpad(F.hex(n.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
 
 
-def compare_with_next(docs: DataFrame, edit) -> DataFrame:
+def compare_with_next(docs: DataFrame, edit, about) -> DataFrame:
     """Fingerprints of each document, of an edited text, and their likeness: see below.
 
     `docs` has doc_id and text.  `edit(text, next)` gives the edited text from
     a document's text and that of the next one by ascending doc_id; the last
     document is followed by the first.  Nulls come last, and rows that share an
-    id are ordered by a hash of their text.  Returns doc_id, text, edited,
-    print, edited_print, near_edited and near_next, the likeness to the edited
-    and to the next text.
+    id are ordered by a hash of their text.  Returns doc_id, the columns that
+    `about(text, edited)` lists, print, edited_print, near_edited and near_next,
+    the likeness to the edited and to the next text.
 
     Documents are dealt over ranges of ids, which are worked on separately; the
     first of each range is also a guest at the end of the one before.
@@ -92,6 +92,8 @@ def compare_with_next(docs: DataFrame, edit) -> DataFrame:
     own = F.struct("range", F.lit(False).alias("guest"))
     stays = F.when(F.col("place") == F.col("first"), F.array(own, F.struct(F.col("before").alias("range"), F.lit(True).alias("guest")))).otherwise(F.array(own))
     dealt = rows.join(F.broadcast(firsts), "range").select("doc_id", "text", "place", F.explode(stays).alias("at")).select("at.*", "doc_id", "text", "place")
+    # One range a task at most, so that the k-mers of a task fit in memory.
+    dealt = dealt.repartition(len(cuts) + 2, "range")
 
     in_order = Window.partitionBy("range").orderBy("guest", "place")
     paired = dealt.select("range", "guest", "doc_id", "text", F.row_number().over(in_order).alias("row"), F.lead("text").over(in_order).alias("next"))
@@ -99,9 +101,11 @@ def compare_with_next(docs: DataFrame, edit) -> DataFrame:
     prints = fingerprints(paired.select("range", "row", F.explode(texts).alias("t")).select("range", "row", "t.*"), ["range", "row", "version"])
     versions = [F.max(F.when(F.col("version") == v, F.struct("print"))).alias(f"v{v}") for v in (0, 1)]
     prints = prints.groupBy("range", "row").agg(*versions).select("range", "row", F.col("v0.print").alias("print"), F.col("v1.print").alias("edited_print"))
-    joined = paired.select("range", "row", "guest", "doc_id", "text", edit(F.col("text"), F.col("next")).alias("edited")).join(prints.hint("shuffle_hash"), ["range", "row"])
+    told = about(F.col("text"), edit(F.col("text"), F.col("next")))
+    names = paired.select(*told).columns
+    joined = paired.select("range", "row", "guest", "doc_id", *told).join(prints.hint("shuffle_hash"), ["range", "row"])
     compared = joined.withColumn("next_print", F.lead("print").over(Window.partitionBy("range").orderBy("row"))).where(~F.col("guest"))
     return compared.select(
-        "doc_id", "text", "edited", "print", "edited_print",
+        "doc_id", *names, "print", "edited_print",
         likeness("print", "edited_print").alias("near_edited"), likeness("print", "next_print").alias("near_next"),
     )

@@ -23,7 +23,7 @@ def test_next_documents_over_several_ranges(spark, monkeypatch):
     texts = [" ".join(rng.choices(["a", "b", "é", "longer", "\n"], k=rng.randrange(12))) for _ in range(60)] + ["", "x", "no" * 5_000]
     rows = [(n * n - 50, t) for n, t in enumerate(texts)] + [(None, None)]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, range int").repartition(4)
-    got = omh.compare_with_next(docs, _half_replaced).collect()
+    got = omh.compare_with_next(docs, _half_replaced, lambda text, edited: [edited.alias("edited")]).collect()
     assert len(got) == len(rows)
     by_id = {r.doc_id: r for r in got}
     for (key, text), (_, following) in zip(rows, rows[1:] + rows[:1]):
@@ -31,4 +31,4 @@ def test_next_documents_over_several_ranges(spark, monkeypatch):
         assert by_id[key].edited == text[: len(text) - half] + (following or "")[:half]
         agree = sum(a == b for a, b in zip(by_id[key].print, by_id[rows[(rows.index((key, text or None if key is None else text)) + 1) % len(rows)][0]].print))
         assert by_id[key].near_next == agree / omh.TUPLES
-    assert omh.compare_with_next(docs.limit(0), _half_replaced).count() == 0
+    assert omh.compare_with_next(docs.limit(0), _half_replaced, lambda text, edited: [edited.alias("edited")]).count() == 0
