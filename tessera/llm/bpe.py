@@ -24,9 +24,9 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, Stru
 #: How texts are split into words before any merge.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words that are encoded once for all documents.  Their table is broadcast, so it has this bound.
-FREQUENT_WORDS = 400_000
-#: Slots of the rank map: a prime some ten times its usual number of pairs.
-_SLOTS = 999_983
+FREQUENT_WORDS = 100_000
+#: Slots of the rank map: a prime some five times its usual number of pairs.
+_SLOTS = 499_979
 #: Sets pairs with adjacent ids apart.
 _SPREAD = 482_711
 #: Stands for the rank of two pieces whose join is not in the vocabulary.
@@ -68,9 +68,12 @@ def encoded_words(words: str, ranks: dict[bytes, int]) -> Column:
     literal, tries = rank_map(ranks)
 
     def joined(left: str, right: str) -> str:
-        near = ", ".join(f"get(ranks.entries, cast(pair % {_SLOTS} * {_SPREAD} % {_SLOTS} as int) + {n})" for n in range(tries))
+        near = ", ".join(f"get(ranks.entries, slot + {n})" for n in range(tries))
         found = f"get(filter(array({near}), entry -> shiftright(entry, 20) = pair), 0)"
-        return f"transform(array(shiftleft(cast({left} as bigint), 20) | {right}), pair -> coalesce(cast({found} & 1048575 as int), {_NONE}))[0]"
+        # Most pairs have no join, and most of these lead to a free slot.
+        known = f"if(ranks.entries[slot] < 0, {_NONE}, coalesce(cast({found} & 1048575 as int), {_NONE}))"
+        slotted = f"transform(array(cast(pair % {_SLOTS} * {_SPREAD} % {_SLOTS} as int)), slot -> {known})[0]"
+        return f"transform(array(shiftleft(cast({left} as bigint), 20) | {right}), pair -> {slotted})[0]"
 
     # ids: the pieces so far; joins: for each piece but the last, the rank of its join with the next one.
     single = "transform(regexp_extract_all(hex(word), '..', 0), b -> ranks.bytes[cast(conv(b, 16, 10) as int)])"
