@@ -107,9 +107,16 @@ def usable_left_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return split_usable(read_table(spark, data_dir, "left_rows"))
 
 
-def matrix_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable left_rows rows in canonical form (matrix_id, row_idx, vals)."""
-    return usable_left_rows(spark, data_dir)[0]
+def _kept_and_quarantined(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """The usable left rows; all others are written to the table `<target>/quarantine`."""
+    usable, bad = usable_left_rows(spark, data_dir)
+    bad.write.mode("overwrite").parquet(f"{target}/quarantine")
+    return usable
+
+
+def matrix_from_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Usable left_rows rows in canonical form (matrix_id, row_idx, vals); others go to `<out>/quarantine`."""
+    return _kept_and_quarantined(spark, data_dir, out or new_work_dir(spark, "matrices"))
 
 
 def matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +129,13 @@ def matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_indexed_query(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write usable left rows as indexed text, one folder per matrix; return the lines read back."""
-    target = out or f"{new_work_dir(spark, 'indexed')}/matrices"
-    write_indexed_text(usable_left_rows(spark, data_dir)[0], target, "matrix_id")
-    back = spark.read.text(target)
+    root = out or new_work_dir(spark, "indexed")
+    target = f"{root}/matrices"
+    write_indexed_text(_kept_and_quarantined(spark, data_dir, root), target, "matrix_id")
+    back = spark.read.text(target, lineSep="\n")
+    if "matrix_id" not in back.columns:
+        # Without a usable row there is no folder to take the column from.
+        back = back.withColumn("matrix_id", F.lit(None))
     return back.select(F.col("matrix_id").cast("bigint"), F.col("value").alias("line"))
 
 
@@ -135,8 +146,9 @@ def write_dense_query(spark: SparkSession, data_dir: str, out: str | None = None
     its matrix's lines (part files in name order), and row_idx the index of
     the row written there.
     """
-    target = out or f"{new_work_dir(spark, 'dense')}/matrices"
-    rows = usable_left_rows(spark, data_dir)[0].withColumn("_line", dense_line(F.col("vals")))
+    root = out or new_work_dir(spark, "dense")
+    target = f"{root}/matrices"
+    rows = _kept_and_quarantined(spark, data_dir, root).withColumn("_line", dense_line(F.col("vals")))
     write_dense(rows, target, "matrix_id", single_file=single_file, tiebreak="_line")
     back = read_lines(spark, target).withColumn(
         "matrix_id", F.regexp_extract("file", r"matrix_id=(-?[0-9]+)", 1).cast("bigint")
@@ -155,11 +167,9 @@ def write_dense_query(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def _left_for_jobs(spark: SparkSession, data_dir: str, jobs: DataFrame) -> DataFrame:
+    """All rows of the left matrices that `jobs` name, usable or not."""
     left = read_table(spark, data_dir, "left_rows").select("matrix_id", "row_idx", "vals")
-    # Requests are few next to matrix rows.
-    return left.join(F.broadcast(jobs.select("job_id", F.col("left_id").alias("matrix_id"), "right_id")), "matrix_id").where(
-        F.col("row_idx").isNotNull()
-    )
+    return left.join(jobs.select("job_id", F.col("left_id").alias("matrix_id"), "right_id"), "matrix_id")
 
 
 def product_for_jobs(a: DataFrame, operands: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -185,7 +195,7 @@ def table_jobs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 def multiply_broadcast_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable left row of each table request times its right matrix: (job_id, row_idx, vals)."""
     jobs, operands = table_jobs(spark, data_dir)
-    return product_for_jobs(_left_for_jobs(spark, data_dir, jobs), operands, jobs)
+    return product_for_jobs(_left_for_jobs(spark, data_dir, jobs).where("row_idx is not null"), operands, jobs)
 
 
 def table_product_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -199,10 +209,10 @@ def table_product_job(spark: SparkSession, data_dir: str, out: str | None = None
     a = _left_for_jobs(spark, data_dir, jobs)
     k = operands.select("right_id", "k").distinct()
     bad = a.join(k, "right_id").where(
-        F.col("vals").isNull() | (F.size("vals") != F.col("k")) | F.exists("vals", lambda x: x.isNull())
+        F.col("row_idx").isNull() | F.col("vals").isNull() | (F.size("vals") != F.col("k")) | F.exists("vals", lambda x: x.isNull())
     )
     bad.select("job_id", "matrix_id", "row_idx", "vals").write.mode("overwrite").parquet(f"{target}/quarantine")
-    prod = product_for_jobs(a, operands, jobs).withColumn("line", dense_line(F.col("vals")))
+    prod = product_for_jobs(a.where("row_idx is not null"), operands, jobs).withColumn("line", dense_line(F.col("vals")))
     write_dense(prod, f"{target}/products", "job_id", tiebreak="line")
     return prod.select("job_id", "row_idx", "line")
 
@@ -403,7 +413,7 @@ def table_product_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns (job_id, rows, cell_sum, hash_lo, hash_hi).
     """
     jobs, operands = table_jobs(spark, data_dir)
-    prod = product_for_jobs(_left_for_jobs(spark, data_dir, jobs), operands, jobs)
+    prod = product_for_jobs(_left_for_jobs(spark, data_dir, jobs).where("row_idx is not null"), operands, jobs)
     h = F.xxhash64(F.col("row_idx"), dense_line(F.col("vals")))
     row_sum = F.aggregate("vals", F.lit(0).cast("bigint"), lambda acc, v: acc + v.cast("bigint"))
     return prod.groupBy("job_id").agg(

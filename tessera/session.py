@@ -43,11 +43,9 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 def broadcast_limit_bytes(spark: SparkSession) -> int:
     """The largest side we will broadcast: the session's auto-broadcast threshold, capped."""
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        value = int(str(raw).lower().rstrip("b"))
-    except ValueError:
-        value = DEFAULT_BROADCAST_LIMIT
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip()
+    # Spark's own parser, so that "1MB" and "10m" mean here what they mean there.
+    value = 0 if raw.startswith("-") else spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(raw)
     if value <= 0:
         return 0
     return min(value * 4, DEFAULT_BROADCAST_LIMIT)

@@ -31,7 +31,7 @@ def with_line_positions(lines: DataFrame) -> DataFrame:
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw batch scan: (file, block_start, _row, value)."""
-    df = spark.read.text(path)
+    df = spark.read.text(path, lineSep="\n")
     return df.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block_start"),
@@ -47,7 +47,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of lines: (file, block_start, value); positions are added per micro-batch."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.load(path)

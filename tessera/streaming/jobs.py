@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tessera.streaming import counts, products
 from tessera.streaming.runner import foreach_batch, run, with_trigger, write_batch_parquet
-from tessera.streaming.upsert import MergeOnReadTable
+from tessera.streaming.upsert import MergeOnReadTable, complete_versions
 from tessera.sources.text import positions_in_batch, stream_lines
 
 ARRIVAL_SCHEMA = T.StructType(
@@ -40,10 +40,9 @@ MATRIX_LINE_SCHEMA = T.StructType(
 
 def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All per-batch Parquet outputs under `root`; an empty DataFrame of DDL `schema` when there are none."""
-    try:
-        return spark.read.option("basePath", root).parquet(f"{root}/batch=*").drop("batch")
-    except Exception:
+    if not complete_versions(spark, root):
         return spark.createDataFrame([], schema)
+    return spark.read.option("basePath", root).parquet(f"{root}/batch=*").drop("batch")
 
 
 def arrival_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -107,7 +106,7 @@ def write_text_stream(
         .outputMode("append")
     )
     run(with_trigger(writer, trigger).start())
-    return spark.read.text(out)
+    return spark.read.text(out, lineSep="\n")
 
 
 def running_count_stream(
@@ -148,7 +147,7 @@ def word_totals_upsert_stream(
     run(counts.word_totals_upsert(lines, table, f"{work_dir}/checkpoint", trigger))
     try:
         return table.read()
-    except Exception:
+    except FileNotFoundError:
         return spark.createDataFrame([], "word string, cnt bigint")
 
 
@@ -172,7 +171,7 @@ def current_rows_upsert(
     run(foreach_batch(rows, handle, f"{work_dir}/checkpoint", trigger))
     try:
         return table.read().select("stream_id", "row_idx", "seq", "vals", "arrived_at")
-    except Exception:
+    except FileNotFoundError:
         return spark.createDataFrame(
             [], "stream_id bigint, row_idx bigint, seq bigint, vals array<int>, arrived_at timestamp"
         )

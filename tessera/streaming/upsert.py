@@ -76,14 +76,14 @@ class MergeOnReadTable:
         """Newest usable snapshot plus the change sets after it up to `batch_id`, reduced."""
         snaps = [
             v
-            for v in _complete_versions(self.spark, self.snapshots_path)
+            for v in complete_versions(self.spark, self.snapshots_path)
             if (batch_id is None or v <= batch_id) and (snapshot_before is None or v < snapshot_before)
         ]
         base = snaps[-1] if snaps else -1
         parts = []
         if snaps:
             parts.append(self.spark.read.parquet(batch_path(self.snapshots_path, base)))
-        for v in _complete_versions(self.spark, self.changes_path):
+        for v in complete_versions(self.spark, self.changes_path):
             if v > base and (batch_id is None or v <= batch_id):
                 parts.append(self.spark.read.parquet(batch_path(self.changes_path, v)))
         if not parts:
@@ -111,7 +111,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def _versions(self) -> list[int]:
-        return _complete_versions(self.spark, self.path)
+        return complete_versions(self.spark, self.path)
 
     def latest_before(self, batch_id: int) -> DataFrame | None:
         earlier = [v for v in self._versions() if v < batch_id]
@@ -127,7 +127,7 @@ class VersionedTable:
         return self.spark.read.parquet(batch_path(self.path, versions[-1])) if versions else None
 
 
-def _complete_versions(spark: SparkSession, path: str) -> list[int]:
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
     """Batch ids of the complete batch=<id> folders under `path` (written with a _SUCCESS marker)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
