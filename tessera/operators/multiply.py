@@ -25,6 +25,8 @@ Two physical strategies:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -378,12 +380,22 @@ def multiply(
     `limit_bytes` (default: the session's broadcast threshold), else the tiled
     product.  Returns (key, carry..., row_idx, vals) for every usable row of `a`.
     """
-    carry = list(carry or [])
-    limit = broadcast_limit_bytes(a.sparkSession) if limit_bytes is None else limit_bytes
-    cols = [key, *carry, "row_idx", "vals"]
+    return multiplier(b_rows, key, tile, limit_bytes)(a, list(carry or []))
+
+
+def multiplier(
+    b_rows: DataFrame, key: str, tile: int = DEFAULT_TILE, limit_bytes: int | None = None
+) -> Callable[[DataFrame, list[str]], DataFrame]:
+    """`multiply` with fixed right operands, as a function of (a, carry).
+
+    The operands are measured once, and gathered once if they fit, however
+    often the function is called, for example in every micro-batch.
+    """
+    limit = broadcast_limit_bytes(b_rows.sparkSession) if limit_bytes is None else limit_bytes
     if operand_bytes(b_rows) <= limit:
-        return multiply_broadcast(a.select(*cols), b_rows, key)
-    return multiply_tiled(a.select(*cols), b_rows, key, tile, carry)
+        prepared = PreparedOperands(b_rows, key)
+        return lambda a, carry: prepared.multiply(a.select(key, *carry, "row_idx", "vals"))
+    return lambda a, carry: multiply_tiled(a.select(key, *carry, "row_idx", "vals"), b_rows, key, tile, carry)
 
 
 def _power_group(pdf):

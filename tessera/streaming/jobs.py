@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.streaming import counts, products
-from tessera.streaming.runner import foreach_batch, run, with_trigger, write_batch_parquet
+from tessera.streaming.runner import foreach_batch, is_written, run, with_trigger, write_batch_parquet
 from tessera.streaming.upsert import MergeOnReadTable, complete_versions
 from tessera.sources.text import positions_in_batch, stream_lines
 
@@ -190,7 +190,7 @@ def multiply_stream(
     rows = arrival_stream(spark, source_dir, max_files_per_trigger)
     out = f"{work_dir}/products"
     run(products.multiply_stream_job(rows, jobs, operands, out, f"{work_dir}/checkpoint", trigger))
-    return spark.read.parquet(out)
+    return _read_batches(spark, out, "job_id bigint, seq bigint, row_idx bigint, vals array<int>")
 
 
 def assemble_stream(
@@ -273,7 +273,10 @@ def streaming_product_job(
     from tessera.sinks.text import write_indexed
 
     staged = f"{work_dir}/staged"
-    write_indexed(a_rows, staged, "job_id")
+    if not is_written(spark, staged):
+        # Staged anew, A would look like new input to a job that starts again.
+        write_indexed(a_rows, staged, "job_id")
     out = f"{work_dir}/out"
     run(products.streaming_product_job_stream(spark, staged, jobs, b_rows, out, f"{work_dir}/checkpoint", trigger))
-    return _read_batches(spark, f"{out}/lines", "job_id bigint, row_idx bigint, line string")
+    lines = _read_batches(spark, f"{out}/lines", "job_id bigint, window_id bigint, row_idx bigint, line string")
+    return lines.select("job_id", "row_idx", "line")

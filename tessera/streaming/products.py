@@ -1,17 +1,20 @@
 """Streaming product jobs.
 
-* `multiply_stream`: every arriving row times its request's right matrix, no
-  state (a stream-static broadcast join and an Arrow map).
-* `stream_product_job`: rows that count are multiplied, gathered per request
-  by a tumbling count window of n rows (state carried across micro-batches),
-  and written as text blocks of n lines plus a blank line; rows that do not
-  count go to a quarantine sink.
+* `multiply_stream_job`: every arriving row times its request's right matrix,
+  without state.
+* `stream_product_job`: rows that count are gathered per request by a tumbling
+  count window of n rows (state carried across micro-batches), multiplied, and
+  written as text blocks of n lines plus a blank line; rows that do not count
+  go to a quarantine sink.
 * `file_product_job`: indexed text lines of left matrices are parsed with the
   width of their request's right matrix, good lines multiplied and written as
   indexed product lines by parallel writers; bad lines are quarantined with
   their reason, or fail the query in strict mode.
 * `streaming_product_job`: seeded A is staged as indexed text, read back as a
-  file stream, multiplied by B and gathered into one block per request.
+  file stream, gathered per request, multiplied by B and written as one block.
+
+Right matrices of any size will do: small ones are shipped to every task, and
+larger ones are multiplied in tiles within each micro-batch.
 
 Outputs are written per micro-batch under a folder named by the batch id
 (replaced on replay) or through Spark's transactional file sink, and every
@@ -20,56 +23,82 @@ query keeps a checkpoint, so a restart neither loses nor repeats output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.parse import parsed_columns
 from tessera.sources.indexed import parse_indexed
-from tessera.functions.text import dense_block, dense_line, indexed_line
-from tessera.operators.multiply import PreparedOperands, multiply_broadcast, operand_bytes, usable_row
-from tessera.session import broadcast_limit_bytes
+from tessera.functions.text import dense_line, indexed_line
+from tessera.operators.multiply import multiplier, usable_row
 from tessera.streaming.runner import foreach_batch, with_trigger, write_batch_parquet, write_batch_text
 from tessera.streaming.windows import assemble_stream
 
 
-def _require_broadcastable(operands: DataFrame) -> None:
-    size = operand_bytes(operands)
-    limit = broadcast_limit_bytes(operands.sparkSession)
-    if size > limit:
-        raise ValueError(
-            f"right operands take {size} bytes, above the broadcast limit of {limit}; "
-            "streaming products need right matrices that can be shipped to every task"
-        )
+def _requested(operands: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The right operands that some request names."""
+    return operands.join(jobs.select("right_id").distinct(), "right_id", "left_semi")
 
 
-def multiply_stream(rows: DataFrame, jobs: DataFrame, operands: DataFrame) -> DataFrame:
-    """Streaming (job_id, seq, row_idx, vals): each usable arrival times its request's right matrix.
+def multiply_stream_job(
+    rows: DataFrame, jobs: DataFrame, operands: DataFrame, out: str, checkpoint: str, trigger: str | None = None
+) -> StreamingQuery:
+    """Write (job_id, seq, row_idx, vals) to `out`: each usable arrival times its request's right matrix.
 
-    `rows` is (stream_id, seq, row_idx, vals); `jobs` is (job_id, left_id,
-    right_id, k); `operands` are valid right matrices (right_id, row_idx, vals, k, c).
-    The row index is carried, not checked.
+    `rows` is a stream of (stream_id, seq, row_idx, vals); `jobs` is (job_id,
+    left_id, right_id, k); `operands` are valid right matrices (right_id,
+    row_idx, vals, k, c).  The row index is carried, not checked.
     """
-    _require_broadcastable(operands)
+    times = multiplier(_requested(operands, jobs), "right_id")
     joined = rows.select(F.col("stream_id").alias("left_id"), "seq", "row_idx", "vals").join(
-        F.broadcast(jobs.select("job_id", "left_id", "right_id", "k")), "left_id"
+        jobs.select("job_id", "left_id", "right_id", "k"), "left_id"
     )
     usable = joined.where(F.col("row_idx").isNotNull() & usable_row(F.col("vals"), F.col("k")))
-    prods = multiply_broadcast(usable.select("job_id", "right_id", "seq", "row_idx", "vals"), operands, "right_id")
-    return prods.select("job_id", "seq", "row_idx", "vals")
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch_parquet(times(batch, ["job_id", "seq"]).select("job_id", "seq", "row_idx", "vals"), out, batch_id)
 
-def multiply_stream_job(
-    rows: DataFrame, jobs: DataFrame, operands: DataFrame, out: str, checkpoint: str, trigger: str | None = None
-) -> StreamingQuery:
-    """Append products to a Parquet file sink as rows arrive."""
-    writer = (
-        multiply_stream(rows, jobs, operands).writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return with_trigger(writer, trigger).start()
+    return foreach_batch(usable, handle, checkpoint, trigger)
+
+
+def window_products(windows: DataFrame, jobs: DataFrame, times: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+    """(job_id, window_id, row_idx, vals): the rows of assembled left matrices times their right matrix.
+
+    `windows` is (job_id, window_id, matrix), `jobs` has job_id, right_id and c.
+    An index that no row of a window had gives a row of c nulls.
+    """
+    rows = windows.select("job_id", "window_id", F.posexplode("matrix").alias("at", "vals"))
+    rows = rows.select("job_id", "window_id", F.col("at").cast("bigint").alias("row_idx"), "vals")
+    rows = rows.join(jobs.select("job_id", "right_id", "c"), "job_id")
+    absent = F.exists("vals", lambda v: v.isNull())
+    columns = ["job_id", "window_id", "row_idx", "vals"]
+    nulls = F.array_repeat(F.lit(None).cast("int"), F.col("c").cast("int"))
+    return times(rows.where(~absent), ["job_id", "window_id"]).select(columns).union(rows.where(absent).withColumn("vals", nulls).select(columns))
+
+
+def _write_windows(
+    jobs: DataFrame, operands: DataFrame, out: str, one_writer: bool, max_records_per_file: int | None
+) -> Callable[[DataFrame, int], None]:
+    """A micro-batch handler that multiplies assembled windows and writes out/blocks and out/lines."""
+    times = multiplier(_requested(operands, jobs), "right_id")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # The state function must run once only, and so must the product.
+        batch = batch.persist()
+        lines = window_products(batch, jobs, times).select("job_id", "window_id", "row_idx", dense_line(F.col("vals")).alias("line")).persist()
+        try:
+            write_batch_parquet(lines, f"{out}/lines", batch_id)
+            in_order = F.sort_array(F.collect_list(F.struct("row_idx", "line")))
+            blocks = lines.groupBy("job_id", "window_id").agg(in_order.alias("rows"))
+            text = blocks.select(F.array_join(F.transform("rows", lambda r: F.concat(r["line"], F.lit("\n"))), "").alias("value"))
+            write_batch_text(text.repartition(1) if one_writer else text, f"{out}/blocks", batch_id, max_records_per_file)
+        finally:
+            lines.unpersist()
+            batch.unpersist()
+
+    return handle
 
 
 def _split_counting(rows: DataFrame, jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -103,27 +132,9 @@ def stream_product_job(
     window), out/lines (job_id, window_id, row_idx, line) and out/quarantine
     (arrivals of a request that do not count).  Returns the two queries.
     """
-    _require_broadcastable(operands)
     counted, rejected = _split_counting(rows, jobs)
-    prods = multiply_broadcast(
-        counted.select("job_id", "right_id", "seq", "row_idx", "vals", "n", F.col("c").alias("width")),
-        operands,
-        "right_id",
-    )
-    windows = assemble_stream(prods, "job_id", "seq")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            blocks = batch.select("job_id", "window_id", dense_block(F.col("matrix")).alias("value"))
-            write_batch_text(blocks.select("value"), f"{out}/blocks", batch_id, max_records_per_file)
-            lines = batch.select("job_id", "window_id", F.posexplode("matrix").alias("row_idx", "row")).select(
-                "job_id", "window_id", F.col("row_idx").cast("bigint"), dense_line(F.col("row")).alias("line")
-            )
-            write_batch_parquet(lines, f"{out}/lines", batch_id)
-        finally:
-            batch.unpersist()
-
+    windows = assemble_stream(counted.withColumn("width", F.col("k")), "job_id", "seq")
+    handle = _write_windows(jobs, operands, out, False, max_records_per_file)
     main = foreach_batch(windows, handle, f"{checkpoint}/windows", trigger)
     quarantine = (
         rejected.select("job_id", "left_id", "seq", "row_idx", "vals").writeStream.format("parquet")
@@ -152,18 +163,14 @@ def file_product_job(
     out/text (indexed product lines, unordered, `writers` parallel writers),
     out/rows (job_id, file_id, line_no, row_idx, line) and out/quarantine.
     """
-    _require_broadcastable(operands)
-    prepared = PreparedOperands(operands, "right_id")
+    times = multiplier(_requested(operands, jobs), "right_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_indexed(batch, jobs, strict).persist()
         try:
             bad = parsed.where(F.col("reason").isNotNull()).select("job_id", "file_id", "line_no", "reason", "line")
             write_batch_parquet(bad, f"{out}/quarantine", batch_id)
-            good = parsed.where(F.col("reason").isNull()).select(
-                "job_id", "right_id", "file_id", "line_no", "row_idx", "vals"
-            )
-            prods = prepared.multiply(good)
+            prods = times(parsed.where(F.col("reason").isNull()), ["job_id", "file_id", "line_no"])
             rows = prods.select(
                 "job_id", "file_id", "line_no", "row_idx", indexed_line(F.col("row_idx"), F.col("vals")).alias("line")
             ).persist()
@@ -179,30 +186,19 @@ def file_product_job(
     return foreach_batch(lines, handle, checkpoint, trigger)
 
 
-def seeded_product_stream(
-    staged: DataFrame, jobs: DataFrame, b_rows: DataFrame
-) -> DataFrame:
-    """Streaming windows of seeded products from staged indexed lines of A.
+def seeded_windows(staged: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Seeded left matrices from their staged indexed lines: (job_id, window_id, matrix).
 
-    `staged` is a stream of (job_id, line); `jobs` is (job_id, n); `b_rows` is B
-    as (job_id, row_idx, vals, k, c).  Each request's n product rows are
-    gathered by one count window: (job_id, window_id, matrix).
+    `staged` is a stream of (job_id, line); `jobs` is (job_id, n).  One count
+    window gathers the n rows of a request.
     """
-    _require_broadcastable(b_rows)
-    req = jobs.select("job_id", F.col("n").alias("k"), F.col("n").alias("n"))
-    p = parsed_columns(F.col("line"), F.col("k"))
-    parsed = staged.join(F.broadcast(req), "job_id").select(
+    p = parsed_columns(F.col("line"), F.col("n"))
+    parsed = staged.join(jobs.select("job_id", "n"), "job_id").select(
         "job_id", "n", p["row_idx"].alias("row_idx"), p["vals"].alias("vals"), p["reason"].alias("reason")
     )
-    checked = parsed.withColumn(
-        "row_idx",
-        F.when(F.col("reason").isNull(), F.col("row_idx")).otherwise(
-            F.raise_error(F.lit("staged matrix line could not be parsed"))
-        ),
-    )
-    prods = multiply_broadcast(checked.select("job_id", "row_idx", "vals", "n"), b_rows, "job_id")
-    prods = prods.withColumn("width", F.col("n")).withColumn("seq", F.col("row_idx"))
-    return assemble_stream(prods, "job_id", "seq")
+    broken = F.raise_error(F.lit("staged matrix line could not be parsed"))
+    checked = parsed.withColumn("row_idx", F.when(F.col("reason").isNull(), F.col("row_idx")).otherwise(broken))
+    return assemble_stream(checked.withColumn("width", F.col("n")).withColumn("seq", F.col("row_idx")), "job_id", "seq")
 
 
 def streaming_product_job_stream(
@@ -215,26 +211,16 @@ def streaming_product_job_stream(
     trigger: str | None = None,
     max_records_per_file: int | None = None,
 ) -> StreamingQuery:
-    """Read staged A (one folder per job_id) as a file stream, multiply, window and write blocks.
+    """Read staged A (one folder per job_id) as a file stream, gather, multiply by B and write blocks.
 
-    Blocks go to out/blocks through one writer; out/lines keeps (job_id, row_idx, line).
+    Blocks go to out/blocks through one writer; out/lines keeps (job_id,
+    window_id, row_idx, line).
     """
     stream = spark.readStream.format("text").load(staged_dir).select(
         F.regexp_extract(F.col("_metadata.file_path"), r"job_id=(-?[0-9]+)", 1).cast("bigint").alias("job_id"),
         F.col("value").alias("line"),
     )
-    windows = seeded_product_stream(stream, jobs, b_rows)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            blocks = batch.select(dense_block(F.col("matrix")).alias("value")).coalesce(1)
-            write_batch_text(blocks, f"{out}/blocks", batch_id, max_records_per_file)
-            lines = batch.select("job_id", F.posexplode("matrix").alias("row_idx", "row")).select(
-                "job_id", F.col("row_idx").cast("bigint"), dense_line(F.col("row")).alias("line")
-            )
-            write_batch_parquet(lines, f"{out}/lines", batch_id)
-        finally:
-            batch.unpersist()
-
-    return foreach_batch(windows, handle, checkpoint, trigger)
+    # Each request has a right matrix of its own, named as the request is.
+    own = jobs.select("job_id", F.col("job_id").alias("right_id"), F.col("n").alias("c"))
+    handle = _write_windows(own, b_rows.withColumnRenamed("job_id", "right_id"), out, True, max_records_per_file)
+    return foreach_batch(seeded_windows(stream, jobs), handle, checkpoint, trigger)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -32,6 +32,12 @@ def run(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery
     return query
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark job has written the folder `path` to its end."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={int(batch_id)}"
 
