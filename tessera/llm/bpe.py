@@ -3,16 +3,14 @@
 A text is split into words by a pattern, and each word on its own is merged
 from single bytes: of all adjacent pieces whose join is in the vocabulary, the
 join of lowest rank comes first, until none is left.  The merges are a fold in
-Spark SQL over a literal map of ranks, applied to distinct words: once for the
-most frequent words of the corpus, and in each document for its other ones.
+Spark SQL over a literal map of ranks, applied once to each distinct word of a
+task's documents.  Words that are in the vocabulary themselves need no merges.
 """
 
 from __future__ import annotations
 
 import base64
-from collections import Counter
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +21,10 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, Stru
 
 #: How texts are split into words before any merge.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct words that are encoded once for all documents.  Their table is broadcast, so it has this bound.
-FREQUENT_WORDS = 100_000
-#: Slots of the rank map: a prime some five times its usual number of pairs.
-_SLOTS = 499_979
-#: Sets pairs with adjacent ids apart.
-_SPREAD = 482_711
+#: Distinct words that a task remembers before it starts to forget, which bounds its memory.
+REMEMBERED = 500_000
+#: Places that are tried together for a row of the rank map.
+_TRIED = 16_384
 #: Stands for the rank of two pieces whose join is not in the vocabulary.
 _NONE = 1 << 30
 
@@ -39,44 +35,59 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(piece): int(rank) for piece, rank in (r.value.split() for r in rows)}
 
 
-def rank_map(ranks: dict[bytes, int]) -> tuple[str, int]:
-    """An SQL literal that leads from two adjacent token ids to the id of their join, and its number of tries.
+def rank_map(ranks: dict[bytes, int]) -> str:
+    """An SQL literal that leads from two adjacent token ids to the id of their join.
 
-    A pair lies in `entries` at a slot computed from it or, if others were there before,
-    shortly after; an entry holds the pair and, in its low 20 bits, the id.
+    Each left id has a row of the ids that can follow it.  The rows lie shifted
+    over one another in one table, so that no two entries share a place:
+    `starts[left] + right` holds the join in `ids`, if `owners` has `left` there.
     `bytes` has the ids of single bytes.
     """
-    entries, tries = [-1] * _SLOTS, 1
+    rows: dict[int, dict[int, int]] = {}
     for piece, rank in ranks.items():
         for cut in range(1, len(piece)):
             left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
             if left is not None and right is not None:
-                pair = left << 20 | right
-                start = pair % _SLOTS * _SPREAD % _SLOTS
-                slot = next(s for s in count(start) if s == len(entries) or entries[s] < 0)
-                entries[slot : slot + 1] = [pair << 20 | rank]
-                tries = max(tries, slot - start + 1)
-
-    def literal(values: list[int], kind: str) -> str:
-        return f"cast(split('{','.join(map(str, values))}', ',') as array<{kind}>)"
-
-    return f"struct({literal(entries, 'bigint')} as entries, {literal([ranks[bytes([b])] for b in range(256)], 'int')} as bytes)", tries
+                rows.setdefault(left, {})[right] = rank
+
+    width = max(ranks.values()) + 1
+    owners, ids = np.full(4 * width, -1, np.int32), np.zeros(4 * width, np.int32)
+    starts = np.zeros(width, np.int32)
+    start, size = 0, 0
+    # Long rows first, while there is room.  Shorter ones find gaps among them, from half way on.
+    for left, row in sorted(rows.items(), key=lambda item: (-len(item[1]), item[0])):
+        rights = np.array(list(row), np.int64)
+        start, size = (start if len(row) == size else start // 2), len(row)
+        while True:
+            if start + _TRIED + width > len(owners):
+                owners, ids = np.append(owners, np.full(len(owners), -1, np.int32)), np.append(ids, np.zeros(len(ids), np.int32))
+            free = np.ones(_TRIED, bool)
+            for right in rights:
+                free &= owners[start + right : start + right + _TRIED] < 0
+            if free.any():
+                break
+            start += _TRIED
+        start += int(free.argmax())
+        starts[left], owners[start + rights], ids[start + rights] = start, left, list(row.values())
+    used = int(starts.max()) + width
+
+    def literal(values: list[int]) -> str:
+        return f"cast(split('{','.join(map(str, values))}', ',') as array<int>)"
+
+    single = [ranks[bytes([b])] for b in range(256)]
+    tables = {"starts": starts.tolist(), "owners": owners[:used].tolist(), "ids": ids[:used].tolist(), "bytes": single}
+    return f"struct({', '.join(f'{literal(values)} as {name}' for name, values in tables.items())})"
 
 
 def encoded_words(words: str, ranks: dict[bytes, int]) -> Column:
     """The token ids of each string in the array column `words`, as an array of arrays."""
-    literal, tries = rank_map(ranks)
 
     def joined(left: str, right: str) -> str:
-        near = ", ".join(f"get(ranks.entries, slot + {n})" for n in range(tries))
-        found = f"get(filter(array({near}), entry -> shiftright(entry, 20) = pair), 0)"
-        # Most pairs have no join, and most of these lead to a free slot.
-        known = f"if(ranks.entries[slot] < 0, {_NONE}, coalesce(cast({found} & 1048575 as int), {_NONE}))"
-        slotted = f"transform(array(cast(pair % {_SLOTS} * {_SPREAD} % {_SLOTS} as int)), slot -> {known})[0]"
-        return f"transform(array(shiftleft(cast({left} as bigint), 20) | {right}), pair -> {slotted})[0]"
+        at = f"ranks.starts[{left}] + {right}"
+        return f"if(ranks.owners[{at}] = {left}, ranks.ids[{at}], {_NONE})"
 
     # ids: the pieces so far; joins: for each piece but the last, the rank of its join with the next one.
-    single = "transform(regexp_extract_all(hex(word), '..', 0), b -> ranks.bytes[cast(conv(b, 16, 10) as int)])"
+    single = "transform(split(decode(cast(word as binary), 'ISO-8859-1'), ''), b -> ranks.bytes[ascii(b)])"
     begun = f"struct(ids, transform(slice(ids, 2, size(ids)), (id, i) -> {joined('ids[i]', 'id')}) as joins)"
     # best.at: the place of the join of lowest rank, from 1; best.id: its rank, which is also its id.
     best = "struct(array_min(s.joins) as id, cast(array_position(s.joins, array_min(s.joins)) as int) as at)"
@@ -88,88 +99,80 @@ def encoded_words(words: str, ranks: dict[bytes, int]) -> Column:
     step = f"if(coalesce(array_min(s.joins), {_NONE}) = {_NONE}, s, transform(array({best}), best -> {merged})[0])"
     fold = f"aggregate(start.joins, start, (s, turn) -> {step}, s -> s.ids)"
     one = f"transform(transform(array({single}), ids -> {begun}), start -> {fold})[0]"
-    return F.expr(f"transform(array({literal}), ranks -> transform({words}, word -> {one}))[0]")
+    return F.expr(f"transform(array({rank_map(ranks)}), ranks -> transform({words}, word -> {one}))[0]")
 
 
-def frequent_words(docs: DataFrame, text: str, most: int = FREQUENT_WORDS) -> DataFrame:
-    """The `most` frequent words of all texts: (word)."""
-    pattern = regex.compile(PATTERN)
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, parts)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int32), pa.int32()))
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words: Counter[str] = Counter()
-            for value in batch.column(0):
-                words.update(pattern.findall(value.as_py() or ""))
-            yield pa.RecordBatch.from_pydict({"word": pa.array(words.keys(), pa.string()), "n": pa.array(words.values(), pa.int64())})
 
-    counts = docs.select(text).mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return counts.orderBy(F.desc("n"), "word").limit(most).select("word")
+class _Numbers(dict[str, int]):
+    """Token ids of words in the vocabulary, and for any other word -1 - n if it came as the task's n-th."""
 
+    def __init__(self, known: dict[str, int], count: int) -> None:
+        super().__init__(known)
+        self.count, self.new = count, []
 
-def _lists(parts: list[np.ndarray]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, parts)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int32), pa.int32()))
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self.count += 1
+        self[word] = -self.count
+        return -self.count
 
 
-def _looked_up(texts: pa.Array, frequent: dict[str, bytes], pattern: regex.Pattern) -> pa.Array:
-    """The ids of frequent words; any other word is the number -1 - n of its place n in `others`."""
-    marked, others = [], []
-    for value in texts:
-        rest: dict[str, bytes] = {}
-        parts = []
-        for word in pattern.findall(value.as_py() or ""):
-            part = frequent.get(word) or rest.get(word)
-            if part is None:
-                part = rest[word] = np.int32(-1 - len(rest)).tobytes()
-            parts.append(part)
-        marked.append(np.frombuffer(b"".join(parts), np.int32))
-        others.append(list(rest))
-    return pa.StructArray.from_arrays([_lists(marked), pa.array(others, pa.list_(pa.string()))], ["marked", "others"])
-
-
-def _filled(marked: np.ndarray, sizes: np.ndarray, flat: np.ndarray) -> np.ndarray:
-    """`marked` with the ids of other words in place; these lie in `flat`, `sizes` of them for each word."""
+def _filled(marked: np.ndarray, ends: np.ndarray, flat: np.ndarray) -> np.ndarray:
+    """`marked` with the ids of other words in place; those of the n-th lie in `flat` from ends[n] to ends[n + 1]."""
     other = marked < 0
     if not other.any():
         return marked
     word = np.where(other, -1 - marked, 0)
-    width = np.where(other, sizes[word], 1)
+    width = np.where(other, ends[word + 1] - ends[word], 1)
     turn = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
-    source = np.where(np.repeat(other, width), np.repeat((np.cumsum(sizes) - sizes)[word], width) + turn, 0)
-    return np.where(np.repeat(other, width), flat[source], np.repeat(marked, width))
+    inside = np.repeat(other, width)
+    return np.where(inside, flat[np.where(inside, np.repeat(ends[word], width) + turn, 0)], np.repeat(marked, width))
 
 
 def _with(schema: StructType, name: str, kind: DataType) -> StructType:
     return StructType([*schema.fields, StructField(name, kind)])
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids", most: int = FREQUENT_WORDS) -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids", remembered: int = REMEMBERED) -> DataFrame:
     """`docs` with column `ids`, the token ids of each whole text.
 
     Special tokens in a text are ordinary text.  Null and empty texts have an
-    empty array, and a column named `ids` is replaced.  `most` bounds the
-    table of words that are encoded ahead; it has no bearing on the result.
+    empty array, and a column named `ids` is replaced.  A task that has met
+    `remembered` distinct words starts anew and may encode some again, which
+    has no bearing on the result.
     """
     docs = docs.drop(ids)
-    dealt = frequent_words(docs, text, most).groupBy(F.pmod(F.xxhash64("word"), F.lit(512))).agg(F.collect_list("word").alias("words"))
-    table = dealt.select("words", encoded_words("words", ranks).alias("own")).collect()
-    frequent = {word: np.array(own, np.int32).tobytes() for row in table for word, own in zip(row.words, row.own)}
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    known = {word: rank for piece, rank in ranks.items() if "\ufffd" not in (word := piece.decode("utf-8", "replace"))}
+    shared = docs.sparkSession.sparkContext.broadcast(known)
     pattern = regex.compile(PATTERN)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = _Numbers(shared.value, 0)
         for batch in batches:
-            yield batch.append_column(ids, _looked_up(batch.column(text), shared.value, pattern))
+            marked, others = [], []
+            for value in batch.column(text):
+                if len(numbers) > remembered + len(shared.value):
+                    numbers = _Numbers(shared.value, numbers.count)
+                words = pattern.findall(value.as_py() or "")
+                marked.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+                others.append(numbers.new)
+                numbers.new = []
+            found = pa.StructArray.from_arrays([_lists(marked), pa.array(others, pa.list_(pa.string()))], ["marked", "others"])
+            yield batch.append_column(ids, found)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task's rows come in the order in which `look_up` numbered their words.
+        ends, flat = np.zeros(1, np.int64), np.zeros(0, np.int32)
         for batch in batches:
-            done = []
-            for row, own in zip(batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1)):
-                lists = own.values
-                sizes = np.array(lists.value_lengths(), np.int64)
-                done.append(_filled(row["marked"].values.to_numpy(), sizes, lists.flatten().to_numpy()))
-            kept = batch.select(range(batch.num_columns - 2))
-            yield kept.append_column(ids, _lists(done))
+            new = batch.column(batch.num_columns - 1).flatten()
+            ends = np.append(ends, ends[-1] + np.cumsum(new.value_lengths().to_numpy(), dtype=np.int64))
+            flat = np.append(flat, new.flatten().to_numpy())
+            done = [_filled(row["marked"].values.to_numpy(), ends, flat) for row in batch.column(batch.num_columns - 2)]
+            yield batch.select(range(batch.num_columns - 2)).append_column(ids, _lists(done))
 
     looked_up = StructType([StructField("marked", ArrayType(IntegerType())), StructField("others", ArrayType(StringType()))])
     looked = docs.mapInArrow(look_up, _with(docs.schema, ids, looked_up))

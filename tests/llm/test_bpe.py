@@ -16,11 +16,11 @@ def ranks(spark):
     return bpe.read_ranks(spark, default_ranks())
 
 
-@pytest.mark.parametrize("most", [0, 5, 1000])
-def test_ids_equal_those_of_the_library(spark, ranks, most):
+@pytest.mark.parametrize("remembered", [0, 5, 1000])
+def test_ids_equal_those_of_the_library(spark, ranks, remembered):
     library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     docs = spark.createDataFrame([(n, t, "x") for n, t in enumerate(ODD + ODD[:4])], "doc_id long, text string, ids string")
-    got = bpe.encode(docs, ranks, most=most)
+    got = bpe.encode(docs, ranks, remembered=remembered)
     rows = got.select("doc_id", "text", "ids", bpe.decoded(F.col("ids"), ranks).alias("back")).collect()
     assert len(rows) == len(ODD) + 4
     for r in rows:
