@@ -51,10 +51,6 @@ def broadcast_limit_bytes(spark: SparkSession) -> int:
     return min(value * 4, DEFAULT_BROADCAST_LIMIT)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread rows over the cluster when a scan yields fewer partitions than cores.
 

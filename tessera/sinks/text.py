@@ -63,15 +63,6 @@ def write_dense(
     writer.text(path)
 
 
-def write_lines(lines: DataFrame, path: str, column: str = "value", key: str | None = None) -> None:
-    """Write one text column (optionally one folder per key), overwriting."""
-    df = lines.select(*([key] if key else []), F.col(column).alias("value"))
-    writer = df.write.mode("overwrite")
-    if key:
-        writer = writer.partitionBy(key)
-    writer.text(path)
-
-
 def _print_partition(rows) -> None:
     for r in rows:
         print(r[0])
