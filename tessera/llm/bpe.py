@@ -10,14 +10,16 @@ task's documents.  Words that are in the vocabulary themselves need no merges.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StructField, StructType
 
 #: How texts are split into words before any merge.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -25,8 +27,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 REMEMBERED = 500_000
 #: Places that are tried together for a row of the rank map.
 _TRIED = 16_384
-#: Stands for the rank of two pieces whose join is not in the vocabulary.
-_NONE = 1 << 30
+#: Added to the ids of pieces to tell them from ranks, and the rank of two pieces whose join is not in the vocabulary.
+_PIECE, _NONE = 1 << 29, 1 << 30
+#: A space between two other characters always starts a new word, so texts can be cut there first.
+_CUT = re.compile(r" (?<=\S )(?=\S)")
+#: The longest piece between such cuts whose words are remembered.
+_SHORT = 64
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -41,7 +47,7 @@ def rank_map(ranks: dict[bytes, int]) -> str:
     Each left id has a row of the ids that can follow it.  The rows lie shifted
     over one another in one table, so that no two entries share a place:
     `starts[left] + right` holds the join in `ids`, if `owners` has `left` there.
-    `bytes` has the ids of single bytes.
+    The id above all others stands for the end of a word, which joins nothing.
     """
     rows: dict[int, dict[int, int]] = {}
     for piece, rank in ranks.items():
@@ -50,7 +56,7 @@ def rank_map(ranks: dict[bytes, int]) -> str:
             if left is not None and right is not None:
                 rows.setdefault(left, {})[right] = rank
 
-    width = max(ranks.values()) + 1
+    width = max(ranks.values()) + 2
     owners, ids = np.full(4 * width, -1, np.int32), np.zeros(4 * width, np.int32)
     starts = np.zeros(width, np.int32)
     start, size = 0, 0
@@ -74,32 +80,46 @@ def rank_map(ranks: dict[bytes, int]) -> str:
     def literal(values: list[int]) -> str:
         return f"cast(split('{','.join(map(str, values))}', ',') as array<int>)"
 
-    single = [ranks[bytes([b])] for b in range(256)]
-    tables = {"starts": starts.tolist(), "owners": owners[:used].tolist(), "ids": ids[:used].tolist(), "bytes": single}
+    tables = {"starts": starts.tolist(), "owners": owners[:used].tolist(), "ids": ids[:used].tolist()}
     return f"struct({', '.join(f'{literal(values)} as {name}' for name, values in tables.items())})"
 
 
 def encoded_words(words: str, ranks: dict[bytes, int]) -> Column:
-    """The token ids of each string in the array column `words`, as an array of arrays."""
+    """The token ids of each word in the array column `words`, as an array of arrays.
+
+    A word comes as `spelled` gives it: its pieces, marked by `_PIECE`, and
+    between any two the rank of their join, so that the least item is the join to make.
+    """
 
     def joined(left: str, right: str) -> str:
         at = f"ranks.starts[{left}] + {right}"
         return f"if(ranks.owners[{at}] = {left}, ranks.ids[{at}], {_NONE})"
 
-    # ids: the pieces so far; joins: for each piece but the last, the rank of its join with the next one.
-    single = "transform(split(decode(cast(word as binary), 'ISO-8859-1'), ''), b -> ranks.bytes[ascii(b)])"
-    begun = f"struct(ids, transform(slice(ids, 2, size(ids)), (id, i) -> {joined('ids[i]', 'id')}) as joins)"
-    # best.at: the place of the join of lowest rank, from 1; best.id: its rank, which is also its id.
-    best = "struct(array_min(s.joins) as id, cast(array_position(s.joins, array_min(s.joins)) as int) as at)"
-    before = f"if(best.at > 1, array({joined('s.ids[best.at - 2]', 'best.id')}), cast(array() as array<int>))"
-    after = f"if(best.at < size(s.joins), array({joined('best.id', 's.ids[best.at + 1]')}), cast(array() as array<int>))"
-    merged = f"""struct(
-        concat(slice(s.ids, 1, best.at - 1), array(best.id), slice(s.ids, best.at + 2, size(s.ids))) as ids,
-        concat(slice(s.joins, 1, greatest(best.at - 2, 0)), {before}, {after}, slice(s.joins, best.at + 2, size(s.joins))) as joins)"""
-    step = f"if(coalesce(array_min(s.joins), {_NONE}) = {_NONE}, s, transform(array({best}), best -> {merged})[0])"
-    fold = f"aggregate(start.joins, start, (s, turn) -> {step}, s -> s.ids)"
-    one = f"transform(transform(array({single}), ids -> {begun}), start -> {fold})[0]"
-    return F.expr(f"transform(array({rank_map(ranks)}), ranks -> transform({words}, word -> {one}))[0]")
+    # at: the place of the least join, from 1, so s[at - 1] is its rank, which is also the id of the joined piece.
+    before, after = joined(f"(s[at - 4] - {_PIECE})", "s[at - 1]"), joined("s[at - 1]", f"(s[at + 2] - {_PIECE})")
+    merged = f"concat(slice(s, 1, at - 3), array({before}, s[at - 1] + {_PIECE}, {after}), slice(s, at + 3, size(s)))"
+    step = f"transform(array(cast(array_position(s, array_min(s)) as int)), at -> if(s[at - 1] >= {_PIECE}, s, {merged}))[0]"
+    pieces = f"transform(filter(slice(s, 2, size(s) - 2), id -> id < {_NONE}), id -> id - {_PIECE})"
+    fold = f"aggregate(slice(word, 1, size(word) div 2 - 2), word, (s, turn) -> {step}, s -> {pieces})"
+    return F.expr(f"transform(array({rank_map(ranks)}), ranks -> transform({words}, word -> {fold}))[0]")
+
+
+def spelled(words: list[str], single: np.ndarray, pairs: np.ndarray) -> pa.ListArray:
+    """Words as the fold starts with them: single bytes, an end mark on either side, and the ranks of joins between.
+
+    `single` has the ids of all bytes and of the end mark, `pairs` the ranks of their joins.
+    """
+    parts = [word.encode() for word in words]
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts)) + 2
+    ends = np.cumsum(sizes)
+    symbols = np.full(int(sizes.sum()), 256, np.int64)
+    inside = np.ones(len(symbols), bool)
+    inside[ends - 1] = inside[ends - sizes] = False
+    symbols[inside] = np.frombuffer(b"".join(parts), np.uint8)
+    # What stands behind the last symbol of a word leads to the next one and is left out.
+    items = np.stack([single[symbols] + _PIECE, pairs[symbols, np.append(symbols[1:], 256)]], axis=1).ravel()
+    items = np.delete(items, 2 * ends - 1)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, 2 * ends - np.arange(1, len(ends) + 1)), pa.int32()), pa.array(items, pa.int32()))
 
 
 def _lists(parts: list[np.ndarray]) -> pa.ListArray:
@@ -121,6 +141,20 @@ class _Numbers(dict[str, int]):
         return -self.count
 
 
+class _Pieces(dict[str, list[int]]):
+    """The numbers of the words in each piece of text that follows a space."""
+
+    def __init__(self, pattern: regex.Pattern, numbers: _Numbers) -> None:
+        super().__init__()
+        self.pattern, self.numbers = pattern, numbers
+
+    def __missing__(self, piece: str) -> list[int]:
+        found = [self.numbers[word] for word in self.pattern.findall(f" {piece}")]
+        if len(piece) <= _SHORT:
+            self[piece] = found
+        return found
+
+
 def _filled(marked: np.ndarray, ends: np.ndarray, flat: np.ndarray) -> np.ndarray:
     """`marked` with the ids of other words in place; those of the n-th lie in `flat` from ends[n] to ends[n + 1]."""
     other = marked < 0
@@ -149,19 +183,27 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
     known = {word: rank for piece, rank in ranks.items() if "\ufffd" not in (word := piece.decode("utf-8", "replace"))}
     shared = docs.sparkSession.sparkContext.broadcast(known)
     pattern = regex.compile(PATTERN)
+    single = np.array([*(ranks[bytes([b])] for b in range(256)), max(ranks.values()) + 1])
+    pairs = np.full((257, 257), _NONE)
+    pairs[:256, :256] = [[ranks.get(bytes([a, b]), _NONE) for b in range(256)] for a in range(256)]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = _Numbers(shared.value, 0)
+        pieces = _Pieces(pattern, numbers)
         for batch in batches:
             marked, others = [], []
             for value in batch.column(text):
-                if len(numbers) > remembered + len(shared.value):
+                if max(len(numbers) - len(shared.value), len(pieces)) > remembered:
                     numbers = _Numbers(shared.value, numbers.count)
-                words = pattern.findall(value.as_py() or "")
-                marked.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+                    pieces = _Pieces(pattern, numbers)
+                first, *rest = _CUT.split(value.as_py() or "")
+                words = chain(map(numbers.__getitem__, pattern.findall(first)), chain.from_iterable(map(pieces.__getitem__, rest)))
+                marked.append(np.fromiter(words, np.int32))
                 others.append(numbers.new)
                 numbers.new = []
-            found = pa.StructArray.from_arrays([_lists(marked), pa.array(others, pa.list_(pa.string()))], ["marked", "others"])
+            ends = pa.array(np.cumsum([0, *map(len, others)]), pa.int32())
+            new = pa.ListArray.from_arrays(ends, spelled(list(chain.from_iterable(others)), single, pairs))
+            found = pa.StructArray.from_arrays([_lists(marked), new], ["marked", "others"])
             yield batch.append_column(ids, found)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +216,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
             done = [_filled(row["marked"].values.to_numpy(), ends, flat) for row in batch.column(batch.num_columns - 2)]
             yield batch.select(range(batch.num_columns - 2)).append_column(ids, _lists(done))
 
-    looked_up = StructType([StructField("marked", ArrayType(IntegerType())), StructField("others", ArrayType(StringType()))])
+    looked_up = StructType([StructField("marked", ArrayType(IntegerType())), StructField("others", ArrayType(ArrayType(IntegerType())))])
     looked = docs.mapInArrow(look_up, _with(docs.schema, ids, looked_up))
     filled = looked.select("*", encoded_words(f"`{ids}`.others", ranks).alias("own"))
     return filled.mapInArrow(fill, _with(docs.schema, ids, ArrayType(IntegerType())))
