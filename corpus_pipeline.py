@@ -53,7 +53,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document."""
     ranks = bpe.read_ranks(spark, jobs.default_ranks())
-    return bpe.encode(docs, ranks).select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    return bpe.encode(docs, ranks, keep=["doc_id", "source"]).select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 
 STAGES = [

@@ -16,19 +16,21 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StructField, StructType
 
 #: How texts are split into words before any merge.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words that a task remembers before it starts to forget, which bounds its memory.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 #: Places that are tried together for a row of the rank map.
 _TRIED = 16_384
-#: Added to the ids of pieces to tell them from ranks, and the rank of two pieces whose join is not in the vocabulary.
-_PIECE, _NONE = 1 << 29, 1 << 30
+#: More than any rank.  Added to the ids of pieces, it tells them from ranks; as a rank, it says that two pieces have no join.
+_BITS = 20
+_MORE = 1 << _BITS
 #: A space between two other characters always starts a new word, so texts can be cut there first.
 _CUT = re.compile(r" (?<=\S )(?=\S)")
 #: The longest piece between such cuts whose words are remembered.
@@ -46,7 +48,8 @@ def rank_map(ranks: dict[bytes, int]) -> str:
 
     Each left id has a row of the ids that can follow it.  The rows lie shifted
     over one another in one table, so that no two entries share a place:
-    `starts[left] + right` holds the join in `ids`, if `owners` has `left` there.
+    `starts[left] + right` leads to a cell with the join in its low bits and the
+    left id that it belongs to above them.
     The id above all others stands for the end of a word, which joins nothing.
     """
     rows: dict[int, dict[int, int]] = {}
@@ -78,28 +81,29 @@ def rank_map(ranks: dict[bytes, int]) -> str:
     used = int(starts.max()) + width
 
     def literal(values: list[int]) -> str:
-        return f"cast(split('{','.join(map(str, values))}', ',') as array<int>)"
+        return f"cast(split('{','.join(map(str, values))}', ',') as array<bigint>)"
 
-    tables = {"starts": starts.tolist(), "owners": owners[:used].tolist(), "ids": ids[:used].tolist()}
+    cells = np.where(owners < 0, width, owners).astype(np.int64)[:used] << _BITS | ids[:used]
+    tables = {"starts": starts.tolist(), "cells": cells.tolist()}
     return f"struct({', '.join(f'{literal(values)} as {name}' for name, values in tables.items())})"
 
 
 def encoded_words(words: str, ranks: dict[bytes, int]) -> Column:
     """The token ids of each word in the array column `words`, as an array of arrays.
 
-    A word comes as `spelled` gives it: its pieces, marked by `_PIECE`, and
+    A word comes as `spelled` gives it: its pieces, marked by `_MORE`, and
     between any two the rank of their join, so that the least item is the join to make.
     """
 
     def joined(left: str, right: str) -> str:
-        at = f"ranks.starts[{left}] + {right}"
-        return f"if(ranks.owners[{at}] = {left}, ranks.ids[{at}], {_NONE})"
+        # Only the left id that owns the cell cancels out and leaves a rank.
+        return f"(ranks.cells[ranks.starts[{left}] + {right}] ^ shiftleft({left}, {_BITS}))"
 
     # at: the place of the least join, from 1, so s[at - 1] is its rank, which is also the id of the joined piece.
-    before, after = joined(f"(s[at - 4] - {_PIECE})", "s[at - 1]"), joined("s[at - 1]", f"(s[at + 2] - {_PIECE})")
-    merged = f"concat(slice(s, 1, at - 3), array({before}, s[at - 1] + {_PIECE}, {after}), slice(s, at + 3, size(s)))"
-    step = f"transform(array(cast(array_position(s, array_min(s)) as int)), at -> if(s[at - 1] >= {_PIECE}, s, {merged}))[0]"
-    pieces = f"transform(filter(slice(s, 2, size(s) - 2), id -> id < {_NONE}), id -> id - {_PIECE})"
+    before, after = joined(f"(s[at - 4] - {_MORE})", "s[at - 1]"), joined("s[at - 1]", f"s[at + 2] - {_MORE}")
+    merged = f"concat(slice(s, 1, at - 3), array({before}, s[at - 1] + {_MORE}, {after}), slice(s, at + 3, size(s)))"
+    step = f"if(array_min(s) >= {_MORE}, s, transform(array(cast(array_position(s, array_min(s)) as int)), at -> {merged})[0])"
+    pieces = f"transform(filter(slice(s, 3, size(s) - 4), (item, i) -> i % 2 = 0), id -> id - {_MORE})"
     fold = f"aggregate(slice(word, 1, size(word) div 2 - 2), word, (s, turn) -> {step}, s -> {pieces})"
     return F.expr(f"transform(array({rank_map(ranks)}), ranks -> transform({words}, word -> {fold}))[0]")
 
@@ -117,9 +121,9 @@ def spelled(words: list[str], single: np.ndarray, pairs: np.ndarray) -> pa.ListA
     inside[ends - 1] = inside[ends - sizes] = False
     symbols[inside] = np.frombuffer(b"".join(parts), np.uint8)
     # What stands behind the last symbol of a word leads to the next one and is left out.
-    items = np.stack([single[symbols] + _PIECE, pairs[symbols, np.append(symbols[1:], 256)]], axis=1).ravel()
+    items = np.stack([single[symbols] + _MORE, pairs[symbols, np.append(symbols[1:], 256)]], axis=1).ravel()
     items = np.delete(items, 2 * ends - 1)
-    return pa.ListArray.from_arrays(pa.array(np.append(0, 2 * ends - np.arange(1, len(ends) + 1)), pa.int32()), pa.array(items, pa.int32()))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, 2 * ends - np.arange(1, len(ends) + 1)), pa.int32()), pa.array(items, pa.int64()))
 
 
 def _lists(parts: list[np.ndarray]) -> pa.ListArray:
@@ -171,21 +175,25 @@ def _with(schema: StructType, name: str, kind: DataType) -> StructType:
     return StructType([*schema.fields, StructField(name, kind)])
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids", remembered: int = REMEMBERED) -> DataFrame:
-    """`docs` with column `ids`, the token ids of each whole text.
+def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids", remembered: int = REMEMBERED, keep: list[str] | None = None) -> DataFrame:
+    """`docs`, or its columns `keep`, with column `ids`, the token ids of each whole text.
 
     Special tokens in a text are ordinary text.  Null and empty texts have an
     empty array, and a column named `ids` is replaced.  A task that has met
     `remembered` distinct words starts anew and may encode some again, which
     has no bearing on the result.
     """
-    docs = docs.drop(ids)
+    if text == ids:
+        raise ValueError("texts and ids need different columns")
+    keep = [c for c in (docs.columns if keep is None else keep) if c != ids]
+    docs = docs.select(*dict.fromkeys([*keep, text]))
+    kept = docs.select(*keep).schema
     known = {word: rank for piece, rank in ranks.items() if "\ufffd" not in (word := piece.decode("utf-8", "replace"))}
     shared = docs.sparkSession.sparkContext.broadcast(known)
     pattern = regex.compile(PATTERN)
     single = np.array([*(ranks[bytes([b])] for b in range(256)), max(ranks.values()) + 1])
-    pairs = np.full((257, 257), _NONE)
-    pairs[:256, :256] = [[ranks.get(bytes([a, b]), _NONE) for b in range(256)] for a in range(256)]
+    pairs = np.full((257, 257), _MORE)
+    pairs[:256, :256] = [[ranks.get(bytes([a, b]), _MORE) for b in range(256)] for a in range(256)]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = _Numbers(shared.value, 0)
@@ -204,7 +212,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
             ends = pa.array(np.cumsum([0, *map(len, others)]), pa.int32())
             new = pa.ListArray.from_arrays(ends, spelled(list(chain.from_iterable(others)), single, pairs))
             found = pa.StructArray.from_arrays([_lists(marked), new], ["marked", "others"])
-            yield batch.append_column(ids, found)
+            yield batch.select(keep).append_column(ids, found)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task's rows come in the order in which `look_up` numbered their words.
@@ -212,24 +220,29 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
         for batch in batches:
             new = batch.column(batch.num_columns - 1).flatten()
             ends = np.append(ends, ends[-1] + np.cumsum(new.value_lengths().to_numpy(), dtype=np.int64))
-            flat = np.append(flat, new.flatten().to_numpy())
+            flat = np.append(flat, new.flatten().to_numpy().astype(np.int32))
             done = [_filled(row["marked"].values.to_numpy(), ends, flat) for row in batch.column(batch.num_columns - 2)]
             yield batch.select(range(batch.num_columns - 2)).append_column(ids, _lists(done))
 
-    looked_up = StructType([StructField("marked", ArrayType(IntegerType())), StructField("others", ArrayType(ArrayType(IntegerType())))])
-    looked = docs.mapInArrow(look_up, _with(docs.schema, ids, looked_up))
+    looked_up = StructType([StructField("marked", ArrayType(IntegerType())), StructField("others", ArrayType(ArrayType(LongType())))])
+    looked = docs.mapInArrow(look_up, _with(kept, ids, looked_up))
     filled = looked.select("*", encoded_words(f"`{ids}`.others", ranks).alias("own"))
-    return filled.mapInArrow(fill, _with(docs.schema, ids, ArrayType(IntegerType())))
+    return filled.mapInArrow(fill, _with(kept, ids, ArrayType(IntegerType())))
 
 
 def decoded(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that the token ids in the array column `ids` stand for, one piece after the other."""
-    pieces = [b""] * (max(ranks.values()) + 1)
-    for piece, rank in ranks.items():
-        pieces[rank] = piece
+    by_rank = {rank: piece for piece, rank in ranks.items()}
+    pieces = pa.array([by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)], pa.large_binary())
 
     @F.arrow_udf("binary")
     def join(batch: pa.Array) -> pa.Array:
-        return pa.array([b"".join(map(pieces.__getitem__, row.values.to_pylist())) if row.is_valid else None for row in batch], pa.binary())
+        # The pieces of all rows lie one after the other, so a row ends where its last piece does.
+        found = pieces.take(batch.flatten())
+        ends = np.frombuffer(found.buffers()[1], np.int64) if len(found) else np.zeros(1, np.int64)
+        rows = np.cumsum(np.append(0, batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
+        data = found.buffers()[2] or pa.py_buffer(b"")
+        whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(ends[rows].copy()), data])
+        return pc.if_else(batch.is_valid(), whole, None).cast(pa.binary())
 
     return join(ids)

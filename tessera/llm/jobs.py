@@ -72,7 +72,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     ranks = bpe.read_ranks(spark, ranks_path or default_ranks())
-    docs = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    docs = bpe.encode(read_table(spark, data_dir, "documents"), ranks, keep=["doc_id"])
     return docs.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -27,3 +27,14 @@ def test_ids_equal_those_of_the_library(spark, ranks, remembered):
         assert r.ids == library.encode_ordinary(r.text or ""), r.text
         assert bytes(r.back) == (r.text or "").encode()
     assert bpe.encode(docs.limit(0), ranks).count() == 0
+
+
+def test_only_the_columns_asked_for_are_kept(spark, ranks):
+    docs = spark.createDataFrame([(1, "a b", "x"), (2, None, "y")], "doc_id long, text string, source string")
+    got = bpe.encode(docs, ranks, keep=["source"])
+    assert got.columns == ["source", "ids"] and {r.source: len(r.ids) for r in got.collect()} == {"x": 2, "y": 0}
+
+
+def test_missing_ids_decode_to_null(spark, ranks):
+    rows = spark.createDataFrame([(0, None), (1, []), (2, [ranks[b"a"], ranks[b"b"]])], "n int, ids array<int>")
+    assert [r.back for r in rows.orderBy("n").select(bpe.decoded(F.col("ids"), ranks).alias("back")).collect()] == [None, b"", b"ab"]
