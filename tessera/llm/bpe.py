@@ -33,6 +33,8 @@ _BITS = 20
 _MORE = 1 << _BITS
 #: A space between two other characters always starts a new word, so texts can be cut there first.
 _CUT = re.compile(r" (?<=\S )(?=\S)")
+#: Texts whose new words are spelled out together, which bounds memory.
+_ROWS = 500
 #: The longest piece between such cuts whose words are remembered.
 _SHORT = 64
 
@@ -198,7 +200,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = _Numbers(shared.value, 0)
         pieces = _Pieces(pattern, numbers)
-        for batch in batches:
+        for batch in (whole.slice(at, _ROWS) for whole in batches for at in range(0, whole.num_rows, _ROWS)):
             marked, others = [], []
             for value in batch.column(text):
                 if max(len(numbers) - len(shared.value), len(pieces)) > remembered:
