@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -35,27 +36,37 @@ MARKS = frozenset(
     cookie cookies disclaimer footer masthead menu menubar modal nav navbar navigation newsletter notice popup promo related
     search share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Elements that such words do not make furniture; nor do they any container around an article.
+UNMARKED = frozenset("html body main article".split())
 #: Importance below which a branch is left out, and the fewest pages that can show what a site repeats.
 LEAST_IMPORTANCE, LEAST_PAGES = 0.5, 4
 _WORDS = re.compile(r"[^a-z]+")
 
 
-class _Blocks(HTMLParser):
-    """The blocks of a page, in order: (path of containers, declared role, text).
+@dataclass(slots=True)
+class _Element:
+    tag: str
+    path: str
+    parent: int
+    marked: bool
+    role: int = 0
 
-    The role is -1 inside furniture, 1 in an article or main element, else 0.
-    """
+
+class _Blocks(HTMLParser):
+    """The blocks of a page, in order: (number of their element, text)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, str]] = []
-        self.open: list[tuple[str, str, int]] = [("", "", 0)]
+        self.blocks: list[tuple[int, str]] = []
+        self.elements = [_Element("", "", 0, False)]
+        self.open = [0]
+        self.articles = 0
         self.hidden = ""
         self.text: list[str] = []
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.blocks.append((self.open[-1][1], self.open[-1][2], text))
+            self.blocks.append((self.open[-1], text))
         self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -67,12 +78,16 @@ class _Blocks(HTMLParser):
             self.end_block()
             named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
             words = sorted(set(_WORDS.split(named)) - {""})
-            _, path, role = self.open[-1]
-            if tag in FURNITURE or not MARKS.isdisjoint(words) or tag == "header" and role < 1:
-                role = -1
-            elif tag in ("article", "main") and role == 0:
-                role = 1
-            self.open.append((tag, f"{path}/{'.'.join([tag, *words])}", role))
+            marked = not MARKS.isdisjoint(words)
+            if tag in ("article", "main") and not any(self.elements[n].tag in FURNITURE for n in self.open):
+                # Comments are often articles too; they say so, and come after the page's own.
+                if not marked or not self.articles:
+                    for n in self.open:
+                        self.elements[n].marked = False
+                self.articles += 1
+            path = f"{self.elements[self.open[-1]].path}/{'.'.join([tag, *words])}"
+            self.elements.append(_Element(tag, path, self.open[-1], marked and tag not in UNMARKED))
+            self.open.append(len(self.elements) - 1)
         elif tag in BLOCKS:
             self.end_block()
 
@@ -85,7 +100,7 @@ class _Blocks(HTMLParser):
             self.hidden = "" if tag == self.hidden else self.hidden
         elif tag in CONTAINERS:
             # An end without a start is passed over; one further out ends all that was left open.
-            at = next((n for n in range(len(self.open) - 1, 0, -1) if self.open[n][0] == tag), 0)
+            at = next((n for n in range(len(self.open) - 1, 0, -1) if self.elements[self.open[n]].tag == tag), 0)
             if at:
                 self.end_block()
                 del self.open[at:]
@@ -96,13 +111,25 @@ class _Blocks(HTMLParser):
         if not self.hidden:
             self.text.append(data)
 
+    def give_roles(self) -> None:
+        """Roles are -1 inside furniture, 1 in an article or main element, else 0."""
+        for element in self.elements[1:]:
+            role = self.elements[element.parent].role
+            if role < 0 or element.tag in FURNITURE or element.marked or element.tag == "header" and role < 1:
+                role = -1
+            elif element.tag in ("article", "main") and role == 0:
+                role = 1
+            element.role = role
+
 
 def blocks(html: str | None) -> list[tuple[str, int, str]]:
+    """The blocks of a page, in order: (path of containers, declared role, text)."""
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    return parser.blocks
+    parser.give_roles()
+    return [(parser.elements[n].path, parser.elements[n].role, text) for n, text in parser.blocks]
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

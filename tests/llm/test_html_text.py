@@ -20,6 +20,21 @@ def test_declared_furniture(html, text):
     assert main_text(html, []) == text
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<body class='has-sidebar'><article>a</article><div class=sidebar>s</div>", "a"),
+        ("<div class='no-sidebar'>t<article class='comments-open'>a</article></div><footer>f</footer>", "t a"),
+        ("<html class=no-ads><body>a<div class=ads>x</div>", "a"),
+        ("<main id=search>m</main><div class=widget><article>b</article></div>", "m b"),
+        ("<article>a</article><div id=comments><article class=comment>c</article></div>", "a"),
+        ("<aside><article>x</article></aside><div class=no-sidebar><article>a</article></div>", "a"),
+    ],
+)
+def test_words_of_containers_around_an_article_do_not_hide_it(html, text):
+    assert main_text(html, []) == text
+
+
 def test_site_tree_finds_what_a_site_repeats(spark):
     page = "<div class=top>Same words</div><div class=story><p>Story {0}</p><p>More {0}</p></div><div class=end>Bye</div>"
     rows = [(n, f"http://a.example/{n}", page.format(n), 1) for n in range(8)]
