@@ -1,6 +1,8 @@
+import math
+
 import pytest
 
-from tessera.llm.html_text import extract, main_text
+from tessera.llm.html_text import extract, main_text, unimportant
 
 
 @pytest.mark.parametrize(
@@ -46,3 +48,21 @@ def test_site_tree_finds_what_a_site_repeats(spark):
     # One page can't show what its site repeats.
     assert got[10] == "Same words Story 10 More 10 Bye" and got[11] == "" and got[None] == "x"
     assert extract(pages.limit(0)).count() == 0
+
+
+def test_site_tree_decides_inside_articles(spark):
+    page = "<article><h1>Title {0}</h1>{1}<p>Share this</p><div>Read <ul><li>One</li><li>Two</li></ul></div><div>End {0}</div></article>"
+    story = lambda n: "".join(f"<p>Part {k} of {n}</p>" for k in range(n % 3 + 1))
+    rows = [(n, f"http://a.example/{n}", page.format(n, story(n))) for n in range(9)]
+    # Copies of a single page are no sign of furniture.
+    rows += [(20 + n, f"http://b.example/{n}", page.format(1, story(1))) for n in range(9)]
+    got = {r.page_id: r.text for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()}
+    for n in range(9):
+        assert got[n] == " ".join([f"Title {n}", *(f"Part {k} of {n}" for k in range(n % 3 + 1)), f"End {n}"])
+        assert got[20 + n] == "Title 1 Part 0 of 1 Part 1 of 1 Share this Read One Two End 1"
+
+
+def test_arrangement_of_children_counts():
+    same = {"path": "/div", "pages": 16, "texts": 1, "logs": math.log(16)}
+    assert unimportant([same | {"arrangements": 1, "spread": 16 * math.log(16)}]) == ["/div"]
+    assert unimportant([same | {"arrangements": 16, "spread": 0.0}]) == []
