@@ -8,6 +8,8 @@ members agree, few rounds lead to `LENGTH`.
 Only suffixes that can have a partner enter.  Every window of `LENGTH` bytes is
 listed under the q-gram of least hash in it, which equal windows share wherever
 they stand.  Windows whose q-gram occurs once are unique and are passed over.
+Where a q-gram is so common that its surroundings would not fit in one task, its
+windows are grouped whole, each by itself, over all tasks.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ LENGTH, GRAM = 100, 32
 FILTER_BITS = 1 << 24
 #: Windows of one text that are hashed together, and bytes that are sorted together.
 _BLOCK, _SORTED = 1 << 20, 1 << 22
+#: The most places of a q-gram whose surroundings are sorted together in one task.
+COMMON = 10_000
 _rng = np.random.default_rng(5)
 _VALUES = _rng.integers(1 << 63, size=256, dtype=np.uint64)
 _FACTORS = _rng.integers(1 << 63, size=5, dtype=np.uint64) | np.uint64(1)
@@ -136,6 +140,19 @@ def _resolved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch_of(sort())
 
 
+def _repeated_singly(pieces: DataFrame) -> DataFrame:
+    """Spans of repeated bytes, as of `_resolved`, from pieces in any order: every window is grouped by its bytes."""
+    known = pieces.where("piece is null").select("id", "hash", "start", "end")
+    at = F.explode(F.sequence(F.lit(0), F.length("piece") - LENGTH)).alias("at")
+    single = pieces.where("piece is not null").select("id", "hash", "start", "piece", at)
+    place = F.struct("id", "hash", (F.col("start") + F.col("at")).alias("start")).alias("place")
+    single = single.select(place, F.substring("piece", F.col("at") + 1, F.lit(LENGTH)).alias("bytes"))
+    # Few windows repeat, and those that do may be very common: a small table of them is sent to all executors.
+    first = single.groupBy("bytes").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
+    again = single.join(stored(first.select("bytes", "first"), "first"), "bytes").where("place > first")
+    return known.union(again.select("place.*", (F.col("place.start") + LENGTH).alias("end")))
+
+
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of `docs`: key, n_bytes, spans (start, end) of bytes taken out, and kept, the bytes left.
 
@@ -149,13 +166,15 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = rows.select("key", F.coalesce(F.col("key"), F.lit((1 << 63) - 1)).cast("long").alias("id"), F.xxhash64("text").alias("hash"), "text")
     counts = rows.select("text").mapInArrow(_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1")
     slot = F.pmod("gram", F.lit(FILTER_BITS))
-    marked = counts.select((slot / 64).cast("int").alias("word"), F.expr("shiftleft(1L, cast(pmod(gram, 64) as int))").alias("bit"))
-    marked = marked.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    marked = counts.select((slot / 64).cast("int").alias("word"), F.expr("shiftleft(1L, cast(pmod(gram, 64) as int))").alias("bit"), F.when(F.col("n") > COMMON, F.col("gram")).alias("common"))
+    marked = marked.groupBy("word").agg(F.bit_or("bit").alias("bits"), F.collect_list("common").alias("common")).toPandas()
     bits = np.zeros(FILTER_BITS // 64, np.int64)
     bits[marked["word"].to_numpy(np.int64)] = marked["bits"].to_numpy(np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
+    common = np.array(sorted(g for grams in marked["common"] for g in grams), np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast((bits, common))
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(batches: Iterator[pa.RecordBatch], of_common: bool = False) -> Iterator[pa.RecordBatch]:
+        bits, common = shared.value
         for batch in batches:
             out: list[tuple] = []
             first: dict[tuple[int, bytes], tuple] = {}
@@ -163,7 +182,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 data = _bytes(value)
                 for gram, start, last in windows(data):
                     slots = gram % FILTER_BITS
-                    kept = np.flatnonzero(shared.value[slots >> 6] >> (slots & 63) & 1)
+                    kept = np.flatnonzero(bits[slots >> 6] >> (slots & 63) & 1)
+                    if len(common):
+                        kept = kept[np.isin(gram[kept], common) == of_common]
                     for g, s, e in zip(gram[kept].tolist(), start[kept].tolist(), (last[kept] + LENGTH).tolist()):
                         row, piece = (i, h, s, e), data[s:e].tobytes()
                         other = first.setdefault((g, piece), row)
@@ -177,9 +198,13 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             kinds = [pa.int64()] * 5 + [pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 6, kinds)], ["gram", "id", "hash", "start", "end", "piece"])
 
-    found = rows.select("id", "hash", "text").mapInArrow(pieces, "gram long, id long, hash long, start long, end long, piece binary")
+    texts, schema = rows.select("id", "hash", "text"), "gram long, id long, hash long, start long, end long, piece binary"
+    found = texts.mapInArrow(pieces, schema)
     found = found.repartition("gram").sortWithinPartitions("gram", "piece", "id", "hash", "start")
-    spans = found.mapInArrow(_resolved, "id long, hash long, start long, end long").groupBy("id", "hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = found.mapInArrow(_resolved, "id long, hash long, start long, end long")
+    if len(common):
+        spans = spans.union(_repeated_singly(stored(texts.mapInArrow(lambda batches: pieces(batches, True), schema), "common")))
+    spans = spans.groupBy("id", "hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     spans = stored(spans, "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

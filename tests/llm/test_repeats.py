@@ -1,7 +1,9 @@
 import random
+from collections import Counter
 
 import pytest
 
+from tessera.llm import repeats
 from tessera.llm.repeats import LENGTH, without_repeats
 
 
@@ -41,3 +43,29 @@ def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, text), (5, text), (5, text)], "doc_id long, text string")
     assert sorted((r.key is None, len(r.kept)) for r in without_repeats(docs).collect()) == [(False, 300), (False, 300), (True, 0)]
     assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_common_phrase_with_different_surroundings(spark, monkeypatch):
+    rng = random.Random(4)
+    word = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    phrases = [word(40), word(70), word(99), word(130)]
+    sides = [word(60) for _ in range(5)]
+    side = lambda: rng.choice(sides) if rng.random() < 0.3 else word(60)
+    rows = [(n, side() + phrases[n % 4] + side()) for n in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    want = brute_force(rows)
+    resolved = repeats._resolved
+
+    def bounded(batches):
+        def looked_at():
+            together = Counter()
+            for batch in batches:
+                together.update(g for g, p in zip(batch.column("gram").to_pylist(), batch.column("piece").to_pylist()) if p)
+                assert max(together.values(), default=0) <= 20
+                yield batch
+
+        return resolved(looked_at())
+
+    monkeypatch.setattr(repeats, "COMMON", 20, raising=False)
+    monkeypatch.setattr(repeats, "_resolved", bounded)
+    assert {r.key: bytes(r.kept) for r in without_repeats(docs).collect()} == want
