@@ -76,16 +76,30 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parsed(records: DataFrame) -> DataFrame:
-    """page_id, payload_bytes, payload_digest, record_type and refers_to of `records`, from headers and payloads."""
+    """page_id, payload_bytes, payload_digest, record_type and refers_to of `records`, read from the WARC records.
+
+    A revisit has no payload of its own; it takes the one that the archive gives
+    back with it.  A record whose block doesn't have the length and the payload
+    the digest that its header tells is an error.
+    """
+    # The blank line ends the header; places are counted in bytes.
+    head = F.octet_length(F.substring_index(F.col("record").cast("string"), _END * 2, 1)) + 1
+    header = F.decode(F.substring("record", F.lit(1), head + 1), "UTF-8")
+    block = F.substring("record", head + 4, F.octet_length("record") - head - 7)
+    read = records.select(header.alias("header"), block.alias("block"), "payload")
 
     def field(name: str, value: str) -> Column:
         found = F.regexp_extract("header", f"(?m)^{name}: {value}$", 1)
         return F.when(found != "", found)
 
-    return records.select(
+    told = field("WARC-Type", "([a-z]+)")
+    read = read.select("header", "block", F.when(told == "revisit", F.col("payload")).otherwise(F.col("block")).alias("payload"), told.alias("record_type"))
+    whole = (field("Content-Length", "([0-9]+)").cast("long") == F.octet_length("block")) & (field("WARC-Payload-Digest", "sha256:([0-9a-f]+)") == F.col("digest"))
+    read = read.withColumn("digest", F.sha2("payload", 256))
+    return read.select(
         field("WARC-Record-ID", "<urn:page:(-?[0-9]+):[0-9a-f]+>").cast("long").alias("page_id"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.sha2("payload", 256).alias("payload_digest"),
-        field("WARC-Type", "([a-z]+)").alias("record_type"),
+        F.when(whole, F.col("digest")).otherwise(F.raise_error(F.lit("a record differs from what its header tells"))).alias("payload_digest"),
+        "record_type",
         field("WARC-Refers-To", "<urn:page:(-?[0-9]+):[0-9a-f]+>").cast("long").alias("refers_to"),
     )

@@ -1,5 +1,8 @@
 import hashlib
 
+import pytest
+from pyspark.sql import functions as F
+
 from tessera.llm.warc import parsed, read_archive, write_archive
 
 PAGE = "<p>é</p>" * 20
@@ -28,3 +31,13 @@ def test_round_trip(spark, work):
 def test_no_pages(spark, work):
     write_archive(spark.createDataFrame([], "page_id long, url string, html string"), f"{work}/none")
     assert parsed(read_archive(spark, f"{work}/none")).count() == 0
+
+
+def test_results_come_from_the_records(spark, work):
+    write_archive(spark.createDataFrame([(1, "http://é/", PAGE)], "page_id long, url string, html string"), f"{work}/archive")
+    records = read_archive(spark, f"{work}/archive")
+    assert parsed(records).first().payload_bytes == len(PAGE.encode())
+    # Damaged for the test: one byte of the record is missing.
+    cut = records.withColumn("record", F.expr("substring(record, 1, length(record) - 1)"))
+    with pytest.raises(Exception, match="differs from what its header tells"):
+        parsed(cut).collect()
