@@ -129,9 +129,11 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, longest: int
     texts = docs.where(F.coalesce(F.length("text"), F.lit(0)) <= longest).select("doc_id")
     picked = known.join(texts, "doc_id", "left_semi").withColumn("place", F.xxhash64("doc_id"))
     ids = [picked.where(chosen).orderBy("place", "doc_id").limit(sample) for chosen in ("quality = 1", "quality != 1")]
-    # Two samples at most, so they can be sent to all executors and their texts to the driver.
-    rows = docs.select("doc_id", "text").join(F.broadcast(ids[0].union(ids[1])), "doc_id").orderBy("place", "doc_id", F.length("text")).collect()
-    rows = [r for r in rows if len(r.text or "") <= longest]
+    # Two samples at most, so they can be sent to all executors.  Where rows share an id, the shortest text
+    # stands for it, so that the driver receives one text of bounded length for each label.
+    short = docs.where(F.coalesce(F.length("text"), F.lit(0)) <= longest).select("doc_id", F.struct(F.length("text").alias("chars"), "text").alias("least"))
+    rows = short.join(F.broadcast(ids[0].union(ids[1])), "doc_id").groupBy("place", "doc_id", "quality").agg(F.min("least").alias("least"))
+    rows = rows.orderBy("place", "doc_id", "quality").select("least.text", "quality").collect()
     return fit([r.text for r in rows], [int(r.quality == 1) for r in rows])
 
 

@@ -33,3 +33,11 @@ def test_junk_counts_wherever_it_is():
 @pytest.mark.parametrize("text", [None, "", "a", "é" * 100_000])
 def test_without_both_classes_every_text_scores_half(text):
     assert quality.score(quality.fit(["a", "b"], [1, 1]), text) == 0.5
+
+
+def test_one_short_text_for_each_label(spark, monkeypatch):
+    monkeypatch.setattr(quality, "fit", lambda texts, good: sorted(zip(texts, good)))
+    rows = [(1, "a" * n) for n in range(5, 300)] + [(2, "b"), (2, "c" * 900), (3, "d" * 900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, quality int")
+    assert quality.learn(docs, labels, longest=500) == [("aaaaa", 1), ("b", 0)]
