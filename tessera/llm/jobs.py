@@ -7,12 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, html_text, order_minhash, quality, warc
+from tessera.llm import alignment, bpe, html_text, order_minhash, quality, warc
+from tessera.llm.decontamination import leaks
 from tessera.llm.exact_copies import exact_copies
 from tessera.llm.mixing import mix
 from tessera.llm.repeats import without_repeats
 from tessera.llm.sharding import place
 from tessera.llm.simhash import near_duplicates
+from tessera.llm.tables import stored
 from tessera.session import new_work_dir, read_table
 
 SHARDS = [f"shard-{n:03}" for n in range(256)]
@@ -23,6 +25,11 @@ def default_ranks() -> str:
     return f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/byte_bpe_multi_50k.tiktoken"
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """`docs` with a struct column `key` that tells rows apart which repeat an id."""
+    return docs.withColumn("key", F.struct(F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("row")))
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document, for writing a corpus in even parts that stay put when shards change."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "source", "n_chars")
@@ -131,3 +138,32 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and in which of its items."""
+    docs = keyed(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    found = leaks(docs, read_table(spark, data_dir, "benchmark"), key="key")
+    ids = F.array_sort(F.col("items").cast("array<string>"))
+    return found.select(
+        F.col("key.id").alias("doc_id"),
+        F.col("n_words").cast("long").alias("n_words"),
+        F.size("hit").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", ids), 256).alias("items_sha256"),
+        (F.size("hit") > 0).alias("contaminated"),
+    )
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, first: str | None = None, second: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how usual these meetings are in the corpus."""
+    folder = os.environ["TOKENIZER_DIR"] if first is None or second is None else ""
+    known = alignment.read_vocabularies(first or f"{folder}/byte_bpe_50k.json", second or f"{folder}/piece_bpe_32k.model")
+    docs = keyed(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = stored(alignment.align(docs, known, key="key").select("key", "n_a", "n_b", "n_groups", digest, "same", "pairs"), "aligned")
+    sums = alignment.agreement(aligned, alignment.link_counts(aligned, known), known)
+    # Every group ends in one link.
+    return aligned.join(sums, "key").select(
+        F.col("key.id").alias("doc_id"), "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )
