@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +25,10 @@ from tessera.llm.tables import stored
 
 #: Characters that are encoded together.  A longer text is encoded alone.
 _CHARS = 1 << 19
+#: A space between two other characters always starts a new word of a byte-level tokenizer.
+_CUT = re.compile(r" (?<=\S )(?=\S)")
+#: Pieces between such spaces whose tokens a task remembers, and the longest of them.
+_REMEMBERED, _SHORT = 250_000, 64
 #: Pairs of ids whose counts are sent to all tasks.  Each of the others holds less than this part of all links.
 SENT = 1_000_000
 
@@ -88,19 +94,33 @@ class _Aligner:
         self.pieces = [pa.array(p, pa.large_binary()) for p in (known.first, known.second)]
         self.sizes = [np.array(list(map(len, p)), np.int64) for p in (known.first, known.second)]
         self.same, self.width = known.same, len(known.second)
+        self.remembered: dict[str, bytes] = {}
         # How an id is written inside a group's side and at its end.
         written = [f"{n}{mark}" for size, end in ((len(known.first), "|"), (len(known.second), ";")) for mark in (",", end) for n in range(size)]
         self.written = pa.array(written, pa.large_string())
 
+    def _first_ids(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of the first tokenizer for each text after a space; empty texts have none."""
+        cut = [_CUT.split(text) if text else [] for text in texts]
+        if len(self.remembered) > _REMEMBERED:
+            self.remembered.clear()
+        new = list(set(chain.from_iterable(cut)) - self.remembered.keys())
+        encoded = self.first.encode_batch_fast([f" {piece}" for piece in new], add_special_tokens=False)
+        self.remembered.update((piece, np.array(e.ids, np.int32).tobytes()) for piece, e in zip(new, encoded))
+        found = [np.frombuffer(b"".join(map(self.remembered.__getitem__, pieces)), np.int32) for pieces in cut]
+        for piece in new:
+            if len(piece) > _SHORT:
+                del self.remembered[piece]
+        return found
+
     def align(self, texts: list[str]) -> dict[str, pa.Array]:
-        spaced = [f" {text}" if text else "" for text in texts]
-        whole = [text.encode() for text in spaced]
-        ids = [[e.ids for e in self.first.encode_batch_fast(spaced, add_special_tokens=False)], self.second.encode(texts, num_threads=1)]
+        whole = [f" {text}".encode() if text else b"" for text in texts]
+        ids = [self._first_ids(texts), [np.array(own, np.int32) for own in self.second.encode(texts, num_threads=1)]]
         fits = np.ones(len(texts), bool)
         flat = []
         for own, pieces in zip(ids, self.pieces):
             starts = _starts(np.fromiter(map(len, own), np.int64, len(own)))
-            tokens = np.fromiter((n for row in own for n in row), np.int64, starts[-1])
+            tokens = np.concatenate([np.zeros(0, np.int64), *own])
             joined = pieces.take(pa.array(tokens))
             ends = np.frombuffer(joined.buffers()[1], np.int64)[: len(tokens) + 1] if len(tokens) else np.zeros(1, np.int64)
             data = memoryview(joined.buffers()[2] or b"").cast("B")
