@@ -408,3 +408,51 @@ SELECT job_id, seq, row_idx, sent_at, arrived_at, newer_sent_at,
        floor((epoch_us(newer_sent_at) - epoch_us(sent_at)) / 1000)::BIGINT AS lateness_ms
 FROM prior WHERE sent_at < newer_sent_at
 """
+
+INVERTED_INDEX_JOB = _LINE_TOKENS + """
+SELECT word, file_id, line_no, list(pos::INTEGER ORDER BY pos) AS positions FROM tok GROUP BY word, file_id, line_no
+"""
+
+GRAM_MATRIX_JOB = f"""
+WITH u AS (SELECT row_number() OVER () AS r, matrix_id, vals FROM left_rows
+           WHERE row_idx IS NOT NULL AND vals IS NOT NULL AND {_NO_NULL.format(v='vals')}),
+w AS (SELECT matrix_id, len(vals) AS k, row_number() OVER (PARTITION BY matrix_id ORDER BY count(*) DESC, len(vals) DESC) AS place
+      FROM u GROUP BY matrix_id, len(vals)),
+c AS (SELECT r, u.matrix_id, generate_subscripts(vals, 1) - 1 AS i, unnest(vals)::BIGINT AS x
+      FROM u JOIN w ON u.matrix_id = w.matrix_id AND len(vals) = k AND place = 1),
+g AS (SELECT a.matrix_id, a.i, b.i AS j, {_WRAP.format(x='sum((a.x * b.x) & 4294967295)')} AS v FROM c a JOIN c b USING (r) GROUP BY ALL)
+SELECT matrix_id, i::BIGINT AS row_idx, list(v ORDER BY j) AS vals FROM g GROUP BY matrix_id, i
+"""
+
+SPARSE_PRODUCT_JOB = """
+WITH d AS (SELECT DISTINCT l_orderkey AS o, l_partkey AS p FROM lineitem WHERE l_partkey IS NOT NULL)
+SELECT a.p AS part_a, b.p AS part_b, count(*) AS orders FROM d a JOIN d b ON a.o = b.o AND a.p < b.p GROUP BY ALL
+"""
+
+PART_RECOMMENDATIONS_JOB = """
+WITH d AS (SELECT DISTINCT l_orderkey AS o, l_partkey AS p FROM lineitem WHERE l_partkey IS NOT NULL),
+c AS (SELECT a.p, b.p AS q, count(*) AS n FROM d a JOIN d b ON a.o = b.o AND a.p <> b.p GROUP BY ALL),
+bought AS (SELECT DISTINCT o_custkey AS c, p FROM orders JOIN d ON o = o_orderkey WHERE o_custkey IS NOT NULL),
+s AS (SELECT bought.c, q, sum(n)::BIGINT AS score FROM bought JOIN c USING (p) GROUP BY ALL),
+r AS (SELECT s.c, s.q, score, row_number() OVER (PARTITION BY s.c ORDER BY score DESC, s.q) AS place
+      FROM s ANTI JOIN bought b ON s.c = b.c AND s.q = b.p)
+SELECT c AS custkey, place::INTEGER AS rank, q AS partkey, score FROM r WHERE place <= 10
+"""
+
+STORED_ROW_ERRORS = f"""
+WITH {_JOBS},
+{_RIGHT_VALID},
+r AS (SELECT job_id, l.matrix_id, row_idx, vals,
+             CASE WHEN row_idx IS NULL THEN 'null_index' WHEN vals IS NULL THEN 'null_row'
+                  WHEN len(vals) <> k THEN 'wrong_width' WHEN NOT ({_NO_NULL.format(v='vals')}) THEN 'null_value' END AS reason
+      FROM jobs JOIN rm_valid v ON v.matrix_id = right_id JOIN left_rows l ON l.matrix_id = left_id WHERE kind = 'table')
+SELECT job_id, matrix_id, row_idx, vals, reason FROM r WHERE reason IS NOT NULL
+"""
+
+FILE_KEYWORDS_JOB = _LINE_TOKENS + """,
+c AS (SELECT file_id, word, count(*) AS cnt FROM tok GROUP BY ALL),
+f AS (SELECT word, count(*) AS n FROM c GROUP BY word),
+s AS (SELECT file_id, word, cnt, round(cnt * ln((SELECT count(DISTINCT file_id) FROM c) / n), 6) AS score FROM c JOIN f USING (word)),
+r AS (SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY score DESC, word) AS place FROM s WHERE score > 0)
+SELECT file_id, place::INTEGER AS rank, word, cnt, score FROM r WHERE place <= 10
+"""

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import sketches, words
+from tessera.operators.inverted_index import postings, read_index, write_index
 from tessera.operators.ordinal import quantile_boundaries
 from tessera.session import new_work_dir, read_table, spread
 from tessera.sinks.text import print_records, write_table
@@ -14,6 +15,7 @@ from tessera.sinks.text import print_records, write_table
 # reported, none below 0.08%; reporting at 0.09% with exact candidate counts
 # sits inside both bounds.
 FREQUENT_REPORT_FRACTION = 0.0009
+KEYWORDS = 10
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +97,29 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = text_lines(spark, data_dir)
     tokens = words.tokenize(lines, "line", ["file_id"])
     return sketches.distinct_words(tokens, lines, "file_id")
+
+
+def inverted_index_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Index every word of all text lines; `out` then holds a new version of the index beside the earlier ones.
+
+    Returns (word, file_id, line_no, positions).
+    """
+    target = out or new_work_dir(spark, "word-index")
+    write_index(postings(text_lines(spark, data_dir), ["file_id", "line_no"]), target)
+    return read_index(spark, target).drop("folder")
+
+
+def file_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that tell each file best from all others: (file_id, rank, word, cnt, score).
+
+    A word scores its occurrences in the file times the logarithm of how rare files with it are.
+    """
+    path = f"{new_work_dir(spark, 'file-words')}/counts"
+    write_table(word_count_by_file(spark, data_dir), path)
+    counts = spark.read.parquet(path)
+    files = counts.select("file_id").distinct().count()
+    spread_over = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    score = F.round(F.col("cnt") * F.log(F.lit(files) / F.col("files")), 6)
+    scored = counts.join(spread_over, "word").withColumn("score", score).where("score > 0")
+    rank = F.row_number().over(Window.partitionBy("file_id").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= KEYWORDS).select("file_id", "rank", "word", "cnt", "score")

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "product_jobs", "right_matrices", "left_rows", "matrix_lines", "row_arrivals", "text_lines",
-    "embeddings", "events", "documents",
+    "embeddings", "events", "documents", "orders", "lineitem",
 ]
 
 

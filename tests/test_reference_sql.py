@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import diff, duckdb_for, rows_of_spark, rows_of_sql
-from tessera.plans import embeddings, products, reference_sql, streams, words
+from tessera.plans import embeddings, matrices, orders, products, reference_sql, streams, words
 
 QUERIES = {
     "read_indexed_matrix": products.read_indexed_matrix,
@@ -45,6 +45,12 @@ QUERIES = {
     "word_count_by_file": words.word_count_by_file,
     "stream_window_latency": streams.stream_window_latency,
     "late_rows": streams.late_rows,
+    "inverted_index_job": words.inverted_index_job,
+    "file_keywords_job": words.file_keywords_job,
+    "gram_matrix_job": matrices.gram_matrix_job,
+    "stored_row_errors": matrices.stored_row_errors,
+    "sparse_product_job": orders.sparse_product_job,
+    "part_recommendations_job": orders.part_recommendations_job,
 }
 
 
