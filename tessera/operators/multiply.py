@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.intmath import add_masked_arrays, row_times_columns, wrap32
+from tessera.functions.kernels import product32, signed32
 from tessera.session import broadcast_limit_bytes, ensure_checkpoint_dir
 
 DEFAULT_TILE = 64
@@ -128,8 +129,7 @@ def _product_batches(batches, operands, key):
         for idx, b in groups:
             k, c = b.shape
             a = flat[starts[idx][:, None] + np.arange(k)]
-            prod = (a @ b) & 0xFFFFFFFF
-            out_vals[out_off[idx][:, None] + np.arange(c)] = prod.astype(np.uint32).view(np.int32)
+            out_vals[out_off[idx][:, None] + np.arange(c)] = signed32(product32(a, b))
         new_vals = pa.ListArray.from_arrays(pa.array(out_off.astype(np.int32)), pa.array(out_vals, type=pa.int32()))
         arrays = [new_vals if f.name == "vals" else batch.column(i) for i, f in enumerate(batch.schema)]
         yield pa.RecordBatch.from_arrays(arrays, schema=batch.schema)
@@ -186,8 +186,7 @@ def multiply_broadcast(a: DataFrame, b_rows: DataFrame, key: str | None) -> Data
     `b_rows` holds valid operands as distinct rows (key, row_idx, vals, k, c);
     their total size must already be checked against the broadcast limit.  The
     operands are shipped once as a broadcast variable and every Arrow batch of
-    `a` is multiplied with NumPy (int64 products wrap modulo 2^64, whose low 32
-    bits are exact).  Rows of `a` without exactly k non-null values are
+    `a` is multiplied with NumPy (exactly modulo 2^32, see `product32`).  Rows of `a` without exactly k non-null values are
     dropped.  Returns `a`'s columns with ``vals`` replaced by the product.
     """
     return PreparedOperands(b_rows, key).multiply(a)
@@ -228,8 +227,7 @@ def _block_products(batches):
             kl = int(soffs[r0 + 1] - soffs[r0])
             a = svals[soffs[r0] : soffs[r1]].reshape(r1 - r0, kl)
             b = cvals[coffs[c0] : coffs[c1]].reshape(c1 - c0, kl).T
-            prod = (a @ b) & 0xFFFFFFFF
-            parts.append(prod.reshape(-1))
+            parts.append(product32(a, b).reshape(-1))
             pair_of_row.extend([r] * (r1 - r0))
             row_ids.extend(range(r0, r1))
             widths.extend([c1 - c0] * (r1 - r0))
@@ -410,11 +408,11 @@ def _power_group(pdf):
     base = m & 0xFFFFFFFF
     while e:
         if e & 1:
-            result = base if result is None else (result @ base) & 0xFFFFFFFF
+            result = base if result is None else product32(result, base)
         e >>= 1
         if e:
-            base = (base @ base) & 0xFFFFFFFF
-    out = result.astype(np.uint32).view(np.int32)
+            base = product32(base, base)
+    out = signed32(result)
     return pd.DataFrame(
         {"key": pdf["key"].iloc[0], "row_idx": pdf["row_idx"].to_numpy(), "vals": [row.tolist() for row in out]}
     )
@@ -429,8 +427,7 @@ def matrix_power(
     `exponents` is (key, n) with n >= 1.  Returns (key, row_idx, vals).
 
     When every matrix fits the size limit, each key's matrix is raised in one
-    task with NumPy (int64 products wrap modulo 2^64, keeping the low 32 bits
-    exact).  Otherwise binary exponentiation runs as tiled products, cutting
+    task with NumPy.  Otherwise binary exponentiation runs as tiled products, cutting
     lineage with a reliable checkpoint after each one.
     """
     spark = m_rows.sparkSession

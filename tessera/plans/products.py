@@ -286,6 +286,41 @@ def batch_product_job(spark: SparkSession, data_dir: str, out: str | None = None
     return prod.select("job_id", "row_idx", "line")
 
 
+def _one_request(spark: SparkSession, n: int, seed: int) -> DataFrame:
+    return spark.createDataFrame([(0, n, seed)], "job_id bigint, n bigint, seed bigint")
+
+
+def write_seeded_product(spark: SparkSession, n: int, seed: int, out: str, single_file: bool = False) -> None:
+    """Write the product of the seeded n x n pair A and B to folder `out` as dense text in row order, replacing it."""
+    rows = seeded_product(random_matrix_rows(_one_request(spark, n, seed)))
+    write_dense(rows.select("row_idx", "vals"), out, single_file=single_file)
+
+
+def write_seeded_inputs(spark: SparkSession, n: int, seed: int, out: str) -> None:
+    """Write the seeded n x n pair as indexed text to the folders `out`/A and `out`/B, replacing them."""
+    rows = random_matrix_rows(_one_request(spark, n, seed))
+    for side in ("A", "B"):
+        write_indexed_text(rows.where(F.col("side") == side).select("row_idx", "vals"), f"{out}/{side}")
+
+
+def stream_seeded_product(spark: SparkSession, n: int, seed: int, out: str, max_records_per_file: int | None = None) -> DataFrame:
+    """Stream the seeded n x n matrix A through B and write the product as a text block to `out`/out/blocks: (row_idx, line).
+
+    Called again with the same folder, it goes on from its checkpoint there and repeats nothing.
+    """
+    from tessera.streaming.jobs import streaming_product_job as run_job
+
+    return run_job(spark, *_seeded_operands(_one_request(spark, n, seed)), out, max_records_per_file=max_records_per_file).select("row_idx", "line")
+
+
+def _seeded_operands(reqs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The left rows, the right rows with their shape, and the requests (job_id, n) of seeded products."""
+    rows = random_matrix_rows(reqs)
+    a = rows.where(F.col("side") == "A").select("job_id", "row_idx", "vals")
+    b = rows.where(F.col("side") == "B").select("job_id", "row_idx", "vals")
+    return a, b.withColumn("k", F.size("vals")).withColumn("c", F.size("vals")), reqs.select("job_id", "n")
+
+
 def _sha256_batches(batches):
     """mapInArrow body over (job_id, line) sorted by job then row: SHA-256 of each job's dense text."""
     import pyarrow as pa
@@ -396,11 +431,7 @@ def streaming_product_job(spark: SparkSession, data_dir: str, work_dir: str | No
     from tessera.streaming.jobs import streaming_product_job as run_job
 
     reqs = seeded_requests(read_table(spark, data_dir, "product_jobs"))
-    rows = random_matrix_rows(reqs)
-    a = rows.where(F.col("side") == "A").select("job_id", "row_idx", "vals")
-    b = rows.where(F.col("side") == "B").select("job_id", "row_idx", "vals")
-    b = b.withColumn("k", F.size("vals")).withColumn("c", F.size("vals"))
-    return run_job(spark, a, b, reqs.select("job_id", "n"), work_dir or new_work_dir(spark, "seeded-stream"))
+    return run_job(spark, *_seeded_operands(reqs), work_dir or new_work_dir(spark, "seeded-stream"))
 
 
 def table_product_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,14 @@ once, whatever the micro-batch boundaries.  Everything runs in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.text import count_record, word_tokens
 from tessera.sinks.text import print_records
 from tessera.streaming.runner import batch_path, foreach_batch, write_batch_parquet
-from tessera.streaming.upsert import MergeOnReadTable, VersionedTable
+from tessera.streaming.upsert import MergeOnReadTable, VersionedTable, complete_versions
 
 RUN_LENGTH = 100_000
 
@@ -105,3 +105,33 @@ def word_totals_upsert(lines: DataFrame, table: MergeOnReadTable, checkpoint: st
         table.merge(batch_word_counts(batch).select("word", F.col("m").alias("cnt")), batch_id)
 
     return foreach_batch(lines, handle, checkpoint, trigger)
+
+
+class DailyReport:
+    """The most frequent words of each day, over word counts that grow with each micro-batch.
+
+    Both the counts and the report are tables of change sets named by the batch
+    id, so a batch that runs again after a restart changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, top: int) -> None:
+        self.spark, self.top = spark, top
+        self.totals = MergeOnReadTable(spark, f"{path}/totals", ["day", "word"], "sum", ["cnt"])
+        self.days = MergeOnReadTable(spark, f"{path}/report", ["day"], "latest", ["words"], "batch_id")
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Count the words of a micro-batch (day, value) and rank those of its days anew."""
+        words = batch.select("day", F.explode(word_tokens(F.col("value"))).alias("word"))
+        self.totals.merge(words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("cnt")), batch_id)
+        days = [r["day"] for r in batch.select("day").distinct().collect()]
+        # Spark keeps the first rows of each task before it shuffles them, so no task ranks all words of a day.
+        rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("cnt"), "word"))
+        ranked = self.totals.read().where(F.col("day").isin(days)).withColumn("rank", rank).where(F.col("rank") <= self.top)
+        report = ranked.groupBy("day").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "cnt"))).alias("words"))
+        self.days.merge(report.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+
+    def read(self) -> DataFrame:
+        """The report as it stands: (day, rank, word, cnt)."""
+        if not complete_versions(self.spark, self.days.changes_path):
+            return self.spark.createDataFrame([], "day date, rank int, word string, cnt bigint")
+        return self.days.read().select("day", F.explode("words").alias("own")).select("day", "own.*")

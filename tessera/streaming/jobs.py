@@ -16,7 +16,11 @@ from pyspark.sql import types as T
 from tessera.streaming import counts, products
 from tessera.streaming.runner import foreach_batch, is_written, run, with_trigger, write_batch_parquet
 from tessera.streaming.upsert import MergeOnReadTable, complete_versions
-from tessera.sources.text import positions_in_batch, stream_lines
+from tessera.sources.indexed import parse_indexed
+from tessera.sources.text import positions_in_batch, read_lines, stream_lines
+
+#: Text files roll after this many records within a micro-batch.
+RECORDS_PER_FILE = 1_000_000
 
 ARRIVAL_SCHEMA = T.StructType(
     [
@@ -151,6 +155,78 @@ def word_totals_upsert_stream(
         return spark.createDataFrame([], "word string, cnt bigint")
 
 
+def daily_top_words(
+    spark: SparkSession, source_dir: str, work_dir: str, top: int = 10, max_files_per_trigger: int | None = 1, trigger: str | None = None
+) -> DataFrame:
+    """The most frequent words of each day on which text arrived: (day, rank, word, cnt).
+
+    Files lie in folders named `day=YYYY-MM-DD`.  Equal counts rank by word.  Counts
+    and the report of each day are kept in `work_dir` and brought up to date with
+    every micro-batch, so the report can be read at any time.
+    """
+    lines = stream_lines(spark, source_dir, max_files_per_trigger)
+    day = F.regexp_extract("file", r"/day=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1).cast("date")
+    report = counts.DailyReport(spark, work_dir, top)
+    run(foreach_batch(lines.select(day.alias("day"), "value"), report.update, f"{work_dir}/checkpoint", trigger))
+    return report.read()
+
+
+# --- matrix files -----------------------------------------------------------
+
+
+def import_matrices(spark: SparkSession, source_dir: str, jobs: DataFrame, work_dir: str) -> DataFrame:
+    """Import folders of indexed text, `file_id=<id>`, as matrix rows with one row for each index: (job_id, row_idx, vals).
+
+    `jobs` is (job_id, left_id, k): the file to read and how many values of a line
+    count.  Of several good lines with one index the last stays, by file name and
+    then place in the file.  Lines that can't be read never replace a row and go to
+    `work_dir`/quarantine.  The rows are written to `work_dir`/rows.
+    """
+    parsed = _parsed_files(read_lines(spark, source_dir), jobs)
+    _unreadable(parsed).write.parquet(f"{work_dir}/quarantine")
+    rows = MergeOnReadTable(spark, f"{work_dir}/rows", *MATRIX_ROWS)
+    rows.merge(parsed.where("reason is null"), 0)
+    return rows.read().select("job_id", "row_idx", "vals")
+
+
+def import_matrix_stream(
+    spark: SparkSession, source_dir: str, jobs: DataFrame, work_dir: str, max_files_per_trigger: int | None = 1, trigger: str | None = None
+) -> DataFrame:
+    """`import_matrices` for files that keep arriving: each micro-batch merges its rows into the table.
+
+    The result doesn't depend on how files are dealt over micro-batches, and calling
+    it again with the same `work_dir` reads new files only.
+    """
+    rows = MergeOnReadTable(spark, f"{work_dir}/rows", *MATRIX_ROWS)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = _parsed_files(positions_in_batch(batch), jobs).persist()
+        try:
+            write_batch_parquet(_unreadable(parsed), f"{work_dir}/quarantine", batch_id)
+            rows.merge(parsed.where("reason is null"), batch_id)
+        finally:
+            parsed.unpersist()
+
+    run(foreach_batch(stream_lines(spark, source_dir, max_files_per_trigger), handle, f"{work_dir}/checkpoint", trigger))
+    if not complete_versions(spark, rows.changes_path):
+        return spark.createDataFrame([], "job_id bigint, row_idx bigint, vals array<int>")
+    return rows.read().select("job_id", "row_idx", "vals")
+
+
+#: The table of imported rows: its keys, the merge rule, what is kept, and what tells the last line.
+MATRIX_ROWS = (["job_id", "row_idx"], "latest", ["vals"], "place")
+
+
+def _parsed_files(lines: DataFrame, jobs: DataFrame) -> DataFrame:
+    file_id = F.regexp_extract("file", r"/file_id=(-?[0-9]+)/", 1).cast("bigint")
+    named = lines.select(file_id.alias("file_id"), F.struct("file", "pos").alias("place"), F.col("pos").alias("line_no"), F.col("value").alias("line"))
+    return parse_indexed(named, jobs.select("job_id", "left_id", "k"))
+
+
+def _unreadable(parsed: DataFrame) -> DataFrame:
+    return parsed.where("reason is not null").select("job_id", "file_id", F.col("place.file").alias("file"), "line_no", "reason", "line")
+
+
 # --- matrix streams ---------------------------------------------------------
 
 
@@ -226,11 +302,12 @@ def stream_product_job(
     work_dir: str,
     max_files_per_trigger: int | None = 1,
     trigger: str | None = None,
+    max_records_per_file: int | None = RECORDS_PER_FILE,
 ) -> DataFrame:
     """Windowed products written as text blocks; returns (job_id, window_id, row_idx, line)."""
     rows = arrival_stream(spark, source_dir, max_files_per_trigger)
     out = f"{work_dir}/out"
-    queries = products.stream_product_job(rows, jobs, operands, out, f"{work_dir}/checkpoint", trigger)
+    queries = products.stream_product_job(rows, jobs, operands, out, f"{work_dir}/checkpoint", trigger, max_records_per_file)
     for q in queries:
         run(q)
     return _read_batches(spark, f"{out}/lines", "job_id bigint, window_id bigint, row_idx bigint, line string")
@@ -246,11 +323,12 @@ def file_product_job(
     writers: int | None = None,
     max_files_per_trigger: int | None = 1,
     trigger: str | None = None,
+    max_records_per_file: int | None = RECORDS_PER_FILE,
 ) -> DataFrame:
     """Indexed product lines of streamed matrix files; returns (job_id, file_id, line_no, row_idx, line)."""
     lines = matrix_line_stream(spark, source_dir, max_files_per_trigger)
     out = f"{work_dir}/out"
-    run(products.file_product_job(lines, jobs, operands, out, f"{work_dir}/checkpoint", trigger, strict, writers))
+    run(products.file_product_job(lines, jobs, operands, out, f"{work_dir}/checkpoint", trigger, strict, writers, max_records_per_file))
     return _read_batches(
         spark, f"{out}/rows", "job_id bigint, file_id bigint, line_no bigint, row_idx bigint, line string"
     )
@@ -263,6 +341,7 @@ def streaming_product_job(
     jobs: DataFrame,
     work_dir: str,
     trigger: str | None = None,
+    max_records_per_file: int | None = RECORDS_PER_FILE,
 ) -> DataFrame:
     """Stage A as indexed text, stream it back through B and gather each product by a count window.
 
@@ -277,6 +356,6 @@ def streaming_product_job(
         # Staged anew, A would look like new input to a job that starts again.
         write_indexed(a_rows, staged, "job_id")
     out = f"{work_dir}/out"
-    run(products.streaming_product_job_stream(spark, staged, jobs, b_rows, out, f"{work_dir}/checkpoint", trigger))
+    run(products.streaming_product_job_stream(spark, staged, jobs, b_rows, out, f"{work_dir}/checkpoint", trigger, max_records_per_file))
     lines = _read_batches(spark, f"{out}/lines", "job_id bigint, window_id bigint, row_idx bigint, line string")
     return lines.select("job_id", "row_idx", "line")
