@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, Struct
 #: How texts are split into words before any merge.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words that a task remembers before it starts to forget, which bounds its memory.
-REMEMBERED = 250_000
+REMEMBERED = 120_000
 #: Places that are tried together for a row of the rank map.
 _TRIED = 16_384
 #: More than any rank.  Added to the ids of pieces, it tells them from ranks; as a rank, it says that two pieces have no join.
@@ -147,15 +147,15 @@ class _Numbers(dict[str, int]):
         return -self.count
 
 
-class _Pieces(dict[str, list[int]]):
-    """The numbers of the words in each piece of text that follows a space."""
+class _Pieces(dict[str, bytes]):
+    """The numbers of the words in each piece of text that follows a space, as 32-bit integers."""
 
     def __init__(self, pattern: regex.Pattern, numbers: _Numbers) -> None:
         super().__init__()
         self.pattern, self.numbers = pattern, numbers
 
-    def __missing__(self, piece: str) -> list[int]:
-        found = [self.numbers[word] for word in self.pattern.findall(f" {piece}")]
+    def __missing__(self, piece: str) -> bytes:
+        found = array("i", map(self.numbers.__getitem__, self.pattern.findall(f" {piece}"))).tobytes()
         if len(piece) <= _SHORT:
             self[piece] = found
         return found
@@ -207,8 +207,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
                     numbers = _Numbers(shared.value, numbers.count)
                     pieces = _Pieces(pattern, numbers)
                 first, *rest = _CUT.split(value.as_py() or "")
-                words = chain(map(numbers.__getitem__, pattern.findall(first)), chain.from_iterable(map(pieces.__getitem__, rest)))
-                marked.append(np.fromiter(words, np.int32))
+                start = array("i", map(numbers.__getitem__, pattern.findall(first))).tobytes()
+                marked.append(np.frombuffer(start + b"".join(map(pieces.__getitem__, rest)), np.int32))
                 others.append(numbers.new)
                 numbers.new = []
             ends = pa.array(np.cumsum([0, *map(len, others)]), pa.int32())
@@ -223,28 +223,20 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
             new = batch.column(batch.num_columns - 1).flatten()
             ends = np.append(ends, ends[-1] + np.cumsum(new.value_lengths().to_numpy(), dtype=np.int64))
             flat = np.append(flat, new.flatten().to_numpy().astype(np.int32))
-            done = [_filled(row["marked"].values.to_numpy(), ends, flat) for row in batch.column(batch.num_columns - 2)]
-            yield batch.select(range(batch.num_columns - 2)).append_column(ids, _lists(done))
+            for part in (batch.slice(at, _ROWS) for at in range(0, batch.num_rows, _ROWS)):
+                done = [_filled(row.values.to_numpy(), ends, flat) for row in part.column(batch.num_columns - 2)]
+                yield part.select(range(batch.num_columns - 2)).append_column(ids, _lists(done))
 
     looked_up = StructType([StructField("marked", ArrayType(IntegerType())), StructField("others", ArrayType(ArrayType(LongType())))])
     looked = docs.mapInArrow(look_up, _with(kept, ids, looked_up))
-    filled = looked.select("*", encoded_words(f"`{ids}`.others", ranks).alias("own"))
+    filled = looked.select(*keep, F.col(f"`{ids}`.marked"), encoded_words(f"`{ids}`.others", ranks).alias("own"))
     return filled.mapInArrow(fill, _with(kept, ids, ArrayType(IntegerType())))
 
 
 def decoded(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that the token ids in the array column `ids` stand for, one piece after the other."""
     by_rank = {rank: piece for piece, rank in ranks.items()}
-    pieces = pa.array([by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)], pa.large_binary())
-
-    @F.arrow_udf("binary")
-    def join(batch: pa.Array) -> pa.Array:
-        # The pieces of all rows lie one after the other, so a row ends where its last piece does.
-        found = pieces.take(batch.flatten())
-        ends = np.frombuffer(found.buffers()[1], np.int64) if len(found) else np.zeros(1, np.int64)
-        rows = np.cumsum(np.append(0, batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
-        data = found.buffers()[2] or pa.py_buffer(b"")
-        whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(ends[rows].copy()), data])
-        return pc.if_else(batch.is_valid(), whole, None).cast(pa.binary())
-
-    return join(ids)
+    written = ",".join(by_rank.get(rank, b"").hex() for rank in range(max(by_rank) + 1))
+    # Joined as text, the pieces of a row are copied once.
+    pieces = F.split(F.lit(written), ",")
+    return F.unhex(F.array_join(F.transform(ids, lambda n: F.get(pieces, n)), ""))
