@@ -226,6 +226,20 @@ def square_jobs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return jobs, b_job
 
 
+def stored_product_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Table and square requests that can run, (job_id, left_id, right_id, k), and their right matrices.
+
+    Right matrices come from two tables, so `right_id` here tells these apart too.
+    """
+    every, found = requests(spark, data_dir), []
+    for kind, table in (("table", "right_matrices"), ("square", "left_rows")):
+        own = every.where(F.col("kind") == kind).select("job_id", "left_id", F.concat(F.lit(f"{table} "), "right_id").alias("right_id"))
+        rows = read_table(spark, data_dir, table).select(F.concat(F.lit(f"{table} "), "matrix_id").alias("right_id"), "row_idx", "vals")
+        found.append((own, valid_operands(rows.join(own.select("right_id").distinct(), "right_id", "left_semi"), "right_id")))
+    jobs, operands = (first.unionByName(second) for first, second in zip(*found))
+    return jobs.join(operands.select("right_id", "k").distinct(), "right_id"), operands
+
+
 def multiply_tiled_query(spark: SparkSession, data_dir: str, tile: int = 64) -> DataFrame:
     """A = left matrix, B = right matrix (both from left_rows) per square request, tiled."""
     jobs, b_job = square_jobs(spark, data_dir)

@@ -456,3 +456,15 @@ s AS (SELECT file_id, word, cnt, round(cnt * ln((SELECT count(DISTINCT file_id)
 r AS (SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY score DESC, word) AS place FROM s WHERE score > 0)
 SELECT file_id, place::INTEGER AS rank, word, cnt, score FROM r WHERE place <= 10
 """
+
+LIVE_PRODUCT_JOB = _STREAM_ROWS + f""",
+{_RIGHT_CELLS},
+newest AS (SELECT job_id, right_id, row_idx, max(seq) AS seq, arg_max(vals, seq) AS vals FROM kept GROUP BY ALL),
+nc AS (SELECT job_id, right_id, row_idx, seq, generate_subscripts(vals, 1) - 1 AS kk, unnest(vals) AS x FROM newest),
+p AS (SELECT nc.job_id, nc.row_idx, nc.seq, bc.j, {_WRAP.format(x='sum((nc.x::BIGINT * bc.y) & 4294967295)')} AS v
+      FROM nc JOIN bc ON nc.right_id = bc.matrix_id AND nc.kk = bc.kk GROUP BY ALL)
+SELECT job_id, row_idx, seq, list(v ORDER BY j) AS vals FROM p GROUP BY job_id, row_idx, seq
+"""
+
+_INDEXED_LINE = "SELECT job_id, row_idx, row_idx || ',' || array_to_string(vals, ' ') AS line FROM "
+LARGE_STREAM_PRODUCT_JOB = f"{_INDEXED_LINE} ({MULTIPLY_BROADCAST}) UNION ALL {_INDEXED_LINE} ({MULTIPLY_TILED})"

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.streaming import counts, products
-from tessera.streaming.runner import foreach_batch, is_written, run, with_trigger, write_batch_parquet
+from tessera.functions.text import indexed_line
+from tessera.operators.multiply import usable_row
+from tessera.streaming.runner import batch_path, foreach_batch, is_written, run, with_trigger, write_batch_parquet, write_batch_text
 from tessera.streaming.upsert import MergeOnReadTable, complete_versions
 from tessera.sources.indexed import parse_indexed
 from tessera.sources.text import positions_in_batch, read_lines, stream_lines
@@ -253,6 +255,72 @@ def current_rows_upsert(
         )
 
 
+def live_products(
+    spark: SparkSession,
+    source_dir: str,
+    jobs: DataFrame,
+    operands: DataFrame,
+    work_dir: str,
+    max_files_per_trigger: int | None = 1,
+    trigger: str | None = None,
+) -> DataFrame:
+    """The product of each stream's current rows, readable at any time: (job_id, row_idx, seq, vals).
+
+    `jobs` is (job_id, left_id, right_id, n, k, c).  The latest usable row at an index in
+    [0, n) counts, in whatever order rows are read; of each micro-batch only the latest rows
+    are multiplied.  Rows that don't count go to `work_dir`/quarantine.
+    """
+    times = products.multiplier(products._requested(operands, jobs), "right_id")
+    current = MergeOnReadTable(spark, f"{work_dir}/current", ["job_id", "row_idx"], "latest", ["vals"], "seq")
+    newest = MergeOnReadTable(spark, "", ["job_id", "row_idx"], "latest", ["vals", "right_id"], "seq")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counted, rejected = products._split_counting(batch, jobs)
+        write_batch_parquet(rejected.select("job_id", "left_id", "seq", "row_idx", "vals"), f"{work_dir}/quarantine", batch_id)
+        current.merge(times(newest.reduce(counted), ["job_id", "seq"]), batch_id)
+
+    run(foreach_batch(arrival_stream(spark, source_dir, max_files_per_trigger), handle, f"{work_dir}/checkpoint", trigger))
+    if not complete_versions(spark, current.changes_path):
+        return spark.createDataFrame([], "job_id bigint, row_idx bigint, seq bigint, vals array<int>")
+    return current.read().select("job_id", "row_idx", "seq", "vals")
+
+
+def large_products(
+    spark: SparkSession,
+    source_dir: str,
+    jobs: DataFrame,
+    operands: DataFrame,
+    work_dir: str,
+    max_files_per_trigger: int | None = 1,
+    trigger: str | None = None,
+    max_records_per_file: int | None = RECORDS_PER_FILE,
+) -> DataFrame:
+    """Stream stored matrix rows through right matrices of any size and write indexed lines: (job_id, row_idx, line).
+
+    `jobs` is (job_id, left_id, right_id, k), `operands` the valid right matrices.  Where these are too
+    large to send to every task, each micro-batch is multiplied tile by tile.  The lines go to text
+    files under `work_dir`/text, which roll with each micro-batch and after `max_records_per_file`
+    records; a trigger of at most 15 minutes bounds their age.  Unusable rows go to `work_dir`/quarantine.
+    """
+    times = products.multiplier(products._requested(operands, jobs), "right_id")
+    reader = spark.readStream.schema("matrix_id bigint, row_idx bigint, vals array<int>")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumnRenamed("matrix_id", "left_id").join(jobs.select("job_id", "left_id", "right_id", "k"), "left_id")
+        usable = F.col("row_idx").isNotNull() & usable_row(F.col("vals"), F.col("k"))
+        write_batch_parquet(rows.where(~F.coalesce(usable, F.lit(False))), f"{work_dir}/quarantine", batch_id)
+        lines = times(rows.where(usable), ["job_id"]).select("job_id", "row_idx", indexed_line(F.col("row_idx"), F.col("vals")).alias("line"))
+        write_batch_parquet(lines, f"{work_dir}/lines", batch_id)
+        # The product is read back, not worked out again.
+        written = spark.read.parquet(batch_path(f"{work_dir}/lines", batch_id))
+        write_batch_text(written.select("line"), f"{work_dir}/text", batch_id, max_records_per_file)
+
+    run(foreach_batch(reader.parquet(source_dir), handle, f"{work_dir}/checkpoint", trigger))
+    return _read_batches(spark, f"{work_dir}/lines", "job_id bigint, row_idx bigint, line string")
+
+
 def multiply_stream(
     spark: SparkSession,
     source_dir: str,
