@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 MASK32 = 0xFFFFFFFF
 #: Terms of a sum of products of 16-bit halves that a double still holds exactly.
@@ -30,3 +34,23 @@ def product32(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def signed32(values: np.ndarray) -> np.ndarray:
     """Values modulo 2^32 read as signed 32-bit integers."""
     return (values & MASK32).astype(np.uint32).view(np.int32)
+
+
+def runs(batches: Iterator[pa.RecordBatch], columns: int) -> Iterator[pa.RecordBatch]:
+    """Slices of sorted batches whose rows agree on the first `columns` columns.
+
+    A run that goes on in the next batch comes as several slices.
+    """
+    for batch in batches:
+        edge = np.ones(batch.num_rows + 1, bool)
+        edge[1:-1] = False
+        for column in batch.columns[:columns]:
+            edge[1:-1] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+        ends = np.flatnonzero(edge)
+        for start, end in zip(ends[:-1].tolist(), ends[1:].tolist()):
+            yield batch.slice(start, end - start)
+
+
+def stacked(lists: list[pa.ListArray]) -> np.ndarray:
+    """Lists of equal length as the rows of one array."""
+    return np.concatenate([part.flatten().to_numpy().reshape(len(part), -1) for part in lists])

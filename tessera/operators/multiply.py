@@ -12,13 +12,11 @@ Two physical strategies:
   the same product with JVM-side higher-order functions only (slower: they
   are interpreted per element), kept for plans that must avoid Python.
 * **Tiled** (`multiply_tiled`): neither side is gathered.  Left rows are hashed
-  into row groups of about `tile` rows and cut into k-slices; the right matrix
-  is cut into tile x tile blocks.  Each left block is replicated over the
-  column tiles and each right block over the row groups, so the join key
-  (key, row group, k tile, column tile) is evenly spread and every task sees
-  only tile-sized pieces.  Each block pair is multiplied with NumPy inside an
-  Arrow map; partial products are summed per output row and column tile, then
-  concatenated.
+  into row groups of about `tile` rows, and the rows of both sides are cut into
+  slices of `tile` values.  All slices of an output tile (key, row group,
+  column tile) meet in one task, sorted by k tile, and are multiplied with
+  NumPy as they stream by, so a task holds three tiles and sends on nothing but
+  finished values.
 
 `multiply` picks between them after measuring the right operands' size.
 """
@@ -26,17 +24,18 @@ Two physical strategies:
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.intmath import add_masked_arrays, row_times_columns, wrap32
-from tessera.functions.kernels import product32, signed32
-from tessera.session import broadcast_limit_bytes, ensure_checkpoint_dir
+from tessera.functions.intmath import row_times_columns
+from tessera.functions.kernels import MASK32, product32, runs, signed32, stacked
+from tessera.session import broadcast_limit_bytes, ensure_checkpoint_dir, if_small
 
-DEFAULT_TILE = 64
+DEFAULT_TILE = 512
 COPY_CHUNK = 10_000
 
 
@@ -192,59 +191,30 @@ def multiply_broadcast(a: DataFrame, b_rows: DataFrame, key: str | None) -> Data
     return PreparedOperands(b_rows, key).multiply(a)
 
 
-def _block_products(batches):
-    """mapInArrow body over joined block pairs (key, ct, arows, bcols).
+def _tile_products(batches):
+    """mapInArrow body over sorted slices (key, it, ct, kt, side, rid, part): one row (key, ct, rid, p) per left row.
 
-    For each pair, the left block (its rows' k-slices) times the right block
-    (its columns) with NumPy; emits one row per left row: (key, ct, rid, p),
-    p holding the partial sums modulo 2^32 as BIGINT.
+    An output tile (key, it, ct) adds up the products of all its k tiles here,
+    so only finished values leave the task.
     """
-    import numpy as np
     import pyarrow as pa
 
-    for batch in batches:
-        keys, cts, arows, bcols = (batch.column(i) for i in range(4))
-        roffs = arows.offsets.to_numpy()
-        roffs = roffs - roffs[0]
-        rows = arows.flatten()
-        rids = rows.field("rid")
-        slices = rows.field("a_slice")
-        soffs = slices.offsets.to_numpy()
-        soffs = soffs - soffs[0]
-        svals = slices.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-        boffs = bcols.offsets.to_numpy()
-        boffs = boffs - boffs[0]
-        cols = bcols.flatten()
-        coffs = cols.offsets.to_numpy()
-        coffs = coffs - coffs[0]
-        cvals = cols.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-        pair_of_row, row_ids, parts, widths = [], [], [], []
-        for r in range(batch.num_rows):
-            r0, r1 = int(roffs[r]), int(roffs[r + 1])
-            c0, c1 = int(boffs[r]), int(boffs[r + 1])
-            if r1 == r0 or c1 == c0:
-                continue
-            kl = int(soffs[r0 + 1] - soffs[r0])
-            a = svals[soffs[r0] : soffs[r1]].reshape(r1 - r0, kl)
-            b = cvals[coffs[c0] : coffs[c1]].reshape(c1 - c0, kl).T
-            parts.append(product32(a, b).reshape(-1))
-            pair_of_row.extend([r] * (r1 - r0))
-            row_ids.extend(range(r0, r1))
-            widths.extend([c1 - c0] * (r1 - r0))
-        offsets = np.zeros(len(widths) + 1, dtype=np.int32)
-        if widths:
-            offsets[1:] = np.cumsum(widths)
-        values = np.concatenate(parts) if parts else np.empty(0, dtype=np.int64)
-        take_pair = pa.array(pair_of_row, type=pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [
-                keys.take(take_pair),
-                cts.take(take_pair),
-                rids.take(pa.array(row_ids, type=pa.int64())),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=pa.int64())),
-            ],
-            names=["key", "ct", "rid", "p"],
-        )
+    for (key, _, ct), tile in groupby(runs(batches, 5), lambda run: tuple(run.column(i)[0] for i in range(3))):
+        total, rids = 0, []
+        for _, slices in groupby(tile, lambda run: run.column(3)[0]):
+            slices = list(slices)
+            left = [run for run in slices if run.column(4)[0].as_py() == 0]
+            if not left:
+                break
+            rids = [run.column(5) for run in left]
+            right = [run.column(6) for run in slices if run.column(4)[0].as_py() == 1]
+            total = (total + product32(stacked([run.column(6) for run in left]), stacked(right))) & MASK32
+        if rids:
+            count, width = total.shape
+            values = pa.array(signed32(total).ravel(), pa.int32())
+            product = pa.ListArray.from_arrays(pa.array(np.arange(count + 1) * width, pa.int32()), values)
+            columns = [pa.array([v.as_py()] * count, v.type) for v in (key, ct)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.concat_arrays(rids), product], names=["key", "ct", "rid", "p"])
 
 
 def _cdiv(x: Column, t: int) -> Column:
@@ -265,94 +235,50 @@ def multiply_tiled(
     t = int(tile)
     carry = list(carry or [])
     shape = b_rows.select(key, "k", "c").dropDuplicates([key])
-    a_use = a.select(key, *carry, "row_idx", "vals").join(F.broadcast(shape), key).where(
-        usable_row(F.col("vals"), F.col("k"))
-    )
+    sizes = a.groupBy(key).agg(F.count(F.lit(1)).alias("m"))
+    tiles = [_cdiv(F.col(count), t).alias(name) for count, name in (("m", "nit"), ("k", "nkt"), ("c", "nct"))]
+    ensure_checkpoint_dir(a.sparkSession)
+    grid = if_small(shape.join(sizes, key).select(key, "k", *tiles).checkpoint())
     # Identical rows give identical products: multiply each once.
-    a_rows = a_use.groupBy(key, *carry, "row_idx", "vals", "k", "c").agg(F.count(F.lit(1)).alias("mult"))
+    usable = a.select(key, *carry, "row_idx", "vals").join(grid, key).where(usable_row(F.col("vals"), F.col("k")))
+    a_rows = usable.groupBy(key, *carry, "row_idx", "vals", "nit", "nkt", "nct").agg(F.count(F.lit(1)).alias("mult"))
     a_rows = a_rows.withColumn("h1", F.xxhash64("vals")).withColumn("h2", F.hash("vals"))
 
-    sizes = a_rows.groupBy(key).agg(F.count(F.lit(1)).alias("m"))
-    grid = shape.join(sizes, key).select(
-        key,
-        F.greatest(_cdiv(F.col("m"), t), F.lit(1)).alias("nit"),
-        _cdiv(F.col("k"), t).alias("nkt"),
-        _cdiv(F.col("c"), t).alias("nct"),
-    )
+    def cut(count: Column) -> Column:
+        """A row's values in `count` slices of at most t."""
+        return F.posexplode(F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.slice("vals", i * t + 1, F.lit(t))))
 
-    # Left blocks: rows hashed into row groups, cut into k-slices, replicated over column tiles.
-    a_sl = a_rows.join(F.broadcast(grid), key).select(
-        key,
-        F.pmod(F.col("h1"), F.col("nit").cast("bigint")).cast("int").alias("it"),
-        "nct",
-        F.struct("row_idx", "h1", "h2", "mult", *carry).alias("rid"),
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.col("nkt") - 1),
-                lambda kt: F.slice("vals", kt * t + 1, F.lit(t)),
-            )
-        ).alias("kt", "a_slice"),
-    )
-    a_blocks = a_sl.groupBy(key, "it", "kt", "nct").agg(
-        F.collect_list(F.struct("rid", "a_slice")).alias("arows")
-    )
-    a_blocks = a_blocks.select(
-        key, "it", "kt", F.explode(F.sequence(F.lit(0), F.col("nct") - 1)).alias("ct"), "arows"
-    )
+    def each(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
 
-    # Right blocks: tile x tile pieces stored as columns, replicated over row groups.
-    b_seg = b_rows.join(F.broadcast(grid), key).select(
-        key,
-        (F.col("row_idx") / t).cast("int").alias("kt"),
-        "row_idx",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.col("nct") - 1),
-                lambda ct: F.slice("vals", ct * t + 1, F.lit(t)),
-            )
-        ).alias("ct", "seg"),
-    )
-    b_cells = b_seg.select(key, "kt", "ct", "row_idx", F.posexplode("seg").alias("j", "v"))
-    b_cols = b_cells.groupBy(key, "kt", "ct", "j").agg(
-        F.sort_array(F.collect_list(F.struct("row_idx", "v"))).alias("_col")
-    )
-    b_blocks = b_cols.groupBy(key, "kt", "ct").agg(
-        F.sort_array(F.collect_list(F.struct("j", F.transform("_col", lambda e: e["v"]).alias("col")))).alias("_cols")
-    )
-    b_blocks = b_blocks.join(grid.select(key, "nit"), key).select(
-        key,
-        "kt",
-        "ct",
-        F.explode(F.sequence(F.lit(0), F.col("nit") - 1)).alias("it"),
-        F.transform("_cols", lambda e: e["col"]).alias("bcols"),
+    # Left rows are hashed into row groups and go to all column tiles; right rows go to all row groups.
+    group = F.pmod(F.col("h1"), F.col("nit").cast("bigint")).cast("int")
+    rid = F.struct("row_idx", "h1", "h2", "mult", *carry)
+    left = a_rows.select(key, group.alias("it"), "nct", rid.alias("rid"), cut(F.col("nkt")).alias("kt", "part"))
+    left = left.select(key, "it", each(F.col("nct")).alias("ct"), "kt", F.lit(0).alias("side"), "rid", "part", F.lit(0).cast("bigint").alias("row"))
+    right = b_rows.select(key, "row_idx", "vals").join(grid, key).select(
+        key, "nit", F.floor(F.col("row_idx") / t).cast("int").alias("kt"), F.col("row_idx").cast("bigint").alias("row"), cut(F.col("nct")).alias("ct", "part")
     )
+    no_rid = F.lit(None).cast(left.schema["rid"].dataType)
+    right = right.select(key, each(F.col("nit")).alias("it"), "ct", "kt", F.lit(1).alias("side"), no_rid.alias("rid"), "part", "row")
 
-    pairs = a_blocks.hint("merge").join(b_blocks, [key, "it", "kt", "ct"]).select(key, "ct", "arows", "bcols")
-    partial_schema = T.StructType(
+    slices = left.unionByName(right).repartition(key, "it", "ct").sortWithinPartitions(key, "it", "ct", "kt", "side", "rid", "row")
+    schema = T.StructType(
         [
-            T.StructField("key", pairs.schema[key].dataType),
+            T.StructField("key", slices.schema[key].dataType),
             T.StructField("ct", T.IntegerType()),
-            T.StructField("rid", pairs.schema["arows"].dataType.elementType["rid"].dataType),
-            T.StructField("p", T.ArrayType(T.LongType())),
+            T.StructField("rid", slices.schema["rid"].dataType),
+            T.StructField("p", T.ArrayType(T.IntegerType())),
         ]
     )
-    partial = pairs.mapInArrow(_block_products, partial_schema).withColumnRenamed("key", key)
-    summed = partial.groupBy(key, "rid", "ct").agg(F.collect_list("p").alias("ps"))
-    summed = summed.select(
-        key,
-        "rid",
-        "ct",
-        F.aggregate(
-            "ps", F.transform(F.element_at("ps", 1), lambda x: x * 0), add_masked_arrays
-        ).alias("s"),
-    )
-    rows = summed.groupBy(key, "rid").agg(F.sort_array(F.collect_list(F.struct("ct", "s"))).alias("_t"))
+    tiles = slices.drop("row").mapInArrow(_tile_products, schema).withColumnRenamed("key", key)
+    rows = tiles.groupBy(key, "rid").agg(F.sort_array(F.collect_list(F.struct("ct", "p"))).alias("_t"))
     rows = rows.select(
         key,
         *[F.col(f"rid.{c}").alias(c) for c in carry],
         F.col("rid.row_idx").alias("row_idx"),
         F.col("rid.mult").alias("mult"),
-        F.transform(F.flatten(F.transform("_t", lambda e: e["s"])), wrap32).alias("vals"),
+        F.flatten(F.transform("_t", lambda e: e["p"])).alias("vals"),
     )
     # Copies are re-expanded in chunks of at most COPY_CHUNK, spread over tasks,
     # so a row repeated a huge number of times never becomes one huge array.
@@ -396,28 +322,6 @@ def multiplier(
     return lambda a, carry: multiply_tiled(a.select(key, *carry, "row_idx", "vals"), b_rows, key, tile, carry)
 
 
-def _power_group(pdf):
-    """applyInPandas body: one key's square matrix raised to its exponent, wrapping at 32 bits."""
-    import numpy as np
-    import pandas as pd
-
-    pdf = pdf.sort_values("row_idx")
-    m = np.array([list(v) for v in pdf["vals"]], dtype=np.int64)
-    e = int(pdf["n"].iloc[0])
-    result = None
-    base = m & 0xFFFFFFFF
-    while e:
-        if e & 1:
-            result = base if result is None else product32(result, base)
-        e >>= 1
-        if e:
-            base = product32(base, base)
-    out = signed32(result)
-    return pd.DataFrame(
-        {"key": pdf["key"].iloc[0], "row_idx": pdf["row_idx"].to_numpy(), "vals": [row.tolist() for row in out]}
-    )
-
-
 def matrix_power(
     m_rows: DataFrame, exponents: DataFrame, key: str, tile: int = DEFAULT_TILE, limit_bytes: int | None = None
 ) -> DataFrame:
@@ -426,30 +330,9 @@ def matrix_power(
     `m_rows` holds valid square matrices (key, row_idx, vals, k, c) with k = c;
     `exponents` is (key, n) with n >= 1.  Returns (key, row_idx, vals).
 
-    When every matrix fits the size limit, each key's matrix is raised in one
-    task with NumPy.  Otherwise binary exponentiation runs as tiled products, cutting
+    Binary exponentiation by distributed products of all keys at once, cutting
     lineage with a reliable checkpoint after each one.
     """
-    spark = m_rows.sparkSession
-    limit = broadcast_limit_bytes(spark) if limit_bytes is None else limit_bytes
-    biggest = m_rows.groupBy(key).agg(F.sum(F.size("vals")).alias("_cells")).agg(F.max("_cells")).first()[0]
-    if biggest is not None and 4 * int(biggest) <= limit:
-        rows = m_rows.select(F.col(key).alias("key"), "row_idx", "vals").join(
-            exponents.select(F.col(key).alias("key"), "n"), "key"
-        )
-        schema = T.StructType(
-            [
-                T.StructField("key", m_rows.schema[key].dataType),
-                T.StructField("row_idx", T.LongType()),
-                T.StructField("vals", T.ArrayType(T.IntegerType())),
-            ]
-        )
-        powered = rows.groupBy("key").applyInPandas(_power_group, schema)
-        return powered.select(F.col("key").alias(key), "row_idx", "vals")
-    return _power_by_products(m_rows, exponents, key, tile)
-
-
-def _power_by_products(m_rows: DataFrame, exponents: DataFrame, key: str, tile: int) -> DataFrame:
     spark = m_rows.sparkSession
     ensure_checkpoint_dir(spark)
     max_n = exponents.agg(F.max("n")).first()[0]
@@ -467,7 +350,7 @@ def _power_by_products(m_rows: DataFrame, exponents: DataFrame, key: str, tile:
             result = base_sel
         else:
             have = result.select(key).distinct()
-            times = multiply(result.join(selected, key, "left_semi"), base_sel, key, tile)
+            times = multiply(result.join(selected, key, "left_semi"), base_sel, key, tile, limit_bytes)
             times = times.join(base.select(key, "k", "c").dropDuplicates([key]), key)
             first = base_sel.join(have, key, "left_anti")
             keep = result.join(selected, key, "left_anti")
@@ -476,6 +359,6 @@ def _power_by_products(m_rows: DataFrame, exponents: DataFrame, key: str, tile:
         if b + 1 < bits:
             remaining = exps.where(F.shiftright("n", b + 1) > 0).select(key)
             sq_in = base.join(remaining, key, "left_semi")
-            squared = multiply(sq_in, sq_in, key, tile).join(base.select(key, "k", "c").dropDuplicates([key]), key)
+            squared = multiply(sq_in, sq_in, key, tile, limit_bytes).join(base.select(key, "k", "c").dropDuplicates([key]), key)
             base = squared.select(key, "row_idx", "vals", "k", "c").checkpoint()
     return result.select(key, "row_idx", "vals")

@@ -84,8 +84,8 @@ def with_ordinal(
     The per-group counts are aggregated map-side and materialized once with a
     reliable checkpoint (they are far smaller than the rows), so every prefix
     table reads them without recomputing the input.  The rows themselves are
-    shuffled once, by (keys, levels), for the local rank, and the offset table
-    joins them on that same partitioning.
+    shuffled once, by (keys, levels), for the local rank, and the offset table,
+    which carries the totals too, joins them on that same partitioning.
     """
     ensure_checkpoint_dir(df.sparkSession)
     group = keys + levels
@@ -105,18 +105,18 @@ def with_ordinal(
     start = starts[0]
     for s in starts[1:]:
         start = start + s
-    offsets = offsets.select(*group, start.cast("bigint").alias("_start"))
+    told = []
+    if total is not None and keys:
+        offsets = offsets.join(counts.groupBy(*keys).agg(F.sum("_n").cast("bigint").alias(total)), keys)
+        told = [total]
+    offsets = offsets.select(*group, start.cast("bigint").alias("_start"), *told)
     ranked = df.withColumn("_local", F.row_number().over(Window.partitionBy(*group).orderBy(*order)) - 1)
     # Build the hash table on the offsets: the ranked rows are already
     # partitioned by the group and must never be broadcast, whatever the
     # optimizer estimates from compressed input sizes.
     out = ranked.join(offsets.hint("shuffle_hash"), group)
     out = out.withColumn(ordinal, F.col("_start") + F.col("_local")).drop("_start", "_local")
-    if total is not None:
-        if keys:
-            totals = counts.groupBy(*keys).agg(F.sum("_n").cast("bigint").alias(total))
-            out = out.join(totals.hint("shuffle_hash"), keys)
-        else:
-            n = counts.agg(F.sum("_n")).first()[0] or 0
-            out = out.withColumn(total, F.lit(int(n)).cast("bigint"))
+    if total is not None and not keys:
+        n = counts.agg(F.sum("_n")).first()[0] or 0
+        out = out.withColumn(total, F.lit(int(n)).cast("bigint"))
     return out

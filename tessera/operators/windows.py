@@ -16,20 +16,28 @@ from tessera.operators.ordinal import add_quantile_bucket, with_bucket, with_ord
 
 
 def window_positions(
-    rows: DataFrame, n: Column, keys: list[str], order: str, boundaries: list[float] | None = None
+    rows: DataFrame,
+    n: Column,
+    keys: list[str],
+    order: str,
+    boundaries: list[float] | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Rows with ``_ord`` (rank within key by `order`), ``window_id`` and ``complete``.
 
     `n` is the window size, constant within a key.  A row is in a complete
     window when its rank is below n times the number of whole windows.
     `boundaries` are quantile cut points of `order`; pass cut points taken from
-    the raw order column to avoid extra passes over `rows`.
+    the raw order column to avoid extra passes over `rows`.  Rows of `earlier`,
+    with the same columns, come before all of `rows`.
     """
     r = rows.withColumn("_n_win", n.cast("bigint"))
     if boundaries is None:
         r = add_quantile_bucket(r, order, "_bucket")
     else:
         r = with_bucket(r, order, "_bucket", boundaries)
+    if earlier is not None:
+        r = r.unionByName(earlier.withColumn("_n_win", n.cast("bigint")).withColumn("_bucket", F.lit(-1)))
     r = with_ordinal(r, keys, [order], ["_bucket"], ordinal="_ord", total="_total")
     whole = F.floor(F.col("_total") / F.col("_n_win")) * F.col("_n_win")
     return (
@@ -61,21 +69,26 @@ def assemble_windows(windowed: DataFrame, n: Column, k: Column, keys: list[str],
     An index with no row holds k nulls.  Input rows carry ``row_idx`` in [0, n)
     and ``vals``.  Returns (keys..., window_id, matrix).
     """
-    w = windowed.withColumn("_n_win", n.cast("int")).withColumn("_k", k.cast("int"))
-    latest = w.groupBy(*keys, "window_id", "row_idx").agg(
-        F.max_by("vals", order).alias("vals"), F.first("_n_win").alias("_n_win"), F.first("_k").alias("_k")
-    )
-    per_window = latest.groupBy(*keys, "window_id").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("row_idx").cast("bigint"), "vals"))).alias("_m"),
-        F.first("_n_win").alias("_n_win"),
-        F.first("_k").alias("_k"),
+    w = windowed.withColumn("_n_win", n.cast("bigint")).withColumn("_k", k.cast("int"))
+    row = F.struct(F.col("row_idx").cast("bigint").alias("i"), F.col(order).alias("at"), "vals")
+    per_window = w.groupBy(*keys, "window_id").agg(
+        F.sort_array(F.collect_list(row)).alias("_rows"), F.first("_n_win").alias("_n_win"), F.first("_k").alias("_k")
     )
-    empty_row = F.array_repeat(F.lit(None).cast("int"), F.col("_k"))
-    matrix = F.transform(
-        F.sequence(F.lit(0).cast("bigint"), F.col("_n_win").cast("bigint") - 1),
-        lambda i: F.coalesce(F.try_element_at(F.col("_m"), i), empty_row),
+    # Sorted by index and arrival, the latest row of an index is the one before the next index.
+    rows = F.col("_rows")
+    latest = F.filter(rows, lambda r, at: ~F.get(rows, at + 1)["i"].eqNullSafe(r["i"]))
+    empty = F.array_repeat(F.lit(None).cast("int"), F.col("_k"))
+    missing = _missing(F.col("_n_win"), F.transform(rows, lambda r: r["i"]))
+    placed = F.concat(
+        F.transform(latest, lambda r: F.struct(r["i"].alias("i"), r["vals"].alias("vals"))),
+        F.transform(missing, lambda i: F.struct(i.alias("i"), empty.alias("vals"))),
     )
-    return per_window.select(*keys, "window_id", matrix.alias("matrix"))
+    return per_window.select(*keys, "window_id", F.transform(F.sort_array(placed), lambda r: r["vals"]).alias("matrix"))
+
+
+def _missing(n: Column, present: Column) -> Column:
+    """The indexes from 0 to n - 1 that `present` lacks, ascending."""
+    return F.array_except(F.sequence(F.lit(0).cast("bigint"), n - 1), present)
 
 
 def render_windows(assembled: DataFrame, keys: list[str]) -> DataFrame:
@@ -91,13 +104,9 @@ def window_gaps(windowed: DataFrame, n: Column, keys: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"),
         F.first("_n_win").alias("_n_win"),
     )
-    missing = F.filter(
-        F.sequence(F.lit(0).cast("bigint"), F.col("_n_win") - 1),
-        lambda i: ~F.array_contains(F.col("_present"), i),
-    )
     return per.select(
         *keys,
         "window_id",
-        missing.alias("missing"),
+        _missing(F.col("_n_win"), F.col("_present")).alias("missing"),
         (F.col("_rows") - F.size("_present")).cast("int").alias("replaced"),
     )

@@ -1,17 +1,21 @@
-"""Jobs over the embedding table: quantised products and count-window assembly."""
+"""Jobs over the embedding table: quantised products, count-window assembly and nearest vectors."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.multiply import multiply_broadcast
 from tessera.functions.text import dense_line
+from tessera.operators.multiply import multiply_broadcast
+from tessera.operators.nearest import nearest
 from tessera.operators.windows import assemble_windows, count_windows
 from tessera.session import read_table
 from tessera.sources.matrices import matrix_cells, quantised_embeddings
 
 WIDTH = 64
+#: Values from -LARGEST to below LARGEST are compared as whole multiples of 1 / SCALE.
+LARGEST, SCALE = 2, 1 << 20
+NEIGHBOURS = 10
 
 
 def embedding_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +49,26 @@ def embedding_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     a = quantised_embeddings(read_table(spark, data_dir, "embeddings"), WIDTH)
     rows = a.select(
-        F.lit(0).alias("_g"),
         F.col("row_idx").alias("seq"),
         F.pmod(F.col("row_idx"), F.lit(WIDTH)).alias("row_idx"),
         "vals",
     )
-    windowed = count_windows(rows, F.lit(WIDTH), keys=["_g"], order="seq")
-    assembled = assemble_windows(windowed, F.lit(WIDTH), F.lit(WIDTH), keys=["_g"], order="seq")
+    windowed = count_windows(rows, F.lit(WIDTH), keys=[], order="seq")
+    assembled = assemble_windows(windowed, F.lit(WIDTH), F.lit(WIDTH), keys=[], order="seq")
     return assembled.select(
         "window_id",
         F.posexplode("matrix").alias("row_idx", "row"),
     ).select("window_id", F.col("row_idx").cast("bigint"), dense_line(F.col("row")).alias("line"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most similar other vectors of each embedding: (vec_id, rank, neighbour_id, similarity).
+
+    Embeddings without exactly `WIDTH` values in range are skipped, as queries
+    and as neighbours.  Similarity is the exact product of the scaled values.
+    """
+    values = F.transform("embedding", lambda x: x.cast("double"))
+    in_range = F.forall(values, lambda x: F.coalesce((x >= -LARGEST) & (x < LARGEST), F.lit(False)))
+    rows = read_table(spark, data_dir, "embeddings").where((F.size("embedding") == WIDTH) & in_range)
+    scaled = F.transform(values, lambda x: F.floor(x * SCALE).cast("int"))
+    return nearest(rows.select("vec_id", scaled.alias("vals")), NEIGHBOURS)

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.text import dense_line, indexed_line
 from tessera.operators.multiply import matrix_power as power_of
-from tessera.operators.multiply import multiply, multiply_tiled
+from tessera.operators.multiply import DEFAULT_TILE, multiply, multiply_tiled
 from tessera.operators.ordinal import add_quantile_bucket, with_ordinal
 from tessera.operators.shape import matrix_shape, valid_operands
 from tessera.session import new_work_dir, read_table
@@ -240,7 +240,7 @@ def stored_product_requests(spark: SparkSession, data_dir: str) -> tuple[DataFra
     return jobs.join(operands.select("right_id", "k").distinct(), "right_id"), operands
 
 
-def multiply_tiled_query(spark: SparkSession, data_dir: str, tile: int = 64) -> DataFrame:
+def multiply_tiled_query(spark: SparkSession, data_dir: str, tile: int = DEFAULT_TILE) -> DataFrame:
     """A = left matrix, B = right matrix (both from left_rows) per square request, tiled."""
     jobs, b_job = square_jobs(spark, data_dir)
     left = read_table(spark, data_dir, "left_rows").select("matrix_id", "row_idx", "vals")

@@ -468,3 +468,18 @@ SELECT job_id, row_idx, seq, list(v ORDER BY j) AS vals FROM p GROUP BY job_id,
 
 _INDEXED_LINE = "SELECT job_id, row_idx, row_idx || ',' || array_to_string(vals, ' ') AS line FROM "
 LARGE_STREAM_PRODUCT_JOB = f"{_INDEXED_LINE} ({MULTIPLY_BROADCAST}) UNION ALL {_INDEXED_LINE} ({MULTIPLY_TILED})"
+
+NEAREST_VECTORS = """
+WITH scaled AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(x::DOUBLE * 1048576)) AS vals
+    FROM embeddings
+    WHERE len(embedding) = 64
+      AND len(list_filter(embedding, lambda x: x IS NOT NULL AND x::DOUBLE >= -2 AND x::DOUBLE < 2)) = 64
+), pairs AS (
+    SELECT a.vec_id, b.vec_id AS neighbour_id, list_inner_product(a.vals, b.vals)::BIGINT AS similarity
+    FROM scaled a JOIN scaled b ON a.vec_id <> b.vec_id
+)
+SELECT vec_id, row_number() OVER (PARTITION BY vec_id ORDER BY similarity DESC, neighbour_id) AS rank, neighbour_id, similarity
+FROM pairs
+QUALIFY rank <= 10
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
@@ -51,6 +52,11 @@ def broadcast_limit_bytes(spark: SparkSession) -> int:
     return min(value * 4, DEFAULT_BROADCAST_LIMIT)
 
 
+def if_small(df: DataFrame, row_bytes: int = 100) -> DataFrame:
+    """`df`, marked for broadcast if its rows, at `row_bytes` each, stay within the limit."""
+    return F.broadcast(df) if df.count() * row_bytes <= broadcast_limit_bytes(df.sparkSession) else df
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread rows over the cluster when a scan yields fewer partitions than cores.
 

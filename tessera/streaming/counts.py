@@ -2,8 +2,8 @@
 
 Each micro-batch counts its words with partial (map-side) aggregation, so a
 frequent word crosses the network once per task rather than once per
-occurrence.  Running counts then read the word totals written by the previous
-micro-batch and emit, for a word seen m times in the batch, the counts
+occurrence.  Running counts then look up these words' totals in a table of
+change sets and emit, for a word seen m times in the batch, the counts
 prior+1 .. prior+m: every count 1..T of a word with T occurrences is emitted
 once, whatever the micro-batch boundaries.  Everything runs in the JVM.
 """
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.functions.text import count_record, word_tokens
 from tessera.sinks.text import print_records
 from tessera.streaming.runner import batch_path, foreach_batch, write_batch_parquet
-from tessera.streaming.upsert import MergeOnReadTable, VersionedTable, complete_versions
+from tessera.streaming.upsert import MergeOnReadTable, complete_versions
 
 RUN_LENGTH = 100_000
 
@@ -46,14 +46,6 @@ def occurrence_counts(prior: DataFrame | None, batch_counts: DataFrame, run_leng
     return chunks.select("word", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("len") - 1)).alias("cnt"))
 
 
-def merged_totals(prior: DataFrame | None, batch_counts: DataFrame) -> DataFrame:
-    """(word, cnt) totals after adding a batch's counts (word, m)."""
-    if prior is None:
-        return batch_counts.select("word", F.col("m").alias("cnt"))
-    j = prior.join(batch_counts, "word", "full_outer")
-    return j.select("word", (F.coalesce(F.col("cnt"), F.lit(0)) + F.coalesce(F.col("m"), F.lit(0))).alias("cnt"))
-
-
 def batch_word_counts(batch: DataFrame, text: str = "value") -> DataFrame:
     """(word, m) for one micro-batch of lines, partially aggregated before the shuffle."""
     return batch.select(F.explode(word_tokens(F.col(text))).alias("word")).groupBy("word").agg(
@@ -72,26 +64,25 @@ def running_count_stream(
 ) -> StreamingQuery:
     """Per-occurrence running counts of a stream of lines, written per micro-batch under `out`.
 
-    Word totals are kept as a versioned table under `state`: each micro-batch
-    reads the newest totals written before it, emits counts prior+1 .. prior+m
-    for its words, and writes new totals.  Outputs and totals are keyed by the
+    Word totals are kept under `state` as a table of change sets: each micro-batch
+    looks up what its words had before it, emits counts prior+1 .. prior+m, and
+    writes only the counts it adds.  Outputs and change sets are keyed by the
     batch id, so a replayed batch rewrites exactly what it wrote before.  With
     `records`, a '(word,count)' column is added; with `console`, executors print
     the records.
     """
-    totals = VersionedTable(lines.sparkSession, state)
+    totals = MergeOnReadTable(lines.sparkSession, state, ["word"], "sum", ["cnt"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = batch_word_counts(batch).persist()
         try:
-            prior = totals.latest_before(batch_id)
-            rows = occurrence_counts(prior, counts)
+            rows = occurrence_counts(totals.rows_before(batch_id, counts), counts)
             if records:
                 rows = rows.withColumn("record", count_record(F.col("word"), F.col("cnt")))
             write_batch_parquet(rows, out, batch_id)
             if console and records:
                 print_records(batch.sparkSession.read.parquet(batch_path(out, batch_id)), "record")
-            totals.write(merged_totals(prior, counts), batch_id)
+            totals.merge(counts.select("word", F.col("m").alias("cnt")), batch_id)
         finally:
             counts.unpersist()
 

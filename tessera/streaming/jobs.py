@@ -18,6 +18,7 @@ from tessera.functions.text import indexed_line
 from tessera.operators.multiply import usable_row
 from tessera.streaming.runner import batch_path, foreach_batch, is_written, run, with_trigger, write_batch_parquet, write_batch_text
 from tessera.streaming.upsert import MergeOnReadTable, complete_versions
+from tessera.streaming.windows import on_windows
 from tessera.sources.indexed import parse_indexed
 from tessera.sources.text import positions_in_batch, read_lines, stream_lines
 
@@ -346,20 +347,12 @@ def assemble_stream(
     trigger: str | None = None,
 ) -> DataFrame:
     """Matrices of complete count windows per request, each emitted once: (job_id, window_id, matrix)."""
-    from tessera.streaming.windows import assemble_stream as windows_of
-
     rows = arrival_stream(spark, source_dir, max_files_per_trigger)
     counted, _ = products._split_counting(rows, jobs)
-    windows = windows_of(counted.withColumn("width", F.col("k")), "job_id", "seq")
     out = f"{work_dir}/windows"
-    writer = (
-        windows.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .outputMode("append")
-    )
-    run(with_trigger(writer, trigger).start())
-    return spark.read.parquet(out)
+    handle = on_windows(spark, f"{work_dir}/open", lambda matrices, batch_id: write_batch_parquet(matrices, out, batch_id))
+    run(foreach_batch(counted.withColumn("width", F.col("k")), handle, f"{work_dir}/checkpoint", trigger))
+    return _read_batches(spark, out, "job_id bigint, window_id bigint, matrix array<array<int>>")
 
 
 def stream_product_job(

@@ -34,7 +34,7 @@ from tessera.sources.indexed import parse_indexed
 from tessera.functions.text import dense_line, indexed_line
 from tessera.operators.multiply import multiplier, usable_row
 from tessera.streaming.runner import foreach_batch, with_trigger, write_batch_parquet, write_batch_text
-from tessera.streaming.windows import assemble_stream
+from tessera.streaming.windows import on_windows
 
 
 def _requested(operands: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -133,9 +133,9 @@ def stream_product_job(
     (arrivals of a request that do not count).  Returns the two queries.
     """
     counted, rejected = _split_counting(rows, jobs)
-    windows = assemble_stream(counted.withColumn("width", F.col("k")), "job_id", "seq")
-    handle = _write_windows(jobs, operands, out, False, max_records_per_file)
-    main = foreach_batch(windows, handle, f"{checkpoint}/windows", trigger)
+    write = _write_windows(jobs, operands, out, False, max_records_per_file)
+    handle = on_windows(rows.sparkSession, f"{checkpoint}/open", write)
+    main = foreach_batch(counted.withColumn("width", F.col("k")), handle, f"{checkpoint}/windows", trigger)
     quarantine = (
         rejected.select("job_id", "left_id", "seq", "row_idx", "vals").writeStream.format("parquet")
         .option("path", f"{out}/quarantine")
@@ -186,11 +186,10 @@ def file_product_job(
     return foreach_batch(lines, handle, checkpoint, trigger)
 
 
-def seeded_windows(staged: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Seeded left matrices from their staged indexed lines: (job_id, window_id, matrix).
+def seeded_rows(staged: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Rows of seeded left matrices from their staged indexed lines, ready for one count window of n rows each.
 
-    `staged` is a stream of (job_id, line); `jobs` is (job_id, n).  One count
-    window gathers the n rows of a request.
+    `staged` is a stream of (job_id, line); `jobs` is (job_id, n).
     """
     p = parsed_columns(F.col("line"), F.col("n"))
     parsed = staged.join(jobs.select("job_id", "n"), "job_id").select(
@@ -198,7 +197,7 @@ def seeded_windows(staged: DataFrame, jobs: DataFrame) -> DataFrame:
     )
     broken = F.raise_error(F.lit("staged matrix line could not be parsed"))
     checked = parsed.withColumn("row_idx", F.when(F.col("reason").isNull(), F.col("row_idx")).otherwise(broken))
-    return assemble_stream(checked.withColumn("width", F.col("n")).withColumn("seq", F.col("row_idx")), "job_id", "seq")
+    return checked.withColumn("width", F.col("n")).withColumn("seq", F.col("row_idx"))
 
 
 def streaming_product_job_stream(
@@ -222,5 +221,6 @@ def streaming_product_job_stream(
     )
     # Each request has a right matrix of its own, named as the request is.
     own = jobs.select("job_id", F.col("job_id").alias("right_id"), F.col("n").alias("c"))
-    handle = _write_windows(own, b_rows.withColumnRenamed("job_id", "right_id"), out, True, max_records_per_file)
-    return foreach_batch(seeded_windows(stream, jobs), handle, checkpoint, trigger)
+    write = _write_windows(own, b_rows.withColumnRenamed("job_id", "right_id"), out, True, max_records_per_file)
+    handle = on_windows(spark, f"{checkpoint}-open", write)
+    return foreach_batch(seeded_rows(stream, jobs), handle, checkpoint, trigger)

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import if_small
 from tessera.streaming.runner import batch_path
 
 
@@ -72,8 +73,19 @@ class MergeOnReadTable:
             snapshot = self._table_as_of(batch_id, snapshot_before=batch_id)
             snapshot.write.mode("overwrite").parquet(batch_path(self.snapshots_path, batch_id))
 
-    def _table_as_of(self, batch_id: int | None, snapshot_before: int | None = None) -> DataFrame:
-        """Newest usable snapshot plus the change sets after it up to `batch_id`, reduced."""
+    def rows_before(self, batch_id: int, wanted: DataFrame) -> DataFrame | None:
+        """The rows of keys in `wanted` as earlier batches left them, or None before the first batch.
+
+        Only these rows are reduced, however many keys the table has.
+        """
+        if not any(v < batch_id for v in complete_versions(self.spark, self.changes_path)):
+            return None
+        return self._table_as_of(batch_id - 1, wanted=wanted)
+
+    def _table_as_of(
+        self, batch_id: int | None, snapshot_before: int | None = None, wanted: DataFrame | None = None
+    ) -> DataFrame:
+        """Newest usable snapshot plus the change sets after it up to `batch_id`, reduced; of keys in `wanted` if given."""
         snaps = [
             v
             for v in complete_versions(self.spark, self.snapshots_path)
@@ -91,7 +103,7 @@ class MergeOnReadTable:
         df = parts[0]
         for p in parts[1:]:
             df = df.unionByName(p)
-        return self.reduce(df)
+        return self.reduce(df if wanted is None else df.join(if_small(wanted.select(*self.keys)), self.keys, "left_semi"))
 
     def read(self) -> DataFrame:
         """The current table."""

@@ -1,102 +1,56 @@
-"""Streaming tumbling count windows that assemble matrices.
-
-Rows of each key (one product request's stream) are gathered in Spark's state
-store with ``applyInPandasWithState``: the state holds the next window number
-and the rows of the unfinished window (fewer than n).  Each micro-batch's rows
-are sorted by their order column, appended, cut into windows of n rows, and
-every complete window is emitted once, in append mode, as a matrix whose row i
-is the latest row with index i (nulls where no row had the index).  With
-micro-batches arriving in order the result equals the batch form.
+"""Tumbling count windows over streams, which assemble matrices.
+
+Between micro-batches only the rows of unfinished windows are kept, fewer than
+n for each key, and the number of windows each key has had.  A micro-batch's
+rows are ranked behind the kept ones by the batch operator, so those of a
+single stream are spread over many tasks, and every complete window is emitted
+once, as a matrix whose row i is the latest row with index i (nulls where no row
+had the index).  With micro-batches arriving in order the result equals the
+batch form.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-WINDOW_STATE = T.StructType(
-    [
-        T.StructField("next_window", T.LongType()),
-        T.StructField("seqs", T.ArrayType(T.LongType())),
-        T.StructField("idxs", T.ArrayType(T.LongType())),
-        T.StructField("rows", T.ArrayType(T.ArrayType(T.IntegerType()))),
-    ]
-)
-
-
-def _window_output_schema(key: str) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField(key, T.LongType()),
-            T.StructField("window_id", T.LongType()),
-            T.StructField("matrix", T.ArrayType(T.ArrayType(T.IntegerType()))),
-        ]
-    )
-
+from collections.abc import Callable
 
-def _assemble(n: int, width: int, seqs, idxs, rows):
-    """Place one window's rows by index; the greatest seq wins; empty indexes hold nulls."""
-    best: dict[int, tuple[int, list]] = {}
-    for s, i, r in zip(seqs, idxs, rows):
-        i = int(i)
-        if i not in best or s > best[i][0]:
-            best[i] = (s, r)
-    out = []
-    for i in range(n):
-        if i in best:
-            out.append([None if v is None else int(v) for v in best[i][1]])
-        else:
-            out.append([None] * width)
-    return out
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.operators.windows import assemble_windows, window_positions
+from tessera.session import if_small
+from tessera.streaming.upsert import VersionedTable
 
-def make_window_function(key: str, order: str):
-    """State function for `applyInPandasWithState` over (key, order, row_idx, vals, n, width)."""
 
-    def advance(group_key, pdfs, state):
-        import pandas as pd
+def on_windows(
+    spark: SparkSession, path: str, handle: Callable[[DataFrame, int], None], key: str = "job_id", order: str = "seq"
+) -> Callable[[DataFrame, int], None]:
+    """A micro-batch handler that gives `handle` the matrices of complete windows: (key, window_id, matrix).
 
-        (kv,) = group_key
-        frames = [p for p in pdfs]
-        batch = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
-        if state.exists:
-            next_window, seqs, idxs, rows = state.get
-            seqs, idxs = [int(s) for s in seqs], [int(i) for i in idxs]
-            rows = [[int(x) for x in r] for r in rows]
-        else:
-            next_window, seqs, idxs, rows = 0, [], [], []
-        if len(batch) == 0:
-            return
-        n = int(batch["n"].iloc[0])
-        width = int(batch["width"].iloc[0])
-        batch = batch.sort_values(order, kind="stable")
-        seqs += [int(s) for s in batch[order]]
-        idxs += [int(i) for i in batch["row_idx"]]
-        rows += [[int(x) for x in v] for v in batch["vals"]]
-        whole = (len(seqs) // n) * n
-        ids, mats = [], []
-        for w0 in range(0, whole, n):
-            ids.append(next_window + w0 // n)
-            mats.append(_assemble(n, width, seqs[w0 : w0 + n], idxs[w0 : w0 + n], rows[w0 : w0 + n]))
-        state.update((next_window + whole // n, seqs[whole:], idxs[whole:], rows[whole:]))
-        if ids:
-            yield pd.DataFrame({key: [kv] * len(ids), "window_id": ids, "matrix": mats})
+    Its batches have (key, order, row_idx, vals, n, width): only rows that count
+    (index in [0, n), exactly `width` non-null values) should be passed.  What is
+    kept lies under `path`, named by the batch id, so a batch that runs again
+    after a restart starts from the same rows and emits the same windows.
+    """
+    open_rows, finished = VersionedTable(spark, f"{path}/rows"), VersionedTable(spark, f"{path}/finished")
+    columns = [key, order, "row_idx", "vals", "n", "width"]
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*columns).persist()
+        placed = window_positions(rows, F.col("n"), [key], order, earlier=open_rows.latest_before(batch_id)).persist()
+        try:
+            matrices = assemble_windows(placed.where("complete"), F.col("n"), F.col("width"), [key], order)
+            counts = placed.groupBy(key).agg(F.floor(F.max("_total") / F.max("n")).alias("windows"))
+            before = finished.latest_before(batch_id)
+            if before is not None:
+                matrices = matrices.join(if_small(before), key, "left").select(
+                    key, (F.col("window_id") + F.coalesce("windows", F.lit(0))).alias("window_id"), "matrix"
+                )
+                counts = before.unionByName(counts).groupBy(key).agg(F.sum("windows").alias("windows"))
+            handle(matrices, batch_id)
+            finished.write(counts, batch_id)
+            open_rows.write(placed.where(~F.col("complete")).select(*columns), batch_id)
+        finally:
+            placed.unpersist()
+            rows.unpersist()
 
     return advance
-
-
-def assemble_stream(rows: DataFrame, key: str = "job_id", order: str = "seq") -> DataFrame:
-    """Streaming matrices from count windows: (key, window_id, matrix), each window emitted once.
-
-    `rows` has (key, order, row_idx, vals, n, width): only rows that count
-    (index in [0, n), exactly `width` non-null values) should be passed.
-    """
-    cols = rows.select(key, order, "row_idx", "vals", "n", "width")
-    return cols.groupBy(key).applyInPandasWithState(
-        make_window_function(key, order),
-        _window_output_schema(key),
-        WINDOW_STATE,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )

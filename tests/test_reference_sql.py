@@ -29,6 +29,7 @@ QUERIES = {
     "product_job_check": products.product_job_check,
     "embedding_product_cells": embeddings.embedding_product_cells,
     "embedding_assembly": embeddings.embedding_assembly,
+    "nearest_vectors": embeddings.nearest_vectors,
     "document_word_totals": words.document_word_totals,
     "document_running_count": words.document_running_count,
     "event_count_windows": streams.event_count_windows,

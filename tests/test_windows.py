@@ -57,3 +57,15 @@ def test_ordinal_matches_row_number_with_a_hot_key(spark):
     g = {(r["key"], r["o"]): r["r"] for r in got.collect()}
     w = {(r["key"], r["o"]): r["r"] for r in want.collect()}
     assert g == w
+
+
+def test_rows_are_shuffled_once_to_rank_them_and_once_to_gather_them(spark, work):
+    arrivals(spark, [(n % 3, [n, n]) for n in range(50)]).write.parquet(f"{work}/rows")
+    win = count_windows(spark.read.parquet(f"{work}/rows"), F.lit(3), ["job_id"], "seq")
+    plan = assemble_windows(win, F.lit(3), F.lit(2), ["job_id"], "seq")._jdf.queryExecution().executedPlan().toString()
+    # All other exchanges carry counts, which have no values.
+    lines = plan.splitlines()
+    assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+    below = lines[next(n for n, line in enumerate(lines) if "Join" in line) :]
+    ranked = below[: next(n for n, line in enumerate(below) if "FileScan" in line)]
+    assert sum("Exchange hashpartitioning" in line for line in ranked) == 1
