@@ -351,7 +351,7 @@ def matrix_power(
         else:
             have = result.select(key).distinct()
             times = multiply(result.join(selected, key, "left_semi"), base_sel, key, tile, limit_bytes)
-            times = times.join(base.select(key, "k", "c").dropDuplicates([key]), key)
+            times = times.withColumns({"k": F.size("vals"), "c": F.size("vals")})
             first = base_sel.join(have, key, "left_anti")
             keep = result.join(selected, key, "left_anti")
             result = keep.unionByName(times.select(*keep.columns)).unionByName(first.select(*keep.columns))
@@ -359,6 +359,6 @@ def matrix_power(
         if b + 1 < bits:
             remaining = exps.where(F.shiftright("n", b + 1) > 0).select(key)
             sq_in = base.join(remaining, key, "left_semi")
-            squared = multiply(sq_in, sq_in, key, tile, limit_bytes).join(base.select(key, "k", "c").dropDuplicates([key]), key)
+            squared = multiply(sq_in, sq_in, key, tile, limit_bytes).withColumns({"k": F.size("vals"), "c": F.size("vals")})
             base = squared.select(key, "row_idx", "vals", "k", "c").checkpoint()
     return result.select(key, "row_idx", "vals")
