@@ -5,11 +5,14 @@ from single bytes: of all adjacent pieces whose join is in the vocabulary, the
 join of lowest rank comes first, until none is left.  The merges are a fold in
 Spark SQL over a literal map of ranks, applied once to each distinct word of a
 task's documents.  Words that are in the vocabulary themselves need no merges.
+The cost of a fold grows with the square of a word's length, so words of more
+than `LONG` bytes, such as encoded images, are merged with a heap instead.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 import re
 from array import array
 from collections.abc import Iterator
@@ -26,6 +29,8 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, Struct
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words that a task remembers before it starts to forget, which bounds its memory.
 REMEMBERED = 120_000
+#: The most bytes of a word that is merged by the fold.
+LONG = 256
 #: Places that are tried together for a row of the rank map.
 _TRIED = 16_384
 #: More than any rank.  Added to the ids of pieces, it tells them from ranks; as a rank, it says that two pieces have no join.
@@ -106,16 +111,50 @@ def encoded_words(words: str, ranks: dict[bytes, int]) -> Column:
     merged = f"concat(slice(s, 1, at - 3), array({before}, s[at - 1] + {_MORE}, {after}), slice(s, at + 3, size(s)))"
     step = f"if(array_min(s) >= {_MORE}, s, transform(array(cast(array_position(s, array_min(s)) as int)), at -> {merged})[0])"
     pieces = f"transform(filter(slice(s, 3, size(s) - 4), (item, i) -> i % 2 = 0), id -> id - {_MORE})"
-    fold = f"aggregate(slice(word, 1, size(word) div 2 - 2), word, (s, turn) -> {step}, s -> {pieces})"
+    turns = f"slice(word, 1, if(array_min(word) >= {_MORE}, 0, size(word) div 2 - 2))"
+    fold = f"aggregate({turns}, word, (s, turn) -> {step}, s -> {pieces})"
     return F.expr(f"transform(array({rank_map(ranks)}), ranks -> transform({words}, word -> {fold}))[0]")
 
 
-def spelled(words: list[str], single: np.ndarray, pairs: np.ndarray) -> pa.ListArray:
+def merged(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The token ids of a word of any length, in time that hardly grows faster than it."""
+    ends, starts = list(range(1, len(word) + 1)), list(range(-1, len(word)))
+
+    def join(start: int) -> tuple[int, int, int] | None:
+        """The join of the piece at `start` with the next: (rank, start, end)."""
+        end = ends[ends[start]] if ends[start] < len(word) else 0
+        rank = ranks.get(word[start:end]) if end else None
+        return None if rank is None else (rank, start, end)
+
+    heap = [found for start in range(len(word)) if (found := join(start))]
+    heapq.heapify(heap)
+    while heap:
+        found = heapq.heappop(heap)
+        _, start, end = found
+        # Pieces that were joined with others meanwhile have no end, or lead elsewhere.
+        if not ends[start] or join(start) != found:
+            continue
+        ends[ends[start]], ends[start], starts[end] = 0, end, start
+        for near in (starts[start], start):
+            if near >= 0 and (found := join(near)):
+                heapq.heappush(heap, found)
+    ids, start = [], 0
+    while start < len(word):
+        ids.append(ranks[word[start : ends[start]]])
+        start = ends[start]
+    return ids
+
+
+def spelled(words: list[str], single: np.ndarray, pairs: np.ndarray, ranks: dict[bytes, int]) -> pa.ListArray:
     """Words as the fold starts with them: single bytes, an end mark on either side, and the ranks of joins between.
 
     `single` has the ids of all bytes and of the end mark, `pairs` the ranks of their joins.
+    Long words come in their final pieces, between which there are no joins.
     """
     parts = [word.encode() for word in words]
+    done = {n: merged(part, ranks) for n, part in enumerate(parts) if len(part) > LONG}
+    for n, own in done.items():
+        parts[n] = bytes(len(own))
     sizes = np.fromiter(map(len, parts), np.int64, len(parts)) + 2
     ends = np.cumsum(sizes)
     symbols = np.full(int(sizes.sum()), 256, np.int64)
@@ -123,7 +162,11 @@ def spelled(words: list[str], single: np.ndarray, pairs: np.ndarray) -> pa.ListA
     inside[ends - 1] = inside[ends - sizes] = False
     symbols[inside] = np.frombuffer(b"".join(parts), np.uint8)
     # What stands behind the last symbol of a word leads to the next one and is left out.
-    items = np.stack([single[symbols] + _MORE, pairs[symbols, np.append(symbols[1:], 256)]], axis=1).ravel()
+    pieces, joins = single[symbols], pairs[symbols, np.append(symbols[1:], 256)]
+    for n, own in done.items():
+        inner = slice(ends[n] - 1 - len(own), ends[n] - 1)
+        pieces[inner], joins[inner] = own, _MORE
+    items = np.stack([pieces + _MORE, joins], axis=1).ravel()
     items = np.delete(items, 2 * ends - 1)
     return pa.ListArray.from_arrays(pa.array(np.append(0, 2 * ends - np.arange(1, len(ends) + 1)), pa.int32()), pa.array(items, pa.int64()))
 
@@ -191,7 +234,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
     docs = docs.select(*dict.fromkeys([*keep, text]))
     kept = docs.select(*keep).schema
     known = {word: rank for piece, rank in ranks.items() if "\ufffd" not in (word := piece.decode("utf-8", "replace"))}
-    shared = docs.sparkSession.sparkContext.broadcast(known)
+    shared, by_bytes = map(docs.sparkSession.sparkContext.broadcast, (known, ranks))
     pattern = regex.compile(PATTERN)
     single = np.array([*(ranks[bytes([b])] for b in range(256)), max(ranks.values()) + 1])
     pairs = np.full((257, 257), _MORE)
@@ -212,7 +255,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
                 others.append(numbers.new)
                 numbers.new = []
             ends = pa.array(np.cumsum([0, *map(len, others)]), pa.int32())
-            new = pa.ListArray.from_arrays(ends, spelled(list(chain.from_iterable(others)), single, pairs))
+            new = pa.ListArray.from_arrays(ends, spelled(list(chain.from_iterable(others)), single, pairs, by_bytes.value))
             found = pa.StructArray.from_arrays([_lists(marked), new], ["marked", "others"])
             yield batch.select(keep).append_column(ids, found)
 

@@ -1,4 +1,5 @@
 import os
+import random
 
 import pytest
 import tiktoken
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.llm import bpe
 from tessera.llm.jobs import default_ranks
 
-ODD = [None, "", " ", "\n\n  x", "it's we'll I'M", "a" * 700, "日本語のテスト 12345 ١٢٣", "<|endoftext|>", "\x1c\x1d x  y", "é́ ß İ 🎉🎉👩‍👩‍👧", "tab\t\tend  ",
+ODD = [None, "", " ", "\n\n  x", "it's we'll I'M", "a" * 700, "qzjx" * 30_000, "日本語のテスト 12345 ١٢٣", "<|endoftext|>", "\x1c\x1d x  y", "é́ ß İ 🎉🎉👩‍👩‍👧", "tab\t\tend  ",
        "the cat's hat " * 3000, "Thntblere of then, edtioner in inea", "zqxj" * 9, "0" * 40, "\U0010ffff\x00"]
 
 
@@ -29,6 +30,14 @@ def test_ids_equal_those_of_the_library(spark, ranks, remembered):
     assert bpe.encode(docs.limit(0), ranks).count() == 0
 
 
+def test_long_words_are_merged_as_short_ones_are(ranks):
+    library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(2)
+    for letters, size in (("a", 5_000), ("ab", 3_000), ("etaoinshr", 100_000), ("é日x", 2_000)):
+        word = "".join(rng.choices(letters, k=size))
+        assert bpe.merged(word.encode(), ranks) == library.encode_ordinary(word)
+
+
 def test_only_the_columns_asked_for_are_kept(spark, ranks):
     docs = spark.createDataFrame([(1, "a b", "x"), (2, None, "y")], "doc_id long, text string, source string")
     got = bpe.encode(docs, ranks, keep=["source"])
