@@ -30,13 +30,14 @@ CONTAINERS = frozenset(
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre hr br address caption figcaption summary legend title option".split())
 #: Elements whose own content is never text of the page.
 HIDDEN = frozenset("script style textarea select button iframe object svg canvas".split())
-#: Elements that are furniture, and words in class, id or role that mark furniture.
+#: Elements that are furniture, and words in class, id or role that mark furniture, blocks of text included.
 FURNITURE = frozenset("head nav footer aside form menu dialog template noscript".split())
 MARKS = frozenset(
-    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
-    cookie cookies disclaimer footer masthead menu menubar modal nav navbar navigation newsletter notice popup promo related
-    search share sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
+    disclaimer footer masthead menu menubar modal nav navbar navigation newsletter notice popup promo sidebar sponsor sponsored""".split()
 )
+#: Words that a story may use for parts of its own: inside an article they mark nothing, and the site's tree decides.
+VAGUE = frozenset("alert banner related search share social subscribe toolbar widget".split())
 #: Elements that such words do not make furniture; nor do they any container around an article.
 UNMARKED = frozenset("html body main article".split())
 #: Importance below which a branch is left out, and the fewest pages that can show what a site repeats.
@@ -71,15 +72,21 @@ class _Blocks(HTMLParser):
         self.open = [0]
         self.articles = 0
         self.block = ""
+        self.left_out = False
         self.hidden = ""
         self.text: list[str] = []
 
     def end_block(self) -> None:
-        if text := " ".join("".join(self.text).split()):
+        if (text := " ".join("".join(self.text).split())) and not self.left_out:
             self.blocks.append((self.open[-1], self.block, text))
             if self.block:
                 self.elements[self.open[-1]].children.append(self.block)
-        self.text, self.block = [], ""
+        self.text, self.block, self.left_out = [], "", False
+
+    def marks(self, words: list[str]) -> bool:
+        """Whether words of an element that starts here mark it as furniture."""
+        inside = any(self.elements[n].tag in ("article", "main") for n in self.open)
+        return not MARKS.isdisjoint(words) or not inside and not VAGUE.isdisjoint(words)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden:
@@ -89,7 +96,7 @@ class _Blocks(HTMLParser):
         elif tag in CONTAINERS:
             self.end_block()
             words = _named(attrs)
-            marked = not MARKS.isdisjoint(words)
+            marked = self.marks(words)
             if tag in ("article", "main") and not any(self.elements[n].tag in FURNITURE for n in self.open):
                 # Comments are often articles too; they say so, and come after the page's own.
                 if not marked or not self.articles:
@@ -102,7 +109,9 @@ class _Blocks(HTMLParser):
             self.open.append(len(self.elements) - 1)
         elif tag in BLOCKS:
             self.end_block()
-            self.block = ".".join([tag, *_named(attrs)]) if tag not in ("br", "hr") else ""
+            words = _named(attrs)
+            self.block = ".".join([tag, *words]) if tag not in ("br", "hr") else ""
+            self.left_out = self.marks(words)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:

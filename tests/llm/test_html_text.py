@@ -16,6 +16,8 @@ from tessera.llm.html_text import extract, main_text, unimportant
         ("<div class='Cookie-notice'>x</div><main>m<form>q</form></main><div id=comments>c</div>", "m"),
         ("<article><script>var t='</p>';</script><style>p{}</style><!-- c -->ok &#233; &copy;</article></div>", "ok é ©"),
         ("<header>top</header><article>a<div>b</article>after", "a b after"),
+        ("<article><p>a</p><p class='advert'>Buy</p>b<section id='share-prices'><p>Up</p></section><div class=search>c</div></article>", "a b Up c"),
+        ("<div class=search>find</div><p class=advert>Buy<br>more</p><article>a</article>", "more a"),
     ],
 )
 def test_declared_furniture(html, text):
