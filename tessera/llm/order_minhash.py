@@ -2,8 +2,8 @@
 
 A k-mer here is a run of k words together with the number of times it came
 before in the text.  Under each of several orders the least k-mer of a text is
-picked; picks are taken in small tuples, arranged as they stand in the text, and
-each tuple is hashed.  Two texts agree on a hash if they share these k-mers in
+picked; each pick is paired with the next two, and a pair is arranged as its k-mers stand in the text and
+hashed.  Two texts agree on a hash if they share these k-mers in
 the same order, so moved passages count as differences, as do changed ones.
 """
 
@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from tessera.llm.tables import text_or_empty
 from tessera.operators.ordinal import quantile_boundaries, with_bucket
 
-#: Tuples in a fingerprint and k-mers in a tuple.
-TUPLES, LENGTH = 32, 2
+#: Orders under which k-mers are picked, and how far apart in this list picks are that form a pair.
+ORDERS, APART = 64, (1, 2)
+#: Pairs in a fingerprint.  Fewer than one in a thousand texts that keep half of their k-mers agree on none.
+TUPLES = ORDERS * len(APART)
 #: Characters of a word at most; what is longer, as in scripts without spaces, counts as several.
 TOKEN = r"[^\x20\x09-\x0D]{1,16}"
 #: Documents that are ordered together, and the most such ranges; their first documents are broadcast.
@@ -30,7 +32,7 @@ _PLACE = (1 << 30) - 1
 def _orders() -> list[int]:
     """Numbers that put k-mers in a new order each when their bits are flipped by them."""
     rng = random.Random(0)
-    return [rng.getrandbits(34) - (1 << 33) << 30 for _ in range(TUPLES * LENGTH)]
+    return [rng.getrandbits(34) - (1 << 33) << 30 for _ in range(ORDERS)]
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
@@ -52,11 +54,16 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
         *(F.min(F.col("item").bitwiseXOR(F.lit(order))).alias(f"m{n}") for n, order in enumerate(orders))
     )
 
-    def hashed(first: int) -> Column:
-        picks = F.array(*(F.struct((p := F.col(f"m{n}").bitwiseXOR(F.lit(orders[n]))).bitwiseAND(F.lit(_PLACE)).alias("place"), F.shiftright(p, 30).alias("kmer")) for n in range(first, first + LENGTH)))
-        return F.hash(F.transform(F.sort_array(picks), lambda pick: pick["kmer"]))
+    # A pick has its place in the low bits and its k-mer above them.
+    picks = least.select(*keys, *(F.col(f"m{n}").bitwiseXOR(F.lit(order)).alias(f"p{n}") for n, order in enumerate(orders)))
 
-    return least.select(*keys, F.array(*(hashed(n * LENGTH) for n in range(TUPLES))).alias("print"))
+    def hashed(one: str, other: str) -> Column:
+        first = F.col(one).bitwiseAND(F.lit(_PLACE)) <= F.col(other).bitwiseAND(F.lit(_PLACE))
+        kmers = F.shiftright(one, 30), F.shiftright(other, 30)
+        return F.when(first, F.hash(*kmers)).otherwise(F.hash(*kmers[::-1]))
+
+    pairs = [hashed(f"p{n}", f"p{(n + apart) % ORDERS}") for apart in APART for n in range(ORDERS)]
+    return picks.select(*keys, F.array(*pairs).alias("print"))
 
 
 def likeness(left: str, right: str) -> Column:
@@ -91,12 +98,12 @@ def compare_with_next(docs: DataFrame, edit, about) -> DataFrame:
     firsts = firsts.select("range", "first", before.alias("before"))
     own = F.struct("range", F.lit(False).alias("guest"))
     stays = F.when(F.col("place") == F.col("first"), F.array(own, F.struct(F.col("before").alias("range"), F.lit(True).alias("guest")))).otherwise(F.array(own))
-    dealt = rows.join(F.broadcast(firsts), "range").select("doc_id", "text", "place", F.explode(stays).alias("at")).select("at.*", "doc_id", "text", "place")
-    # One range a task at most, so that the k-mers of a task fit in memory.
+    dealt = rows.join(F.broadcast(firsts), "range").select("text", "place", F.explode(stays).alias("at")).select("at.*", "text", "place")
+    # Both uses below need just these columns, so Spark shuffles the texts once.
     dealt = dealt.repartition(len(cuts) + 2, "range")
 
     in_order = Window.partitionBy("range").orderBy("guest", "place")
-    paired = dealt.select("range", "guest", "doc_id", "text", F.row_number().over(in_order).alias("row"), F.lead("text").over(in_order).alias("next"))
+    paired = dealt.select("range", "guest", F.col("place.doc_id").alias("doc_id"), "text", F.row_number().over(in_order).alias("row"), F.lead("text").over(in_order).alias("next"))
     texts = F.array(F.struct(F.lit(0).alias("version"), F.col("text")), F.struct(F.lit(1).alias("version"), edit(F.col("text"), F.col("next")).alias("text")))
     prints = fingerprints(paired.select("range", "row", F.explode(texts).alias("t")).select("range", "row", "t.*"), ["range", "row", "version"])
     versions = [F.max(F.when(F.col("version") == v, F.struct("print"))).alias(f"v{v}") for v in (0, 1)]

@@ -17,6 +17,18 @@ def test_likeness_follows_order_and_edits(spark):
     assert same[0] == same[1] == 1 and same[2] > 0.7 > same[3] > same[4]
 
 
+def test_texts_that_share_a_half_are_seldom_strangers(spark):
+    rng = random.Random(1)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    rows = []
+    for n in range(400):
+        own = [word() for _ in range(80)]
+        rows += [(n, 0, " ".join(own)), (n, 1, " ".join(own[:40] + [word() for _ in range(40)]))]
+    prints = omh.fingerprints(spark.createDataFrame(rows, "n int, version int, text string"), ["n", "version"]).groupBy("n").pivot("version", [0, 1]).agg(F.first("print"))
+    same = [r.same for r in prints.select(omh.likeness("`0`", "`1`").alias("same")).collect()]
+    assert sum(s == 0 for s in same) <= 1 and 0.07 < sum(same) / len(same) < 0.15
+
+
 def test_next_documents_over_several_ranges(spark, monkeypatch):
     monkeypatch.setattr(omh, "RANGE_ROWS", 7)
     rng = random.Random(3)
