@@ -25,7 +25,9 @@ from tessera.llm.tables import stored, text_or_empty
 
 LENGTH, GRAM = 100, 32
 #: Bits of the filter that tells q-grams which occur once.  When it fills up, more windows are looked at, none fewer.
-FILTER_BITS = 1 << 24
+FILTER_BITS = 1 << 26
+#: Texts whose pieces are compared before they are shuffled, which bounds memory.
+_ROWS = 1_000
 #: Windows of one text that are hashed together, and bytes that are sorted together.
 _BLOCK, _SORTED = 1 << 20, 1 << 22
 #: The most places of a q-gram whose surroundings are sorted together in one task.
@@ -175,7 +177,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def pieces(batches: Iterator[pa.RecordBatch], of_common: bool = False) -> Iterator[pa.RecordBatch]:
         bits, common = shared.value
-        for batch in batches:
+        for batch in (whole.slice(at, _ROWS) for whole in batches for at in range(0, whole.num_rows, _ROWS)):
             out: list[tuple] = []
             first: dict[tuple[int, bytes], tuple] = {}
             for i, h, value in zip(batch.column("id").to_pylist(), batch.column("hash").to_pylist(), batch.column("text")):
