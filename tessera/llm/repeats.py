@@ -26,6 +26,8 @@ from tessera.llm.tables import stored, text_or_empty
 LENGTH, GRAM = 100, 32
 #: Bits of the filter that tells q-grams which occur once.  When it fills up, more windows are looked at, none fewer.
 FILTER_BITS = 1 << 26
+#: Bits of a bitmap that Spark makes.
+_PART = 1 << 15
 #: Texts whose pieces are compared before they are shuffled, which bounds memory.
 _ROWS = 1_000
 #: Windows of one text that are hashed together, and bytes that are sorted together.
@@ -168,11 +170,13 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = rows.select("key", F.coalesce(F.col("key"), F.lit((1 << 63) - 1)).cast("long").alias("id"), F.xxhash64("text").alias("hash"), "text")
     counts = rows.select("text").mapInArrow(_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1")
     slot = F.pmod("gram", F.lit(FILTER_BITS))
-    marked = counts.select((slot / 64).cast("int").alias("word"), F.expr("shiftleft(1L, cast(pmod(gram, 64) as int))").alias("bit"), F.when(F.col("n") > COMMON, F.col("gram")).alias("common"))
-    marked = marked.groupBy("word").agg(F.bit_or("bit").alias("bits"), F.collect_list("common").alias("common")).toPandas()
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[marked["word"].to_numpy(np.int64)] = marked["bits"].to_numpy(np.int64)
-    common = np.array(sorted(g for grams in marked["common"] for g in grams), np.int64)
+    marked = counts.select((slot / _PART).cast("int").alias("part"), F.pmod(slot, F.lit(_PART)).alias("bit"), F.when(F.col("n") > COMMON, F.col("gram")).alias("common"))
+    marked = marked.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"), F.collect_list("common").alias("common")).collect()
+    bits = np.zeros((FILTER_BITS // _PART, _PART // 64), np.int64)
+    for row in marked:
+        bits[row["part"]] = np.frombuffer(row["bits"], np.int64)
+    bits = bits.ravel()
+    common = np.array(sorted(g for row in marked for g in row["common"]), np.int64)
     shared = docs.sparkSession.sparkContext.broadcast((bits, common))
 
     def pieces(batches: Iterator[pa.RecordBatch], of_common: bool = False) -> Iterator[pa.RecordBatch]:
