@@ -8,13 +8,15 @@ members agree, few rounds lead to `LENGTH`.
 Only suffixes that can have a partner enter.  Every window of `LENGTH` bytes is
 listed under the q-gram of least hash in it, which equal windows share wherever
 they stand.  Windows whose q-gram occurs once are unique and are passed over.
-Where a q-gram is so common that its surroundings would not fit in one task, its
-windows are grouped whole, each by itself, over all tasks.
+Where a q-gram has so many different surroundings that they would not fit in one
+task, its windows are grouped whole, each by itself, over all tasks.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +26,18 @@ from pyspark.sql import functions as F
 from tessera.llm.tables import stored, text_or_empty
 
 LENGTH, GRAM = 100, 32
-#: Bits of the filter that tells q-grams which occur once.  When it fills up, more windows are looked at, none fewer.
-FILTER_BITS = 1 << 26
+#: The least and the most bits of the filter that tells q-grams which occur once.  It grows with the q-grams
+#: that repeat; when it fills up, more windows are looked at, none fewer.
+FILTER_BITS, MOST_FILTER_BITS = 1 << 26, 1 << 30
+#: Bits of the filter for each q-gram that repeats, which lets about one in as many others pass.
+_BITS_EACH = 16
 #: Bits of a bitmap that Spark makes.
 _PART = 1 << 15
 #: Texts whose pieces are compared before they are shuffled, which bounds memory.
 _ROWS = 1_000
 #: Windows of one text that are hashed together, and bytes that are sorted together.
 _BLOCK, _SORTED = 1 << 20, 1 << 22
-#: The most places of a q-gram whose surroundings are sorted together in one task.
+#: The most different surroundings of a q-gram that are sorted together in one task.
 COMMON = 10_000
 _rng = np.random.default_rng(5)
 _VALUES = _rng.integers(1 << 63, size=256, dtype=np.uint64)
@@ -40,8 +45,8 @@ _FACTORS = _rng.integers(1 << 63, size=5, dtype=np.uint64) | np.uint64(1)
 _LOW = np.uint64((1 << 31) - 1)
 
 
-def windows(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of windows that share a q-gram: (its hash, first window, last window)."""
+def windows(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of windows that share a q-gram: (its hash, first window, last window, a hash of it and both ends of the run)."""
     for at in range(0, len(data) - LENGTH + 1, _BLOCK):
         part = data[at : at + _BLOCK + LENGTH - 1]
         grams = _VALUES[part]
@@ -58,7 +63,10 @@ def windows(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
             width += step
         place = (least & _LOW).astype(np.int64)
         first = np.flatnonzero(np.diff(place, prepend=-1))
-        yield grams[place[first]].view(np.int64), at + first, at + np.append(first[1:], len(place)) - 1
+        last = np.append(first[1:], len(place)) - 1
+        own = grams[place[first]]
+        look = (own * _FACTORS[1] + grams[first]) * _FACTORS[2] + grams[last + LENGTH - GRAM]
+        yield own.view(np.int64), at + first, at + last, look
 
 
 def repeated_windows(data: np.ndarray, starts: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -87,10 +95,25 @@ _SPAN = pa.schema([("id", pa.int64()), ("hash", pa.int64()), ("start", pa.int64(
 
 
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each q-gram occurs in a batch, and with how many different surroundings."""
     for batch in batches:
-        found = [gram for text in batch.column("text") for gram, _, _ in windows(_bytes(text))]
-        gram, n = np.unique(np.concatenate(found) if found else np.zeros(0, np.int64), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n.astype(np.int64))], ["gram", "n"])
+        found = [(gram, look) for text in batch.column("text") for gram, _, _, look in windows(_bytes(text))]
+        grams, looks = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
+        _, at, n = np.unique(looks, return_index=True, return_counts=True)
+        gram, own, looks = np.unique(grams[at], return_inverse=True, return_counts=True)
+        n = np.bincount(own, n, len(gram)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n), pa.array(looks.astype(np.int64))], ["gram", "n", "looks"])
+
+
+def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same bytes in as few spans (start, end) as possible, in order."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(out[-1][1], end)
+        else:
+            out.append((start, end))
+    return out
 
 
 def _resolved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,11 +191,16 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     rows = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
     rows = rows.select("key", F.coalesce(F.col("key"), F.lit((1 << 63) - 1)).cast("long").alias("id"), F.xxhash64("text").alias("hash"), "text")
-    counts = rows.select("text").mapInArrow(_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1")
-    slot = F.pmod("gram", F.lit(FILTER_BITS))
-    marked = counts.select((slot / _PART).cast("int").alias("part"), F.pmod(slot, F.lit(_PART)).alias("bit"), F.when(F.col("n") > COMMON, F.col("gram")).alias("common"))
+    counts = rows.select("text").mapInArrow(_grams, "gram long, n long, looks long").groupBy("gram").agg(F.sum("n").alias("n"), F.sum("looks").alias("looks"))
+    counts = stored(counts.where("n > 1").select("gram", F.when(F.col("looks") > COMMON, F.col("gram")).alias("common")), "grams")
+    size = FILTER_BITS
+    wanted = min(_BITS_EACH * counts.count(), MOST_FILTER_BITS)
+    while size < wanted:
+        size *= 2
+    slot = F.pmod("gram", F.lit(size))
+    marked = counts.select((slot / _PART).cast("int").alias("part"), F.pmod(slot, F.lit(_PART)).alias("bit"), "common")
     marked = marked.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"), F.collect_list("common").alias("common")).collect()
-    bits = np.zeros((FILTER_BITS // _PART, _PART // 64), np.int64)
+    bits = np.zeros((size // _PART, _PART // 64), np.int64)
     for row in marked:
         bits[row["part"]] = np.frombuffer(row["bits"], np.int64)
     bits = bits.ravel()
@@ -182,12 +210,12 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     def pieces(batches: Iterator[pa.RecordBatch], of_common: bool = False) -> Iterator[pa.RecordBatch]:
         bits, common = shared.value
         for batch in (whole.slice(at, _ROWS) for whole in batches for at in range(0, whole.num_rows, _ROWS)):
-            out: list[tuple] = []
+            known: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
             first: dict[tuple[int, bytes], tuple] = {}
             for i, h, value in zip(batch.column("id").to_pylist(), batch.column("hash").to_pylist(), batch.column("text")):
                 data = _bytes(value)
-                for gram, start, last in windows(data):
-                    slots = gram % FILTER_BITS
+                for gram, start, last, _ in windows(data):
+                    slots = gram % size
                     kept = np.flatnonzero(bits[slots >> 6] >> (slots & 63) & 1)
                     if len(common):
                         kept = kept[np.isin(gram[kept], common) == of_common]
@@ -199,7 +227,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                             first[g, piece] = row
                             row = other
                         if row != first[g, piece]:
-                            out.append((hash(row), *row, None))
+                            known[row[:2]].append(row[2:])
+            out = [(hash((own, span)), *own, *span, None) for own, spans in known.items() for span in _joined(spans)]
             out += [(g, *row, piece) for (g, piece), row in first.items()]
             kinds = [pa.int64()] * 5 + [pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 6, kinds)], ["gram", "id", "hash", "start", "end", "piece"])
@@ -217,16 +246,11 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         for batch in batches:
             sizes, runs, kept = [], [], []
             for value, found in zip(batch.column("text"), batch.column("spans").to_pylist()):
-                data, own = _bytes(value), []
-                for span in sorted((s["start"], s["end"]) for s in found or ()):
-                    if own and span[0] <= own[-1]["end"]:
-                        own[-1]["end"] = max(own[-1]["end"], span[1])
-                    else:
-                        own.append({"start": span[0], "end": span[1]})
-                ends = [0, *(e for s in own for e in (s["start"], s["end"])), len(data)]
+                data, own = _bytes(value), _joined([(s["start"], s["end"]) for s in found or ()])
+                ends = [0, *chain.from_iterable(own), len(data)]
                 kept.append(b"".join(data[a:b].tobytes() for a, b in zip(ends[::2], ends[1::2])))
                 sizes.append(len(data))
-                runs.append(own)
+                runs.append([{"start": start, "end": end} for start, end in own])
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sizes, pa.int64()), pa.array(runs, kind), pa.array(kept, pa.binary())], ["key", "n_bytes", "spans", "kept"])
 

@@ -69,3 +69,13 @@ def test_common_phrase_with_different_surroundings(spark, monkeypatch):
     monkeypatch.setattr(repeats, "COMMON", 20, raising=False)
     monkeypatch.setattr(repeats, "_resolved", bounded)
     assert {r.key: bytes(r.kept) for r in without_repeats(docs).collect()} == want
+
+
+def test_frequent_passage_with_few_surroundings_is_compared_once(spark, monkeypatch):
+    """However often a passage occurs, only its different surroundings are sorted, and no window is grouped by itself."""
+    rows = [(n, ("the " * 60 + "end ") * 3) for n in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    want = brute_force(rows)
+    monkeypatch.setattr(repeats, "COMMON", 40)
+    monkeypatch.setattr(repeats, "_repeated_singly", None)
+    assert {r.key: bytes(r.kept) for r in without_repeats(docs).collect()} == want
