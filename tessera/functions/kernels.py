@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 MASK32 = 0xFFFFFFFF
 #: Terms of a sum of products of 16-bit halves that a double still holds exactly.
 EXACT_TERMS = 1 << 20
+#: Values of a matrix that a task works on at once.
+HELD_VALUES = 1 << 20
 
 
 def product32(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -36,6 +38,14 @@ def signed32(values: np.ndarray) -> np.ndarray:
     return (values & MASK32).astype(np.uint32).view(np.int32)
 
 
+def sliced(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The rows of `batches` in slices that bound memory, where each row takes or gives up to `width` values."""
+    step = max(1, HELD_VALUES // max(1, width))
+    for batch in batches:
+        for start in range(0, batch.num_rows, step):
+            yield batch.slice(start, step)
+
+
 def runs(batches: Iterator[pa.RecordBatch], columns: int) -> Iterator[pa.RecordBatch]:
     """Slices of sorted batches whose rows agree on the first `columns` columns.
 

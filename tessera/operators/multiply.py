@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.intmath import row_times_columns
-from tessera.functions.kernels import MASK32, product32, runs, signed32, stacked
+from tessera.functions.kernels import MASK32, product32, runs, signed32, sliced, stacked
 from tessera.session import broadcast_limit_bytes, ensure_checkpoint_dir, if_small
 
 DEFAULT_TILE = 512
@@ -101,11 +101,8 @@ def _product_batches(batches, operands, key):
     import pyarrow.compute as pc
 
     mats = operands.value
-    for batch in batches:
+    for batch in sliced(batches, max((max(b.shape) for b in mats.values()), default=1)):
         n = batch.num_rows
-        if n == 0:
-            yield batch
-            continue
         vals = batch.column(batch.schema.get_field_index("vals"))
         flat = pc.list_flatten(vals).to_numpy(zero_copy_only=False).astype(np.int64)
         starts = pc.list_value_length(vals).to_numpy(zero_copy_only=False).astype(np.int64)

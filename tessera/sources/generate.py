@@ -23,6 +23,7 @@ from tessera.functions.intmath import (
     lcg_initial_state,
     lcg_jump,
 )
+from tessera.functions.kernels import sliced
 
 
 def seeded_requests(jobs: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def _generate_batches(batches):
     maps: dict[int, tuple] = {}
     m24 = np.uint64(MASK24)
     m48 = np.uint64(MASK48)
-    for batch in batches:
+    for batch in (part for whole in batches for part in sliced([whole], 2 * max(whole.column(1).to_pylist(), default=1))):
         jobs = batch.column(0).to_pylist()
         ns = batch.column(1).to_pylist()
         seeds = batch.column(2).to_pylist()

@@ -1,10 +1,15 @@
 import hashlib
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from reference import java_random_ints, matmul, seeded_pair, wrap
 from tessera.functions.intmath import lcg_draw, lcg_initial_state, lcg_jump, wrap32
-from tessera.sources.generate import random_matrix_rows
+from tessera.functions.kernels import HELD_VALUES
+from tessera.operators.multiply import _product_batches
+from tessera.sources.generate import _generate_batches, random_matrix_rows
 
 
 def test_wrap32_matches_twos_complement(spark):
@@ -69,3 +74,17 @@ def test_generators_agree(spark):
         a, b = seeded_pair(n, seed)
         assert [v for j, s, i, v in fast if j == job and s == "A"] == a
         assert [v for j, s, i, v in fast if j == job and s == "B"] == b
+
+
+def test_wide_rows_are_made_and_multiplied_in_small_parts():
+    n = 2000
+    requests = pa.RecordBatch.from_pydict({"job_id": [1] * n, "n": [n] * n, "seed": [42] * n, "row_idx": range(n)})
+    made = list(_generate_batches(iter([requests])))
+    assert sum(part.num_rows for part in made) == 2 * n
+    assert max(len(part.column(3).flatten()) for part in made) <= HELD_VALUES
+    rows = pa.Table.from_batches(made).combine_chunks().to_batches()[0]
+    operands = SimpleNamespace(value={1: np.ones((n, 1), np.int64)})
+    sums = list(_product_batches(iter([rows]), operands, "job_id"))
+    assert max(part.num_rows for part in sums) * n <= HELD_VALUES
+    want = [wrap(int(row.values.to_numpy().astype(np.int64).sum())) for row in rows.column(3)]
+    assert [row[0].as_py() for part in sums for row in part.column(3)] == want
