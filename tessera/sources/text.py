@@ -45,6 +45,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return with_line_positions(scan_lines(spark, path))
 
 
+def files_per_batch(spark: SparkSession, path: str, least: int = 16, batches: int = 16) -> int:
+    """How many files a micro-batch should read so that those under `path` take about `batches` of them.
+
+    Each micro-batch costs the same few jobs however little it reads, so a fixed
+    number of files makes a large backlog of small files slow.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(folder).getFileCount()
+    return max(least, -(-files // batches))
+
+
 def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of lines: (file, block_start, value); positions are added per micro-batch."""
     reader = spark.readStream.format("text").option("lineSep", "\n")
