@@ -92,17 +92,14 @@ class MergeOnReadTable:
             if (batch_id is None or v <= batch_id) and (snapshot_before is None or v < snapshot_before)
         ]
         base = snaps[-1] if snaps else -1
-        parts = []
-        if snaps:
-            parts.append(self.spark.read.parquet(batch_path(self.snapshots_path, base)))
+        parts = [batch_path(self.snapshots_path, base)] if snaps else []
         for v in complete_versions(self.spark, self.changes_path):
             if v > base and (batch_id is None or v <= batch_id):
-                parts.append(self.spark.read.parquet(batch_path(self.changes_path, v)))
+                parts.append(batch_path(self.changes_path, v))
         if not parts:
             raise FileNotFoundError(self.path)
-        df = parts[0]
-        for p in parts[1:]:
-            df = df.unionByName(p)
+        # All have the columns of the first.  Read as one, they cost no job and no scan for each.
+        df = self.spark.read.schema(self.spark.read.parquet(parts[0]).schema).parquet(*parts)
         return self.reduce(df if wanted is None else df.join(if_small(wanted.select(*self.keys)), self.keys, "left_semi"))
 
     def read(self) -> DataFrame:
