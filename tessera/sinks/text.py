@@ -12,6 +12,10 @@ Batch writers overwrite their target, and Spark ends every line in a newline.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,11 +67,14 @@ def write_dense(
     writer.text(path)
 
 
-def _print_partition(rows) -> None:
-    for r in rows:
-        print(r[0])
+def _printed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sys.stdout.write("".join(f"{value}\n" for value in batch.column(0).to_pylist()))
+        sys.stdout.flush()
+        yield batch.slice(0, 0)
 
 
 def print_records(df: DataFrame, column: str) -> None:
     """Print every value of `column` to the standard output of the executor holding it."""
-    df.select(column).foreachPartition(_print_partition)
+    values = df.select(column)
+    values.mapInArrow(_printed, values.schema).write.format("noop").mode("overwrite").save()

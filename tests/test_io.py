@@ -1,10 +1,14 @@
 import os
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tessera.sinks.text import write_dense, write_indexed
+from tessera.sinks.text import _printed, write_dense, write_indexed
 from tessera.sources.indexed import parse_indexed
-from tessera.sources.text import read_lines
+from tessera.sources.text import files_per_batch, read_lines
+from tessera.streaming.jobs import running_count_stream
+from tessera.streaming.upsert import complete_versions
 
 
 def test_indexed_round_trip(spark, work):
@@ -47,3 +51,23 @@ def test_line_positions_span_file_splits(spark, work):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert sorted((r["pos"], r["value"]) for r in got) == list(enumerate(lines))
+
+
+def test_backlog_of_many_files_takes_few_batches(spark, work):
+    for n in range(40):
+        folder = Path(work, f"in/file_id={n}")
+        folder.mkdir(parents=True)
+        (folder / "part-0.txt").write_text("a b a\n")
+    source = f"{work}/in"
+    assert files_per_batch(spark, source) == 16
+    files = files_per_batch(spark, source, least=2, batches=4)
+    assert files == 10
+    counts = running_count_stream(spark, source, f"{work}/job", files).groupBy("word").agg(F.count("*"), F.max("cnt"))
+    assert sorted(map(tuple, counts.collect())) == [("a", 80, 80), ("b", 40, 40)]
+    assert len(complete_versions(spark, f"{work}/job/counts")) == 4
+
+
+def test_records_are_printed_in_blocks(capsys):
+    batches = [pa.RecordBatch.from_pydict({"record": ["(a,1)", "(b,1)"]}), pa.RecordBatch.from_pydict({"record": ["(a,2)"]})]
+    assert [batch.num_rows for batch in _printed(iter(batches))] == [0, 0]
+    assert capsys.readouterr().out == "(a,1)\n(b,1)\n(a,2)\n"
