@@ -2,7 +2,10 @@
 
 import os
 
+import numpy as np
+
 from tessera.plans import products, words
+from tessera.plans.orders import packed, unpacked
 
 
 def plan_of(df) -> str:
@@ -47,3 +50,11 @@ def test_ranked_rows_are_never_broadcast(spark, data_root):
                 if indent(below) <= depth:
                     break
                 assert "row_number" not in below
+
+
+def test_packed_matrix_rows_come_back_smaller_and_whole():
+    parts = np.array([-(2**62), -1, 0, 7, 2**40], np.int64)
+    orders = np.array([1, 2**33, 1, 5, 3], np.int64)
+    for got, want in zip(unpacked(packed(parts, orders)), (parts, orders)):
+        assert got.tolist() == want.tolist()
+    assert len(packed(np.arange(0, 9000, 90), np.ones(100, np.int64))) < 400
