@@ -13,7 +13,7 @@ from tessera.llm import bpe, jobs, quality
 from tessera.llm.exact_copies import exact_copies
 from tessera.llm.mixing import mix
 from tessera.llm.simhash import near_duplicates
-from tessera.llm.tables import numbered, stored
+from tessera.llm.tables import numbered, repeated, stored
 from tessera.session import read_table
 
 
@@ -26,8 +26,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def _only(docs: DataFrame, decided: DataFrame, kept: str) -> DataFrame:
     """The rows of numbered `docs` whose key is kept."""
-    rows = stored(decided.where(kept).select(F.col("key.row").alias("_kept")), "kept")
-    return docs.join(rows, F.col("_key.row") == F.col("_kept"), "left_semi").drop("_key")
+    return repeated(docs, "_key.row", decided.where(kept).select("key.row", F.lit(1).alias("copies"))).drop("_key")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +44,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: not at all, once or twice."""
     rows = numbered(docs, "doc_id", "_key")
-    taken = stored(mix(rows, "_key").where("copies > 0").select(F.col("key.row").alias("_row"), F.col("copies").alias("_copies")), "taken")
-    repeated = rows.join(taken, F.col("_key.row") == F.col("_row")).withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(docs.columns)
+    return repeated(rows, "_key.row", mix(rows, "_key").select("key.row", "copies")).drop("_key")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

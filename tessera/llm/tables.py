@@ -35,5 +35,22 @@ def numbered(docs: DataFrame, id_col: str, key: str) -> DataFrame:
     return stored(docs.withColumn(key, order), "numbered")
 
 
+def repeated(docs: DataFrame, row: str, copies: DataFrame) -> DataFrame:
+    """Each row of `docs` as often as `copies` (row, copies) says for its number `row`; rows that it lacks are left out.
+
+    The numbers are sent to every task as bitmaps, about a bit for each row, so
+    the rows of `docs` stay where they are, however many there are.
+    """
+    turns = copies.where("copies > 0").select("row", F.explode(F.expr("sequence(1, copies)")).alias("turn"))
+    # One task makes all bitmaps of a bucket, so the shuffle carries numbers only.
+    turns = turns.withColumn("_bucket", F.bitmap_bucket_number("row")).repartition("_bucket")
+    maps = turns.groupBy("_bucket", "turn").agg(F.bitmap_construct_agg(F.bitmap_bit_position("row")).alias("_bits"))
+    maps = stored(maps, "bitmaps")
+    place = F.bitmap_bit_position(row)
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (place % 8).cast("int")) == 1
+    return docs.join(F.broadcast(maps), (F.bitmap_bucket_number(row) == F.col("_bucket")) & is_set).select(docs.columns)
+
+
 def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
