@@ -27,8 +27,8 @@ from tessera.llm.tables import stored
 _CHARS = 1 << 19
 #: A space between two other characters always starts a new word of a byte-level tokenizer.
 _CUT = re.compile(r" (?<=\S )(?=\S)")
-#: Pieces between such spaces whose tokens a task remembers, and the longest of them.
-_REMEMBERED, _SHORT = 250_000, 64
+#: Pieces between such spaces whose tokens a task remembers, and how many new ones are encoded as one text.
+_REMEMBERED, _TOGETHER = 250_000, 128
 #: Pairs of ids whose counts are sent to all tasks.  Each of the others holds less than this part of all links.
 SENT = 1_000_000
 
@@ -94,38 +94,92 @@ class _Aligner:
         self.pieces = [pa.array(p, pa.large_binary()) for p in (known.first, known.second)]
         self.sizes = [np.array(list(map(len, p)), np.int64) for p in (known.first, known.second)]
         self.same, self.width = known.same, len(known.second)
-        self.remembered: dict[str, bytes] = {}
+        # Pieces of the second tokenizer are as independent unless one of its tokens has a space behind something else.
+        self.apart = not any(re.search(rb"[^ ] ", piece) for piece in known.second)
+        self._forget()
         # How an id is written inside a group's side and at its end.
         written = [f"{n}{mark}" for size, end in ((len(known.first), "|"), (len(known.second), ";")) for mark in (",", end) for n in range(size)]
         self.written = pa.array(written, pa.large_string())
 
-    def _first_ids(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of the first tokenizer for each text after a space; empty texts have none."""
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        # The tokens of all pieces by their number, for each tokenizer: where they end, and their ids.
+        self.ends = [np.zeros(1, np.int64) for _ in range(2)]
+        self.ids = [np.zeros(0, np.int64) for _ in range(2)]
+
+    def _encoded(self, which: int, texts: list[str]) -> list[list[int]]:
+        """The ids of one tokenizer for each text after a space."""
+        if which:
+            return self.second.encode(texts, num_threads=1)
+        return [e.ids for e in self.first.encode_batch_fast([f" {text}" for text in texts], add_special_tokens=False)]
+
+    def _spelled(self, which: int, tokens: np.ndarray) -> tuple[np.ndarray, memoryview]:
+        """Where the bytes of each token start, with the end of the last, and these bytes."""
+        joined = self.pieces[which].take(pa.array(tokens))
+        ends = np.frombuffer(joined.buffers()[1], np.int64)[: len(tokens) + 1] if len(tokens) else np.zeros(1, np.int64)
+        return ends, memoryview(joined.buffers()[2] or b"").cast("B")
+
+    def _learn(self, which: int, together: list[list[str]]) -> None:
+        """Encode new pieces, those of a list as one text, and add their tokens to those of the others.
+
+        Where the tokens of such a text don't spell it, its pieces are encoded one by one.
+        """
+        texts = [" ".join(members) for members in together]
+        found = [np.array(own, np.int64) for own in self._encoded(which, texts)]
+        starts = _starts(np.fromiter(map(len, found), np.int64, len(found)))
+        ends, data = self._spelled(which, np.concatenate([np.zeros(0, np.int64), *found]))
+        flat, counts = [self.ids[which]], []
+        for n, (members, text, own) in enumerate(zip(together, texts, found)):
+            own_ends = ends[starts[n] : starts[n + 1] + 1]
+            if data[own_ends[0] : own_ends[-1]] == f" {text}".encode():
+                stops = own_ends[0] + np.cumsum(np.fromiter(map(len, map(str.encode, members)), np.int64, len(members)) + 1)
+                last = np.searchsorted(own_ends, stops)
+                if (own_ends[last] == stops).all():
+                    flat.append(own)
+                    counts.append(np.diff(last, prepend=0))
+                    continue
+            single = self._encoded(which, members)
+            flat += [np.array(ids, np.int64) for ids in single]
+            counts.append(np.fromiter(map(len, single), np.int64, len(single)))
+        self.ids[which] = np.concatenate(flat)
+        self.ends[which] = np.append(self.ends[which], self.ends[which][-1] + np.cumsum(np.concatenate(counts)))
+
+    def _tokens(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each tokenizer the ids of all texts, each after a space, and how many each text has; empty texts have none."""
+        if max(len(self.numbers), len(self.ids[0]) // 4) > _REMEMBERED:
+            self._forget()
         cut = [_CUT.split(text) if text else [] for text in texts]
-        if len(self.remembered) > _REMEMBERED:
-            self.remembered.clear()
-        new = list(set(chain.from_iterable(cut)) - self.remembered.keys())
-        encoded = self.first.encode_batch_fast([f" {piece}" for piece in new], add_special_tokens=False)
-        self.remembered.update((piece, np.array(e.ids, np.int32).tobytes()) for piece, e in zip(new, encoded))
-        found = [np.frombuffer(b"".join(map(self.remembered.__getitem__, pieces)), np.int32) for pieces in cut]
-        for piece in new:
-            if len(piece) > _SHORT:
-                del self.remembered[piece]
+        new = set(chain.from_iterable(cut)) - self.numbers.keys()
+        # White space at an end would run into the space between two pieces.
+        inner = [piece for piece in new if piece.strip() == piece]
+        together = [inner[at : at + _TOGETHER] for at in range(0, len(inner), _TOGETHER)]
+        together += [[piece] for piece in new.difference(inner)]
+        for piece in chain.from_iterable(together):
+            self.numbers[piece] = len(self.numbers)
+        pieces = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(cut)), np.int64)
+        rows = _starts(np.fromiter(map(len, cut), np.int64, len(cut)))
+        found = []
+        for which in range(2):
+            if which and not self.apart:
+                own = self._encoded(which, texts)
+                found.append((np.array(list(chain.from_iterable(own)), np.int64), np.fromiter(map(len, own), np.int64, len(own))))
+                continue
+            if together:
+                self._learn(which, together)
+            first, size = self.ends[which][pieces], self.ends[which][pieces + 1] - self.ends[which][pieces]
+            stops = _starts(size)
+            turn = np.arange(stops[-1]) + np.repeat(first - stops[:-1], size)
+            found.append((self.ids[which][turn], np.diff(stops[rows])))
         return found
 
     def align(self, texts: list[str]) -> dict[str, pa.Array]:
         whole = [f" {text}".encode() if text else b"" for text in texts]
-        ids = [self._first_ids(texts), [np.array(own, np.int32) for own in self.second.encode(texts, num_threads=1)]]
+        flat = self._tokens(texts)
         fits = np.ones(len(texts), bool)
-        flat = []
-        for own, pieces in zip(ids, self.pieces):
-            starts = _starts(np.fromiter(map(len, own), np.int64, len(own)))
-            tokens = np.concatenate([np.zeros(0, np.int64), *own])
-            joined = pieces.take(pa.array(tokens))
-            ends = np.frombuffer(joined.buffers()[1], np.int64)[: len(tokens) + 1] if len(tokens) else np.zeros(1, np.int64)
-            data = memoryview(joined.buffers()[2] or b"").cast("B")
+        for which, (tokens, counts) in enumerate(flat):
+            ends, data = self._spelled(which, tokens)
+            starts = _starts(counts)
             fits &= [data[a:b] == text for a, b, text in zip(ends[starts[:-1]], ends[starts[1:]], whole)]
-            flat.append((tokens, np.diff(starts)))
         # From here on, all texts that fit are one long text.
         first, second = (tokens[np.repeat(fits, counts)] for tokens, counts in flat)
         n_first, n_second = (np.where(fits, counts, 0) for _, counts in flat)

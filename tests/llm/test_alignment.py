@@ -1,12 +1,13 @@
 import os
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 import sentencepiece
 import tokenizers
 
-from tessera.llm.alignment import agreement, align, link_counts, read_vocabularies
+from tessera.llm.alignment import _Aligner, agreement, align, link_counts, read_vocabularies
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 FILES = [os.path.join(FOLDER, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
@@ -69,3 +70,14 @@ def test_empty_table(spark, known):
     aligned = align(docs, known)
     assert aligned.count() == 0
     assert agreement(aligned, link_counts(aligned, known), known).count() == 0
+
+
+def test_words_are_encoded_once(known):
+    aligner = _Aligner(known)
+    encode, seen = aligner.second.encode, []
+    aligner.second = SimpleNamespace(encode=lambda texts, **options: seen.extend(texts) or encode(texts, **options))
+    text = "the cat sat on the mat and naïve Schlüssel 2024 -- don't"
+    for times in (1, 50):
+        repeated = " ".join([text] * times)
+        assert aligner.align([repeated])["n_b"].to_pylist() == [len(encode(repeated))]
+    assert sum(map(len, seen)) <= len(text)
