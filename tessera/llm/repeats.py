@@ -70,21 +70,42 @@ def windows(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def repeated_windows(data: np.ndarray, starts: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Which of the windows at `starts` in `data` equal one of lower `order`, by bucket-pointer refinement."""
+    """Which of the windows at `starts` in `data` equal one of lower `order`, by bucket-pointer refinement.
+
+    Only suffixes that a window leads to, and that share their bucket, are sorted again.
+    """
+    steps, known = [], 8
+    while known < LENGTH:
+        steps.append(min(known, LENGTH - known))
+        known += steps[-1]
+    wanted = np.zeros(len(data), bool)
+    wanted[starts] = True
+    rounds = [wanted]
+    for step in reversed(steps[1:]):
+        wanted = wanted.copy()
+        wanted[step:] |= rounds[0][:-step]
+        rounds.insert(0, wanted)
+
     # Eight bytes fit in a number, which is the first bucket.
     bucket = data.astype(np.uint64)
     for step in (1, 2, 4):
         bucket = bucket[:-step] << np.uint64(8 * step) | bucket[step:]
-    bucket = np.unique(bucket, return_inverse=True)[1]
-    known = 8
-    while known < LENGTH:
-        further = min(known, LENGTH - known)
-        bucket = np.unique(bucket[:-further] * len(data) + bucket[further:], return_inverse=True)[1]
-        known += further
-    own = bucket[starts]
-    least = np.full(len(bucket) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, own, order)
-    return order > least[own]
+    _, bucket, members = np.unique(bucket, return_inverse=True, return_counts=True)
+    shared = members[bucket] > 1
+    # New buckets get numbers above all earlier ones, which suffixes alone in their bucket keep.
+    top = len(members)
+    for step, wanted in zip(steps, rounds):
+        own = np.flatnonzero(shared & wanted[: len(shared)])
+        _, found, members = np.unique(bucket[own] * top + bucket[own + step], return_inverse=True, return_counts=True)
+        bucket[own], shared[own] = top + found, members[found] > 1
+        before, top = top, top + len(members)
+    again = np.flatnonzero(shared[starts] & (bucket[starts] >= before))
+    own = bucket[starts[again]] - before
+    least = np.full(len(members), np.iinfo(np.int64).max)
+    np.minimum.at(least, own, order[again])
+    repeated = np.zeros(len(starts), bool)
+    repeated[again] = order[again] > least[own]
+    return repeated
 
 
 def _bytes(text: pa.Scalar) -> np.ndarray:

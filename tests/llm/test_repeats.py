@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tessera.llm import repeats
@@ -79,3 +80,21 @@ def test_frequent_passage_with_few_surroundings_is_compared_once(spark, monkeypa
     monkeypatch.setattr(repeats, "COMMON", 40)
     monkeypatch.setattr(repeats, "_repeated_singly", None)
     assert {r.key: bytes(r.kept) for r in without_repeats(docs).collect()} == want
+
+
+def test_few_suffixes_are_sorted_again(monkeypatch):
+    rng, sizes, unique = np.random.default_rng(3), [], np.unique
+    monkeypatch.setattr(np, "unique", lambda values, **options: sizes.append(len(values)) or unique(values, **options))
+    # Made-up text over few letters, so that many suffixes agree on eight bytes, with a passage that comes again.
+    data = rng.integers(97, 101, 40_000).astype(np.uint8)
+    data[30_000:30_150] = data[5_000:5_150]
+    data[39_850:] = data[:150]
+    starts = np.flatnonzero(np.arange(len(data) - repeats.LENGTH + 1) % 160 < 61)
+    order = rng.permutation(len(starts))
+    least = {}
+    for start, own in zip(starts, order):
+        window = data[start : start + repeats.LENGTH].tobytes()
+        least[window] = min(own, least.get(window, own))
+    want = [own > least[data[start : start + repeats.LENGTH].tobytes()] for start, own in zip(starts, order)]
+    assert repeats.repeated_windows(data, starts, order).tolist() == want
+    assert sum(sizes) < 3 * len(data)
