@@ -21,6 +21,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StructField, StructType
@@ -145,14 +146,14 @@ def merged(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-def spelled(words: list[str], single: np.ndarray, pairs: np.ndarray, ranks: dict[bytes, int]) -> pa.ListArray:
+def spelled(words: list[str], single: np.ndarray, pairs: np.ndarray, ranks: Broadcast[dict[bytes, int]]) -> pa.ListArray:
     """Words as the fold starts with them: single bytes, an end mark on either side, and the ranks of joins between.
 
     `single` has the ids of all bytes and of the end mark, `pairs` the ranks of their joins.
-    Long words come in their final pieces, between which there are no joins.
+    Long words come in their final pieces, between which there are no joins.  Only they need `ranks`, so that other tasks don't load it.
     """
     parts = [word.encode() for word in words]
-    done = {n: merged(part, ranks) for n, part in enumerate(parts) if len(part) > LONG}
+    done = {n: merged(part, ranks.value) for n, part in enumerate(parts) if len(part) > LONG}
     for n, own in done.items():
         parts[n] = bytes(len(own))
     sizes = np.fromiter(map(len, parts), np.int64, len(parts)) + 2
@@ -255,7 +256,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
                 others.append(numbers.new)
                 numbers.new = []
             ends = pa.array(np.cumsum([0, *map(len, others)]), pa.int32())
-            new = pa.ListArray.from_arrays(ends, spelled(list(chain.from_iterable(others)), single, pairs, by_bytes.value))
+            new = pa.ListArray.from_arrays(ends, spelled(list(chain.from_iterable(others)), single, pairs, by_bytes))
             found = pa.StructArray.from_arrays([_lists(marked), new], ["marked", "others"])
             yield batch.select(keep).append_column(ids, found)
 

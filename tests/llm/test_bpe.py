@@ -1,6 +1,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -38,6 +39,22 @@ def test_long_words_are_merged_as_short_ones_are(ranks):
         assert bpe.merged(word.encode(), ranks) == library.encode_ordinary(word)
 
 
+def test_only_long_words_load_the_ranks_of_bytes(ranks):
+    class Loaded:
+        times = 0
+
+        @property
+        def value(self):
+            self.times += 1
+            return ranks
+
+    shared, single, pairs = Loaded(), np.arange(257), np.zeros((257, 257), np.int64)
+    bpe.spelled(["qzjx", "é"], single, pairs, shared)
+    assert shared.times == 0
+    bpe.spelled(["a" * (bpe.LONG + 1)], single, pairs, shared)
+    assert shared.times == 1
+
+
 def test_only_the_columns_asked_for_are_kept(spark, ranks):
     docs = spark.createDataFrame([(1, "a b", "x"), (2, None, "y")], "doc_id long, text string, source string")
     got = bpe.encode(docs, ranks, keep=["source"])
